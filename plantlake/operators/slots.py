@@ -123,8 +123,8 @@ def last_wins(entries: Column) -> Column:
     )
 
 
-def log_attribute_entries(decoded: DataFrame) -> Column:
-    """Keyed attribute set of a decoded log slot, as an ordered array of (key, t, s, b, i, d).
+def log_attribute_entries(decoded: DataFrame) -> DataFrame:
+    """Add ``entries``: keyed attribute set of each decoded log slot, ordered (key, t, s, b, i, d).
 
     'ads.source' is set first when source is not empty; the slot's attributes
     follow in order, empty keys skipped, the last value of a key winning.
@@ -146,7 +146,7 @@ def log_attribute_entries(decoded: DataFrame) -> Column:
         F.filter(F.col("attrs"), lambda a: a["key"] != ""),
         lambda a: F.struct(a["key"].alias("key"), a["t"].alias("t"), a["s"].alias("s"), a["b"].alias("b"), a["i"].alias("i"), a["d"].alias("d")),
     )
-    return last_wins(F.concat(src, own))
+    return decoded.withColumn("_entries", F.concat(src, own)).withColumn("entries", last_wins(F.col("_entries"))).drop("_entries")
 
 
 def attr_struct(e: Column) -> Column:
@@ -158,10 +158,11 @@ def entries_to_attr_map(entries: Column) -> Column:
     return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], attr_struct(e))))
 
 
-def metric_attribute_map(attrs: Column) -> Column:
-    """Metric slot pairs -> map<string,string>: empty keys dropped, last value of a key wins."""
-    kept = last_wins(F.filter(attrs, lambda a: a["key"] != ""))
-    return F.map_from_entries(F.transform(kept, lambda a: F.struct(a["key"], a["value"])))
+def with_metric_attribute_map(decoded: DataFrame, out: str = "attributes") -> DataFrame:
+    """Add ``out``: metric slot pairs as map<string,string>, empty keys dropped, last value of a key wins."""
+    d = decoded.withColumn("_kv", F.filter(F.col("attrs"), lambda a: a["key"] != ""))
+    kept = last_wins(F.col("_kv"))
+    return d.withColumn(out, F.map_from_entries(F.transform(kept, lambda a: F.struct(a["key"], a["value"])))).drop("_kv")
 
 
 def metric_kind_columns(kind: Column) -> list[Column]:

@@ -91,7 +91,7 @@ def log_slot_decode(spark: SparkSession, root: str) -> DataFrame:
 def log_attribute_map(spark: SparkSession, root: str) -> DataFrame:
     """Keyed attribute set of each committed log slot, one row per resulting key."""
     m = decoded_log_slots(spark, root)
-    e = m.select(*S.SLOT_KEY, F.explode(S.log_attribute_entries(m)).alias("e"))
+    e = S.log_attribute_entries(m).select(*S.SLOT_KEY, F.explode("entries").alias("e"))
     return e.select(*S.SLOT_KEY, "e.key", "e.t", "e.s", "e.b", "e.i", "e.d")
 
 

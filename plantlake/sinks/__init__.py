@@ -21,7 +21,7 @@ def output_root(spark: SparkSession) -> str:
     """Folder that holds the job tables, from the session settings."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
-        ck = spark.conf.get("spark.checkpoint.dir", None)
+        ck = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not ck:
             raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder for job output")
         root = ck.rstrip("/") + "/plantlake"
