@@ -109,49 +109,76 @@ def _matches(body: Column, rule: Rule) -> Column:
     return body.rlike(java_regex(rule.text))
 
 
-def with_matches(df: DataFrame, body: str = "message", rules: list[Rule] | None = None) -> DataFrame:
-    """Add one boolean column ``_m<k>`` per rule: does the whole body match rule k."""
+def hits(body: Column, rules: list[Rule] | None = None) -> Column:
+    """Ids (0-based, file order) of the rules whose test accepts the whole body, as array<int>.
+
+    Each rule's regex is a literal, evaluated once per row; a null body gives
+    an empty array.
+    """
     rules = rules or catalogue()
-    b = F.col(body)
-    return df.select("*", *[F.coalesce(_matches(b, r), F.lit(False)).alias(f"_m{k}") for k, r in enumerate(rules)])
+    flags = [F.when(F.coalesce(_matches(body, r), F.lit(False)), F.lit(k)) for k, r in enumerate(rules)]
+    return F.array_compact(F.array(*flags))
 
 
-def classification(rules: list[Rule] | None = None) -> list[Column]:
-    """matched, pattern, category from the ``_m<k>`` flags; the last matching rule wins."""
+def with_hits(df: DataFrame, body: str = "message", rules: list[Rule] | None = None, out: str = "hits") -> DataFrame:
+    """Add ``out``: the matching rule ids of each row."""
+    return df.withColumn(out, hits(F.col(body), rules))
+
+
+def classification(rules: list[Rule] | None = None, hits_col: str = "hits") -> list[Column]:
+    """matched, pattern, category from the hit list; the last matching rule wins."""
     rules = rules or catalogue()
-    matched = F.lit(False)
-    pattern = F.lit(None).cast("string")
-    category = F.lit(None).cast("string")
-    for k, r in enumerate(rules):
-        m = F.col(f"_m{k}")
-        matched = matched | m
-        pattern = F.when(m, F.lit(r.pattern)).otherwise(pattern)
-        category = F.when(m, F.lit(r.category)).otherwise(category)
-    return [matched.alias("matched"), pattern.alias("pattern"), category.alias("category")]
-
-
-def captures(body: str = "message", rules: list[Rule] | None = None) -> Column:
-    """Array of (attribute, value) captured by the matching rules, one entry per attribute name.
-
-    Which rules can supply a name is known when the plan is built, so the
-    first-rule-wins choice is a static ``CASE`` per name over the ``_m<k>``
-    flags: each expression is extracted only when its rule matched, and no
-    array is searched at run time.
+    h = F.col(hits_col)
+    last = F.element_at(h, -1)
+    patterns = F.array(*[F.lit(r.pattern) for r in rules])
+    categories = F.array(*[F.lit(r.category) for r in rules])
+    matched = F.size(h) > 0
+    return [
+        matched.alias("matched"),
+        F.when(matched, F.element_at(patterns, last + 1)).alias("pattern"),
+        F.when(matched, F.element_at(categories, last + 1)).alias("category"),
+    ]
+
+
+# separator of the capture list produced by one regexp_replace per matching rule
+SEPARATOR = chr(1)
+
+
+def _rule_captures(body: Column, k: Column, rules: list[Rule]) -> Column:
+    """array<struct<attribute, value>> of the named groups of rule ``k`` (which matched ``body``).
+
+    The anchored regex is replaced by a template of its group references, so
+    one regex evaluation yields all groups; should a captured value itself
+    contain the separator, the groups are extracted one by one instead.
+    """
+    expr = F.lit(None).cast("array<struct<attribute:string,value:string>>")
+    for idx in reversed(range(len(rules))):
+        r = rules[idx]
+        if not r.groups:
+            continue
+        jrx = java_regex(r.text)
+        template = SEPARATOR.join(f"${i + 1}" for i in range(len(r.groups)))
+        parts = F.split(F.regexp_replace(body, jrx, template), SEPARATOR, -1)
+        one_by_one = F.array(*[F.regexp_extract(body, jrx, i + 1) for i in range(len(r.groups))])
+        values = F.when(F.size(parts) == len(r.groups), parts).otherwise(one_by_one)
+        names = F.array(*[F.lit(g) for g in r.groups])
+        pairs = F.transform(values, lambda v, i: F.struct(F.element_at(names, i + 1).alias("attribute"), v.alias("value")))
+        expr = F.when(k == idx, pairs).otherwise(expr)
+    return F.coalesce(expr, F.array().cast("array<struct<attribute:string,value:string>>"))
+
+
+def with_captures(df: DataFrame, body: str = "message", rules: list[Rule] | None = None, hits_col: str = "hits", out: str = "caps") -> DataFrame:
+    """Add ``out``: (attribute, value) captured by every matching rule of ``hits_col``.
+
+    When two matching rules share a group name, the first rule in file order
+    keeps it.
     """
     rules = rules or catalogue()
     b = F.col(body)
-    by_name: dict[str, list[tuple[int, str, int]]] = {}
-    for k, r in enumerate(rules):
-        jrx = java_regex(r.text) if r.kind == "regex" else None
-        for i, g in enumerate(r.groups):
-            by_name.setdefault(g, []).append((k, jrx, i + 1))
-    entries = []
-    for name, sources in by_name.items():
-        value = F.lit(None).cast("string")
-        for k, jrx, idx in reversed(sources):
-            value = F.when(F.col(f"_m{k}"), F.regexp_extract(b, jrx, idx)).otherwise(value)
-        entries.append(F.struct(F.lit(name).alias("attribute"), value.alias("value")))
-    return F.filter(F.array(*entries), lambda x: x["value"].isNotNull())
+    d = df.withColumn("_allcaps", F.flatten(F.transform(F.col(hits_col), lambda k: _rule_captures(b, k, rules))))
+    a = F.col("_allcaps")
+    first = F.filter(a, lambda x, i: ~F.exists(F.slice(a, 1, F.greatest(i, F.lit(1))), lambda y: (y["attribute"] == x["attribute"]) & (i > 0)))
+    return d.withColumn(out, first).drop("_allcaps")
 
 
 def total_groups(rules: list[Rule] | None = None) -> int:

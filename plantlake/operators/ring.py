@@ -186,10 +186,11 @@ def slot_positions(plan: DataFrame) -> DataFrame:
     i = F.col("read_order")
     abs_index = F.pmod(F.col("start_index") + i, F.lit(TWO_32))
     return (
-        todo.select(*SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_visit") - 1)).alias("read_order"))
+        todo.select(*SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", "start_index", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_visit") - 1)).alias("read_order"))
         .withColumn("abs_index", abs_index.cast("bigint"))
         .withColumn("slot_position", F.pmod(F.col("abs_index"), F.col("cap")).cast("bigint"))
         .withColumn("byte_offset", (F.lit(HEADER_SIZE) + F.col("slot_position") * F.col("slot_size")).cast("bigint"))
+        .drop("start_index")
     )
 
 

@@ -20,16 +20,16 @@ def distinct_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def classified(entries: DataFrame, with_captures: bool = False) -> DataFrame:
     """Distinct entries with severity, matched, pattern, category (and ``caps`` when asked)."""
-    e = C.with_matches(entries)
+    e = C.with_hits(entries)
+    if with_captures:
+        e = C.with_captures(e)
     cols = [
         *ENTRY_COLS,
         REC.logger_severity_number(F.col("types")).alias("severity_number"),
         REC.logger_severity_text(F.col("types")).alias("severity_text"),
         *C.classification(),
     ]
-    if not with_captures:
-        return e.select(*cols)
-    return e.select(*cols, C.captures().alias("caps"))
+    return e.select(*cols, "caps") if with_captures else e.select(*cols)
 
 
 def syslog_severity(spark: SparkSession, root: str) -> DataFrame:
