@@ -115,3 +115,37 @@ def counter_increase(spark: SparkSession, root: str) -> DataFrame:
     return p.groupBy(*P.SERIES, utc_trunc(F.col("ts"), MICROS_PER_HOUR).alias("hour")).agg(
         F.sum(add).alias("increase"), F.count_if(reset).alias("resets"), F.count(F.lit(1)).alias("points")
     )
+
+
+def approx_series_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimates: distinct symbols per controller, distinct metric series fleet-wide."""
+    from plantlake.operators.sketches import approx_distinct
+
+    samples = sources.symbol_samples(spark, root)
+    per_ctrl = samples.groupBy("net_id").agg(approx_distinct(F.col("symbol")).alias("estimate"), F.count(F.lit(1)).alias("samples"))
+    per_ctrl = per_ctrl.select(F.lit("controller").alias("scope"), "net_id", F.col("estimate").cast("double"), F.col("samples").cast("bigint"))
+    fleet = bound(spark, root).agg(
+        approx_distinct(F.struct("net_id", "symbol", "name")).alias("estimate"), F.count(F.lit(1)).alias("samples")
+    )
+    fleet = fleet.select(F.lit("fleet").alias("scope"), F.lit(None).cast("string").alias("net_id"), F.col("estimate").cast("double"), F.col("samples").cast("bigint"))
+    return per_ctrl.unionByName(fleet)
+
+
+def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Greenwald-Khanna p50, p90 and p99 of each pull metric's finite values."""
+    from plantlake.operators.sketches import approx_quantiles
+
+    b = bound(spark, root).filter(~F.isnan("value") & (F.abs("value") != float("inf")))
+    g = b.groupBy("name").agg(F.count(F.lit(1)).alias("points"), approx_quantiles(F.col("value"), [0.5, 0.9, 0.99]).alias("q"))
+    return g.select("name", F.col("points").cast("bigint"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def metric_outliers(spark: SparkSession, root: str, threshold: float = 6.0) -> DataFrame:
+    """Points whose distance to the series median exceeds threshold robust deviations (1.4826 MAD)."""
+    b = bound(spark, root).filter(~F.isnan("value") & (F.abs("value") != float("inf"))).select(*P.SERIES, "ts", "value")
+    lower_median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {})"
+    med = b.groupBy(*P.SERIES).agg(F.expr(lower_median.format("value")).alias("median"))
+    d = b.join(med, P.SERIES).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    mad = d.groupBy(*P.SERIES).agg(F.expr(lower_median.format("_dev")).alias("mad"))
+    s = d.join(mad.filter(F.col("mad") > 0), P.SERIES).withColumn("score", F.col("_dev") / (F.lit(1.4826) * F.col("mad")))
+    return s.filter(F.col("score") > F.lit(threshold)).select(*P.SERIES, "ts", "value", "median", "mad", "score")

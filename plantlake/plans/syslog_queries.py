@@ -299,3 +299,28 @@ def syslog_ingest(spark: SparkSession, root: str, service: str = REC.DEFAULT_SER
     write_by_day(records, path)
     write_table(shape_triage(classified(entries.distinct())), table_location(spark, "syslog_ingest", "unmatched_shapes"))
     return read_back(spark, path, REC.LOG_COLUMNS)
+
+
+def approx_message_shape_heavy_hitters(spark: SparkSession, root: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
+    """Message shapes holding at least ``support`` of all entries, from mergeable Misra-Gries summaries."""
+    from plantlake.operators.sketches import heavy_hitters
+
+    e = sources.syslog_entries(spark, root).select(C.message_shape(F.col("message")).alias("shape"))
+    return heavy_hitters(e, "shape", support, error)
+
+
+def message_category_model(spark: SparkSession, root: str) -> DataFrame:
+    """Category predictions for held-out matched messages and for unmatched messages.
+
+    Distinct matched messages whose length is divisible by 5 are held out;
+    the rest train a text classifier that sees only the message text.
+    """
+    from plantlake.operators import category_model as M
+
+    c = classified(distinct_entries(spark, root)).select("message", "matched", "category").distinct()
+    matched = c.filter("matched").select("message", "category").distinct()
+    holdout = F.length("message") % 5 == 0
+    model = M.fit(matched.filter(~holdout))
+    held = matched.filter(holdout).select("message", F.lit("holdout").alias("split"), F.col("category").alias("label"))
+    unmatched = c.filter(~F.col("matched")).select("message", F.lit("unmatched").alias("split"), F.lit(None).cast("string").alias("label")).distinct()
+    return M.predict(model, held.unionByName(unmatched)).select("message", "split", "label", "predicted")
