@@ -71,16 +71,8 @@ def ring_metric_points(slots: DataFrame, service: str = REC.DEFAULT_SERVICE) ->
     )
 
 
-def pull_points(samples: DataFrame, subs: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
-    """Cycle-sampled pull data points; send-on-change subscriptions keep only changed values."""
-    catalogue = P.valid_catalogue(subs)
-    bound = P.bound_samples(samples, catalogue).filter(F.col("value").isNotNull())
-    sampled = P.cycle_sampled(bound)
-    cat = broadcast_if_small(
-        catalogue.select("sub_id", "unit", "description", "data_type", "is_monotonic", "temporality", "attributes", "on_change")
-    )
-    pts = sampled.join(cat, "sub_id", "inner")
-    kept = P.changed_only(pts.filter(F.col("on_change")), ["ts"]).unionByName(pts.filter(~F.col("on_change")))
+def pull_point_records(kept: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
+    """Cycle-sampled points joined with their catalogue row -> pull data point layout."""
     return kept.select(
         F.lit(service).alias("service_name"),
         "net_id",
@@ -99,6 +91,22 @@ def pull_points(samples: DataFrame, subs: DataFrame, service: str = REC.DEFAULT_
     )
 
 
+def catalogue_details(catalogue: DataFrame) -> DataFrame:
+    """Per catalogue row id: the columns a data point takes from its subscription (broadcast when small)."""
+    return broadcast_if_small(
+        catalogue.select("sub_id", "unit", "description", "data_type", "is_monotonic", "temporality", "attributes", "on_change")
+    )
+
+
+def pull_points(samples: DataFrame, subs: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
+    """Cycle-sampled pull data points; send-on-change subscriptions keep only changed values."""
+    catalogue = P.valid_catalogue(subs)
+    bound = P.bound_samples(samples, catalogue).filter(F.col("value").isNotNull())
+    pts = P.cycle_sampled(bound).join(catalogue_details(catalogue), "sub_id", "inner")
+    kept = P.changed_only(pts.filter(F.col("on_change")), ["ts"]).unionByName(pts.filter(~F.col("on_change")))
+    return pull_point_records(kept, service)
+
+
 def event_log_records(
     polls: DataFrame,
     service: str = REC.DEFAULT_SERVICE,

@@ -259,9 +259,9 @@ def activation_graph_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def syslog_log_records(entries: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
+def syslog_log_records(entries: DataFrame, service: str = REC.DEFAULT_SERVICE, dedupe: bool = True) -> DataFrame:
     """Classified logger records in the unified log-record layout with typed attributes."""
-    c = classified(entries.distinct(), with_captures=True)
+    c = classified(entries.distinct() if dedupe else entries, with_captures=True)
     types = F.coalesce(F.col("types"), F.array().cast("array<string>"))
     base = F.create_map(
         F.lit("event.name"), REC.s_attr(F.lit(REC.LOGGER_EVENT)),

@@ -22,12 +22,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one capture table (new files become micro-batches)."""
+    """Streaming read of one capture table (new files become micro-batches).
+
+    A table stored as a folder is watched as a whole; a table stored as one
+    file is watched through its folder, restricted to that file name.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, fname = path.rpartition("/")
+    return reader.option("pathGlobFilter", fname).parquet(folder or ".")
 
 
 def ring_snapshots(spark, root, ring: str | None = None) -> DataFrame:
