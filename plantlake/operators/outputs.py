@@ -107,32 +107,31 @@ def pull_points(samples: DataFrame, subs: DataFrame, service: str = REC.DEFAULT_
     return pull_point_records(kept, service)
 
 
-def event_log_records(
-    polls: DataFrame,
-    service: str = REC.DEFAULT_SERVICE,
-    plc_state_changes: bool = True,
-    connection_events: bool = True,
-) -> DataFrame:
-    """State-change, connection and reconnect events as log records with typed attributes."""
-    sc = EV.state_change_events(polls)
+STATE_COLUMNS = ["state_name", "state_id", "previous_name", "previous_id"]
+
+
+def event_records(ev: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
+    """Events -> log records with typed attributes.
+
+    ``ev`` has the event columns plus state_name, state_id, previous_name and
+    previous_id (null for connection events).  Every record carries
+    event.name and ads.event.source; state events add ads.state.name and
+    ads.state.id, and ads.state.previous / ads.state.previous_id when a
+    previous state exists.
+    """
+    is_state = F.col("event_name") == EV.STATE_CHANGE
     has_prev = F.col("previous_id").isNotNull() | F.col("previous_name").isNotNull()
-    common = F.create_map(
-        F.lit("event.name"), REC.s_attr(F.col("event_name")),
-        F.lit("ads.event.source"), REC.s_attr(F.lit("otelcol")),
-        F.lit("ads.state.name"), REC.s_attr(F.col("state_name")),
-        F.lit("ads.state.id"), REC.i_attr(F.col("state_id")),
-    )
+    common = F.create_map(F.lit("event.name"), REC.s_attr(F.col("event_name")), F.lit("ads.event.source"), REC.s_attr(F.lit("otelcol")))
+    state = F.create_map(F.lit("ads.state.name"), REC.s_attr(F.col("state_name")), F.lit("ads.state.id"), REC.i_attr(F.col("state_id")))
     prev = F.create_map(
         F.lit("ads.state.previous"), REC.s_attr(F.col("previous_name")),
         F.lit("ads.state.previous_id"), REC.i_attr(F.col("previous_id")),
     )
-    states = sc.select(*EV.EVENT_COLUMNS, F.when(has_prev, F.map_concat(common, prev)).otherwise(common).alias("attributes"))
-    timeline = EV.poll_timeline(polls)
-    ce = EV.connection_events(polls, timeline).unionByName(EV.reconnect_events(polls, timeline).select(*EV.EVENT_COLUMNS))
-    attrs = F.create_map(F.lit("event.name"), REC.s_attr(F.col("event_name")), F.lit("ads.event.source"), REC.s_attr(F.lit("otelcol")))
-    conns = ce.select(*EV.EVENT_COLUMNS, attrs.alias("attributes"))
-    # a disabled kind becomes an empty branch that the optimizer removes
-    ev = states.filter(F.lit(plc_state_changes)).unionByName(conns.filter(F.lit(connection_events)))
+    attrs = (
+        F.when(is_state & has_prev, F.map_concat(common, state, prev))
+        .when(is_state, F.map_concat(common, state))
+        .otherwise(common)
+    )
     return ev.select(
         F.lit(service).alias("service_name"),
         "net_id",
@@ -144,8 +143,30 @@ def event_log_records(
         F.col("severity_number").cast("int").alias("severity_number"),
         "severity_text",
         "body",
-        "attributes",
+        attrs.alias("attributes"),
+    )
+
+
+def event_log_records(
+    polls: DataFrame,
+    service: str = REC.DEFAULT_SERVICE,
+    plc_state_changes: bool = True,
+    connection_events: bool = True,
+) -> DataFrame:
+    """State-change, connection and reconnect events of a poll history as log records."""
+    states = EV.state_change_events(polls).select(*EV.EVENT_COLUMNS, *STATE_COLUMNS)
+    timeline = EV.poll_timeline(polls)
+    ce = EV.connection_events(polls, timeline).unionByName(EV.reconnect_events(polls, timeline).select(*EV.EVENT_COLUMNS))
+    conns = ce.select(
+        *EV.EVENT_COLUMNS,
+        F.lit(None).cast("string").alias("state_name"),
+        F.lit(None).cast("int").alias("state_id"),
+        F.lit(None).cast("string").alias("previous_name"),
+        F.lit(None).cast("int").alias("previous_id"),
     )
+    # a disabled kind becomes an empty branch that the optimizer removes
+    ev = states.filter(F.lit(plc_state_changes)).unionByName(conns.filter(F.lit(connection_events)))
+    return event_records(ev, service)
 
 
 def heartbeat_points(hb: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:

@@ -28,17 +28,32 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers of the ``v=<n>`` folders under ``path`` (listed, so empty versions count)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            out.append(int(name[2:]))
+    return out
+
+
+def latest_version(spark: SparkSession, root: str, name: str, before_version: int | None = None) -> int | None:
+    vs = [v for v in _versions(spark, f"{root}/state/{name}") if before_version is None or v < before_version]
+    return max(vs) if vs else None
+
+
 def read_state(spark: SparkSession, root: str, name: str, before_version: int, schema: T.StructType) -> DataFrame:
     """Latest version of a state table strictly before ``before_version`` (empty when none)."""
-    path = f"{root}/state/{name}"
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path).select("v").where(f"v < {int(before_version)}").distinct()
-    latest = versions.agg({"v": "max"}).first()[0]
-    if latest is None:
+    v = latest_version(spark, root, name, before_version)
+    if v is None:
         return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("v", T.LongType())])
-    return spark.read.schema(full).parquet(path).where(f"v = {int(latest)}").drop("v")
+    return spark.read.schema(schema).parquet(f"{root}/state/{name}/v={v}")
 
 
 def write_state(df: DataFrame, root: str, name: str, version: int) -> None:
