@@ -149,3 +149,88 @@ def metric_outliers(spark: SparkSession, root: str, threshold: float = 6.0) -> D
     mad = d.groupBy(*P.SERIES).agg(F.expr(lower_median.format("_dev")).alias("mad"))
     s = d.join(mad.filter(F.col("mad") > 0), P.SERIES).withColumn("score", F.col("_dev") / (F.lit(1.4826) * F.col("mad")))
     return s.filter(F.col("score") > F.lit(threshold)).select(*P.SERIES, "ts", "value", "median", "mad", "score")
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+
+_VALUE = "coalesce(d, CAST(i AS DOUBLE), CAST(u AS DOUBLE), CASE WHEN b THEN 1.0 WHEN NOT b THEN 0.0 END)"
+_BOUND = f"""cat AS (
+  SELECT DISTINCT symbol, name, unit, description, type, cycle_time_ms, send_on_change, attributes FROM subscriptions
+  WHERE symbol IS NOT NULL AND symbol <> '' AND name IS NOT NULL AND name <> ''),
+smp AS (SELECT DISTINCT net_id, symbol, ts, plc_type, i, u, d, b, s FROM symbol_samples),
+bnd AS (
+  SELECT smp.*, {_VALUE} AS value, cat.name, cat.unit, cat.description, cat.type,
+    CASE WHEN cat.cycle_time_ms > 0 THEN cat.cycle_time_ms ELSE 500 END AS cycle_ms, coalesce(cat.send_on_change, false) AS on_change,
+    CASE WHEN cat.type IN ('counter', 'updowncounter') THEN 'sum' ELSE 'gauge' END AS data_type,
+    CASE WHEN cat.type = 'counter' THEN true WHEN cat.type = 'updowncounter' THEN false END AS is_monotonic
+  FROM smp JOIN cat USING (symbol)),
+pts AS (SELECT * FROM bnd WHERE value IS NOT NULL)"""
+
+SAMPLE_VALUE_COERCION_SQL = f"""
+SELECT net_id, symbol, ts, plc_type, {_VALUE} AS value, {_VALUE} IS NOT NULL AS accepted
+FROM (SELECT DISTINCT * FROM symbol_samples)
+"""
+
+SAMPLE_REJECTS_SQL = f"""WITH {_BOUND}
+SELECT net_id, symbol, name, ts, plc_type, s, CASE WHEN s IS NOT NULL THEN 'string' ELSE 'missing' END AS reason FROM bnd WHERE value IS NULL
+"""
+
+PULL_CYCLE_SAMPLING_SQL = f"""WITH {_BOUND},
+k AS (SELECT *, CAST(floor(epoch_us(ts) / 1000 / cycle_ms) AS BIGINT) AS bucket FROM pts)
+SELECT net_id, symbol, name, make_timestamp(bucket * cycle_ms * 1000) AS bucket_start,
+  max({{'ts': ts, 'value': value}}).ts AS ts, max({{'ts': ts, 'value': value}}).value AS value, count(*) AS samples, cycle_ms
+FROM k GROUP BY net_id, symbol, name, cycle_ms, bucket
+"""
+
+PULL_SEND_ON_CHANGE_SQL = f"""WITH {_BOUND},
+o AS (SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS rn FROM pts WHERE on_change
+      WINDOW w AS (PARTITION BY net_id, symbol, name ORDER BY ts, value))
+SELECT net_id, symbol, name, ts, value FROM o WHERE rn = 1 OR value <> prev
+"""
+
+SUBSCRIPTION_CHECK_SQL = """
+SELECT symbol, name, CASE WHEN symbol IS NULL OR symbol = '' THEN 'symbol is required' ELSE 'name is required' END AS reason
+FROM (SELECT DISTINCT * FROM subscriptions)
+WHERE symbol IS NULL OR symbol = '' OR name IS NULL OR name = ''
+"""
+
+SUBSCRIPTION_COVERAGE_SQL = f"""WITH {_BOUND},
+per AS (SELECT symbol, count(*) AS samples, count(DISTINCT net_id) AS controllers, min(ts) AS first_ts, max(ts) AS last_ts FROM smp GROUP BY symbol),
+pairs AS (SELECT DISTINCT symbol, name FROM cat)
+SELECT pairs.symbol, pairs.name, true AS covered, coalesce(samples, 0) AS samples, coalesce(controllers, 0) AS controllers, first_ts, last_ts
+FROM pairs LEFT JOIN per USING (symbol)
+UNION ALL
+SELECT symbol, NULL, false, samples, controllers, first_ts, last_ts FROM per WHERE symbol NOT IN (SELECT symbol FROM pairs)
+"""
+
+SAMPLE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT net_id, symbol, ts FROM symbol_samples),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY net_id, symbol ORDER BY ts) AS prev FROM t)
+SELECT net_id, symbol, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM g WHERE (epoch_us(ts) - epoch_us(prev)) / 1e6 > 60
+"""
+
+METRIC_MINUTE_ROLLUP_SQL = f"""WITH {_BOUND}
+SELECT net_id, symbol, name, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS minute,
+  count(*) AS samples, count(*) FILTER (WHERE isnan(value)) AS nan_samples,
+  min(value) FILTER (WHERE NOT isnan(value)) AS min_value, max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+  avg(value) FILTER (WHERE NOT isnan(value)) AS avg_value, max({{'ts': ts, 'value': value}}).value AS last_value
+FROM pts GROUP BY ALL
+"""
+
+COUNTER_INCREASE_SQL = f"""WITH {_BOUND},
+c AS (SELECT *, lag(value) OVER (PARTITION BY net_id, symbol, name ORDER BY ts, value) AS prev
+      FROM pts WHERE data_type = 'sum' AND is_monotonic AND NOT isnan(value))
+SELECT net_id, symbol, name, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+  sum(CASE WHEN value < prev THEN value ELSE value - prev END) AS increase, count(*) FILTER (WHERE value < prev) AS resets, count(*) AS points
+FROM c WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+METRIC_OUTLIERS_SQL = f"""WITH {_BOUND},
+f AS (SELECT net_id, symbol, name, ts, value FROM pts WHERE NOT isnan(value) AND abs(value) <> 'inf'::DOUBLE),
+m AS (SELECT net_id, symbol, name, quantile_disc(value, 0.5) AS median FROM f GROUP BY ALL),
+d AS (SELECT f.*, m.median, abs(f.value - m.median) AS dev FROM f JOIN m USING (net_id, symbol, name)),
+a AS (SELECT net_id, symbol, name, quantile_disc(dev, 0.5) AS mad FROM d GROUP BY ALL)
+SELECT net_id, symbol, name, ts, value, median, mad, dev / (1.4826 * mad) AS score
+FROM d JOIN a USING (net_id, symbol, name) WHERE mad > 0 AND dev / (1.4826 * mad) > 6
+"""

@@ -229,3 +229,24 @@ def replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return firsts.filter(F.col("nth") > 1).select(
         "net_id", "symbol", "ring", "abs_index", "epoch", "snap_seq", "first_epoch", "first_snap_seq"
     )
+
+
+# Reference SQL (DuckDB) of the cursor and completeness queries, used by the tests.
+
+RING_READ_CURSOR_SQL = """
+WITH s AS (SELECT DISTINCT net_id, symbol, epoch, snap_seq, head, octet_length(raw) >= 64 AS valid FROM ring_snapshots),
+c AS (SELECT *, coalesce(last_value(CASE WHEN valid THEN head END IGNORE NULLS) OVER (
+        PARTITION BY net_id, symbol, epoch ORDER BY snap_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cursor_before FROM s),
+a AS (SELECT *, CASE WHEN head = cursor_before THEN 'noop' WHEN NOT valid THEN 'invalid' ELSE 'drain' END AS action FROM c)
+SELECT net_id, symbol, epoch, snap_seq, head, cursor_before,
+  CASE WHEN action = 'invalid' THEN cursor_before ELSE head END AS cursor_after, action,
+  CASE WHEN action = 'drain' THEN (head - cursor_before + 4294967296) % 4294967296 ELSE 0 END AS pending
+FROM a
+"""
+
+SNAPSHOT_GAPS_SQL = """
+SELECT net_id, symbol, epoch, any_value(ring) AS ring, count(*) AS rows, count(DISTINCT snap_seq) AS snapshots,
+  count(*) - count(DISTINCT snap_seq) AS repeated_rows, max(snap_seq) - min(snap_seq) + 1 - count(DISTINCT snap_seq) AS missing,
+  count(DISTINCT snap_seq) FILTER (WHERE octet_length(raw) < 64) AS unparsable, min(observed_ts) AS first_observed, max(observed_ts) AS last_observed
+FROM ring_snapshots GROUP BY net_id, symbol, epoch
+"""

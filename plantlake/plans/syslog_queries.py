@@ -324,3 +324,83 @@ def message_category_model(spark: SparkSession, root: str) -> DataFrame:
     held = matched.filter(holdout).select("message", F.lit("holdout").alias("split"), F.col("category").alias("label"))
     unmatched = c.filter(~F.col("matched")).select("message", F.lit("unmatched").alias("split"), F.lit(None).cast("string").alias("label")).distinct()
     return M.predict(model, held.unionByName(unmatched)).select("message", "split", "label", "predicted")
+
+
+# Reference SQL (DuckDB, whose regex engine reads the catalogue expressions natively),
+# used by the tests to check the Spark plans above.
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _classified_cte() -> str:
+    rules = C.catalogue()
+    tests = []
+    for k, r in enumerate(rules):
+        cond = f"message = {_sql_text(r.text)}" if r.kind == "equals" else f"regexp_matches(message, {_sql_text(r.text)})"
+        tests.append(f"CASE WHEN {cond} THEN {k} END")
+    patterns = ", ".join(_sql_text(r.pattern) for r in rules)
+    categories = ", ".join(_sql_text(r.category) for r in rules)
+    return f"""e AS (SELECT DISTINCT * FROM syslog_entries),
+h AS (SELECT *, list_filter([{", ".join(tests)}], lambda x: x IS NOT NULL) AS hits FROM e),
+c AS (
+  SELECT *, len(hits) > 0 AS matched,
+    CASE WHEN len(hits) > 0 THEN [{patterns}][hits[-1] + 1] END AS pattern,
+    CASE WHEN len(hits) > 0 THEN [{categories}][hits[-1] + 1] END AS category,
+    CASE WHEN list_contains(types, 'error') THEN 'ERROR' WHEN list_contains(types, 'warning') THEN 'WARN' ELSE 'INFO' END AS severity_text
+  FROM h)"""
+
+
+def _captures_sql() -> str:
+    branches = []
+    for k, r in enumerate(C.catalogue()):
+        names = "[" + ", ".join(_sql_text(g) for g in r.groups) + "]"
+        for g in r.groups:
+            branches.append(
+                f"SELECT net_id, ts, observed_ts, sender, sender_port, types, message, pattern, {k} AS rule, "
+                f"{_sql_text(g)} AS attribute, struct_extract(regexp_extract(message, {_sql_text(r.text)}, {names}), {_sql_text(g)}) AS value "
+                f"FROM c WHERE list_contains(hits, {k})"
+            )
+    union = "\nUNION ALL\n".join(branches)
+    return f"""WITH {_classified_cte()},
+x AS ({union})
+SELECT net_id, ts, message, pattern, attribute, value FROM x
+QUALIFY row_number() OVER (PARTITION BY net_id, ts, observed_ts, sender, sender_port, types, message, attribute ORDER BY rule) = 1"""
+
+
+SYSLOG_SEVERITY_SQL = """
+SELECT net_id, ts, observed_ts, sender, message,
+  CASE WHEN list_contains(types, 'error') THEN 17 WHEN list_contains(types, 'warning') THEN 13 ELSE 9 END AS severity_number,
+  CASE WHEN list_contains(types, 'error') THEN 'ERROR' WHEN list_contains(types, 'warning') THEN 'WARN' ELSE 'INFO' END AS severity_text
+FROM (SELECT DISTINCT * FROM syslog_entries)
+"""
+
+CLASSIFY_SYSLOG_SQL = f"WITH {_classified_cte()}\nSELECT net_id, ts, message, matched, pattern, category, severity_text FROM c"
+
+CLASSIFY_CAPTURES_SQL = _captures_sql()
+
+UNMATCHED_MESSAGE_SHAPES_SQL = f"""WITH {_classified_cte()},
+s AS (
+  SELECT regexp_replace(message, '[0-9]+', '#', 'g') AS shape, count(*) AS messages, count(DISTINCT net_id) AS controllers,
+    min(ts) AS first_ts, max(ts) AS last_ts
+  FROM c WHERE NOT matched GROUP BY 1
+  ORDER BY messages DESC, shape LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, shape) AS INTEGER) AS rank, shape, messages, controllers, first_ts, last_ts FROM s
+"""
+
+CATEGORY_SEVERITY_DAILY_SQL = f"""WITH {_classified_cte()}
+SELECT net_id, DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER) AS day,
+  coalesce(category, 'unmatched') AS category, severity_text, count(*) AS messages
+FROM c GROUP BY ALL
+"""
+
+ACTIVATION_AUDIT_SQL = f"""WITH {_classified_cte()},
+a AS (
+  SELECT net_id, ts, message,
+    regexp_extract(message, {_sql_text(C.catalogue()[5].text)}, 1) AS source_host,
+    regexp_extract(message, {_sql_text(C.catalogue()[5].text)}, 2) AS source_net_id,
+    regexp_extract(message, {_sql_text(C.catalogue()[5].text)}, 3) AS "user"
+  FROM c WHERE pattern = 'activate_configuration')
+SELECT net_id, ts, row_number() OVER w AS activation_no, source_host, source_net_id, "user", lag("user") OVER w AS previous_user
+FROM a WINDOW w AS (PARTITION BY net_id ORDER BY ts, message)
+"""
