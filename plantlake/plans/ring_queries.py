@@ -250,3 +250,51 @@ SELECT net_id, symbol, epoch, any_value(ring) AS ring, count(*) AS rows, count(D
   count(DISTINCT snap_seq) FILTER (WHERE octet_length(raw) < 64) AS unparsable, min(observed_ts) AS first_observed, max(observed_ts) AS last_observed
 FROM ring_snapshots GROUP BY net_id, symbol, epoch
 """
+
+
+def ring_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per ring and UTC day: delivered entries and quantiles of the delay from entry time to the read that delivered it.
+
+    Entries whose own timestamp is 0 carry no time of their own and are
+    counted as delivered but left out of the delay figures.
+    """
+    from plantlake.operators.sketches import approx_quantiles
+
+    snaps = _snaps(spark, root)
+    slots = R.visited_slots(snaps, R.drain_plan(snaps))
+    cols = [*S.SLOT_KEY, "observed_ts", "ts", "time_unix_nano"]
+    dec = S.decode_metric_slots(slots).select(*cols, F.lit("metric").alias("ring")).unionByName(
+        S.decode_log_slots(slots).select(*cols, F.lit("log").alias("ring"))
+    )
+    timed = F.col("time_unix_nano") != 0
+    delay = F.when(timed, (F.unix_micros("observed_ts") - F.unix_micros("ts")) / F.lit(1e6))
+    g = dec.groupBy("net_id", "ring", "symbol", utc_day(F.col("observed_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(delay).alias("timed"),
+        approx_quantiles(delay, [0.5, 0.9, 0.99]).alias("q"),
+        F.max(delay).alias("max_delay_s"),
+    )
+    return g.select(
+        "net_id", "ring", "symbol", "day", "delivered", "timed",
+        F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"), F.col("q")[2].alias("p99_delay_s"), "max_delay_s",
+    )
+
+
+def ring_lap_headroom(spark: SparkSession, root: str) -> DataFrame:
+    """Per ring: how close drains come to lapping (pending versus capacity) and how often they lapped.
+
+    A drain laps when more entries are pending than the ring holds; the
+    ratio of the largest pending to the capacity shows the remaining margin.
+    Heads that moved backwards (pending near 2^32) are counted apart.
+    """
+    plan = R.drain_plan(_snaps(spark, root))
+    backwards = F.col("pending") >= F.lit(R.TWO_32 // 2)
+    return plan.groupBy("net_id", "ring", "symbol").agg(
+        F.count(F.lit(1)).alias("drains"),
+        F.count_if(F.col("lapped") & ~backwards).alias("lapped_drains"),
+        F.count_if(backwards).alias("backward_heads"),
+        F.max(F.when(~backwards, F.col("pending"))).alias("max_pending"),
+        F.max("cap").alias("capacity"),
+        F.max(F.when(~backwards, F.col("pending") / F.col("cap"))).alias("max_fill"),
+        F.avg(F.when(~backwards, F.col("pending") / F.col("cap"))).alias("avg_fill"),
+    )

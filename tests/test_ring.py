@@ -91,3 +91,51 @@ def test_log_decode_matches(spark, case):
                 ga, wa = ga[:6], wa[:6]
             assert ga == wa
         assert len(got_attrs) == len(want_attrs)
+
+
+def _cap(raw, ring):
+    c = struct.unpack_from("<I", raw, 4)[0]
+    return c if c else {"metric": 2048, "log": 128}[ring]
+
+
+def test_lap_headroom_matches_consumer_model(spark, case):
+    root, (cursors, _, _) = case
+    snaps = {(r["net_id"], r["symbol"], r["epoch"], r["snap_seq"]): r for r in _rows(root)}
+    want = {}
+    for c in cursors:
+        if c["action"] != "drain":
+            continue
+        s = snaps[(c["net_id"], c["symbol"], c["epoch"], c["snap_seq"])]
+        cap = _cap(bytes(s["raw"]), s["ring"])
+        k = (c["net_id"], s["ring"], c["symbol"])
+        w = want.setdefault(k, {"drains": 0, "lapped": 0, "back": 0, "max_pending": None})
+        w["drains"] += 1
+        if c["pending"] >= 1 << 31:
+            w["back"] += 1
+        else:
+            w["lapped"] += c["pending"] > cap
+            w["max_pending"] = max(w["max_pending"] or 0, c["pending"])
+    got = {(r.net_id, r.ring, r.symbol): {"drains": r.drains, "lapped": r.lapped_drains, "back": r.backward_heads, "max_pending": r.max_pending}
+           for r in Q.ring_lap_headroom(spark, root).collect()}
+    assert got == want
+
+
+def test_delivery_latency_counts_match_consumer_model(spark, case):
+    import datetime as dt
+
+    root, (_, slots, _) = case
+    snaps = {(r["net_id"], r["symbol"], r["epoch"], r["snap_seq"]): r for r in _rows(root)}
+    want = {}
+    for s in slots:
+        if s["status"] != "committed":
+            continue
+        d = B.decode_metric(s["slot"]) if s["ring"] == "metric" else B.decode_log(s["slot"])
+        obs = snaps[(s["net_id"], s["symbol"], s["epoch"], s["snap_seq"])]["observed_ts"]
+        obs_us = int(obs.timestamp() * 1_000_000) if obs.tzinfo else int(obs.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        day = dt.datetime.fromtimestamp(obs_us // 1_000_000, dt.timezone.utc).date()
+        k = (s["net_id"], s["ring"], s["symbol"], day)
+        w = want.setdefault(k, [0, 0])
+        w[0] += 1
+        w[1] += d["time_unix_nano"] != 0
+    got = {(r.net_id, r.ring, r.symbol, r.day): [r.delivered, r.timed] for r in Q.ring_delivery_latency(spark, root).collect()}
+    assert got == want
