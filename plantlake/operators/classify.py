@@ -144,41 +144,60 @@ def classification(rules: list[Rule] | None = None, hits_col: str = "hits") -> l
 SEPARATOR = chr(1)
 
 
-def _rule_captures(body: Column, k: Column, rules: list[Rule]) -> Column:
-    """array<struct<attribute, value>> of the named groups of rule ``k`` (which matched ``body``).
+CAPTURE_TYPE = "array<struct<attribute:string,value:string>>"
+
+
+def _rule_captures(body: Column, rule: Rule) -> Column:
+    """array<struct<attribute, value>> of the named groups of ``rule`` (which must match ``body``).
 
     The anchored regex is replaced by a template of its group references, so
     one regex evaluation yields all groups; should a captured value itself
     contain the separator, the groups are extracted one by one instead.
     """
-    expr = F.lit(None).cast("array<struct<attribute:string,value:string>>")
-    for idx in reversed(range(len(rules))):
-        r = rules[idx]
-        if not r.groups:
-            continue
-        jrx = java_regex(r.text)
-        template = SEPARATOR.join(f"${i + 1}" for i in range(len(r.groups)))
-        parts = F.split(F.regexp_replace(body, jrx, template), SEPARATOR, -1)
-        one_by_one = F.array(*[F.regexp_extract(body, jrx, i + 1) for i in range(len(r.groups))])
-        values = F.when(F.size(parts) == len(r.groups), parts).otherwise(one_by_one)
-        names = F.array(*[F.lit(g) for g in r.groups])
-        pairs = F.transform(values, lambda v, i: F.struct(F.element_at(names, i + 1).alias("attribute"), v.alias("value")))
-        expr = F.when(k == idx, pairs).otherwise(expr)
-    return F.coalesce(expr, F.array().cast("array<struct<attribute:string,value:string>>"))
-
-
-def with_captures(df: DataFrame, body: str = "message", rules: list[Rule] | None = None, hits_col: str = "hits", out: str = "caps") -> DataFrame:
-    """Add ``out``: (attribute, value) captured by every matching rule of ``hits_col``.
-
-    When two matching rules share a group name, the first rule in file order
-    keeps it.
+    jrx = java_regex(rule.text)
+    n = len(rule.groups)
+    template = SEPARATOR.join(f"${i + 1}" for i in range(n))
+    parts = F.split(F.regexp_replace(body, jrx, template), SEPARATOR, -1)
+    one_by_one = F.array(*[F.regexp_extract(body, jrx, i + 1) for i in range(n)])
+    values = F.when(F.size(parts) == n, parts).otherwise(one_by_one)
+    names = F.array(*[F.lit(g) for g in rule.groups])
+    return F.arrays_zip(names.alias("attribute"), values.alias("value")).cast(CAPTURE_TYPE)
+
+
+def _not_named_in(names: Column):
+    return lambda p: ~F.array_contains(names, p["attribute"])
+
+
+def captures(body: str = "message", rules: list[Rule] | None = None, hits_col: str = "hits") -> Column:
+    """(attribute, value) captured by every matching rule of ``hits_col``, in rule order.
+
+    Each rule's extraction is evaluated only for rows that rule matched.  When
+    two matching rules share a group name, the first rule in file order keeps
+    it: which names a rule can lose, and to which earlier rules, is known from
+    the catalogue, so the check is a lookup in the hit list.  ``hits_col``
+    should be a materialised column (computed below a shuffle or aggregate),
+    so that the rule tests are not repeated for each reference.
     """
     rules = rules or catalogue()
     b = F.col(body)
-    d = df.withColumn("_allcaps", F.flatten(F.transform(F.col(hits_col), lambda k: _rule_captures(b, k, rules))))
-    a = F.col("_allcaps")
-    first = F.filter(a, lambda x, i: ~F.exists(F.slice(a, 1, F.greatest(i, F.lit(1))), lambda y: (y["attribute"] == x["attribute"]) & (i > 0)))
-    return d.withColumn(out, first).drop("_allcaps")
+    h = F.col(hits_col)
+    empty = F.array().cast(CAPTURE_TYPE)
+    no_names = F.array().cast("array<string>")
+    per_rule = []
+    for k, r in enumerate(rules):
+        if not r.groups:
+            continue
+        caps = _rule_captures(b, r)
+        shadows = []
+        for j in range(k):
+            shared = [g for g in rules[j].groups if g in r.groups]
+            if shared:
+                shadows.append(F.when(F.array_contains(h, j), F.array(*[F.lit(g) for g in shared])).otherwise(no_names))
+        if shadows:
+            shadow = F.concat(*shadows)
+            caps = F.filter(caps, _not_named_in(shadow))
+        per_rule.append(F.when(F.array_contains(h, k), caps).otherwise(empty))
+    return F.concat(*per_rule) if per_rule else empty
 
 
 def total_groups(rules: list[Rule] | None = None) -> int:

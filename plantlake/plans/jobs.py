@@ -299,7 +299,7 @@ def syslog_outage_precursors(spark: SparkSession, root: str, window_s: float = 6
     """
     polls = sources.state_polls(spark, root)
     polled = EV.distinct_polls(polls).select("net_id").distinct()
-    e = syslog_queries.classified(syslog_queries.distinct_entries(spark, root))
+    e = syslog_queries.classified(sources.syslog_entries(spark, root))
     e = e.join(polled, "net_id", "left_semi")
     e = e.select(
         "net_id",

@@ -19,17 +19,24 @@ def distinct_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified(entries: DataFrame, with_captures: bool = False) -> DataFrame:
-    """Distinct entries with severity, matched, pattern, category (and ``caps`` when asked)."""
-    e = C.with_hits(entries)
-    if with_captures:
-        e = C.with_captures(e)
+    """Distinct entries with severity, matched, pattern, category (and ``caps`` when asked).
+
+    The hit list is an aggregate result of the de-duplicating group-by (all
+    copies of an entry have the same message, so any copy's hits will do).
+    Being an aggregate output rather than a grouping key, filters on
+    ``matched``, ``pattern`` or ``category`` stay above the aggregate and the
+    optimizer cannot copy the 22 regex tests into each later use.
+    """
+    e = entries.select(*ENTRY_COLS).groupBy(*ENTRY_COLS).agg(F.first(C.hits(F.col("message"))).alias("hits"))
     cols = [
         *ENTRY_COLS,
         REC.logger_severity_number(F.col("types")).alias("severity_number"),
         REC.logger_severity_text(F.col("types")).alias("severity_text"),
         *C.classification(),
     ]
-    return e.select(*cols, "caps") if with_captures else e.select(*cols)
+    if with_captures:
+        cols.append(C.captures().alias("caps"))
+    return e.select(*cols)
 
 
 def syslog_severity(spark: SparkSession, root: str) -> DataFrame:
@@ -54,13 +61,13 @@ def syslog_records(spark: SparkSession, root: str, service: str = REC.DEFAULT_SE
 
 def classify_syslog(spark: SparkSession, root: str) -> DataFrame:
     """Pattern and category of each distinct logger message; the last matching rule wins."""
-    c = classified(distinct_entries(spark, root))
+    c = classified(sources.syslog_entries(spark, root))
     return c.select("net_id", "ts", "message", "matched", "pattern", "category", "severity_text")
 
 
 def classify_captures(spark: SparkSession, root: str) -> DataFrame:
     """Named fields of every matching rule, one row per entry and attribute."""
-    c = classified(distinct_entries(spark, root), with_captures=True).filter("matched")
+    c = classified(sources.syslog_entries(spark, root), with_captures=True).filter("matched")
     x = c.select("net_id", "ts", "message", "pattern", F.explode("caps").alias("c"))
     return x.select("net_id", "ts", "message", "pattern", F.col("c.attribute").alias("attribute"), F.col("c.value").alias("value"))
 
@@ -81,12 +88,12 @@ def shape_triage(classified_df: DataFrame, n: int = 50) -> DataFrame:
 
 def unmatched_message_shapes(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Triage of messages no rule knows: top-n digit-masked shapes."""
-    return shape_triage(classified(distinct_entries(spark, root)), n)
+    return shape_triage(classified(sources.syslog_entries(spark, root)), n)
 
 
 def category_severity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily message counts per controller, classifier category and severity."""
-    c = classified(distinct_entries(spark, root))
+    c = classified(sources.syslog_entries(spark, root))
     return c.groupBy(
         "net_id", utc_day(F.col("ts")).alias("day"), F.coalesce(F.col("category"), F.lit("unmatched")).alias("category"), "severity_text"
     ).agg(F.count(F.lit(1)).alias("messages"))
@@ -94,7 +101,7 @@ def category_severity_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def message_bursts(spark: SparkSession, root: str, gap_s: float = 5, min_messages: int = 20) -> DataFrame:
     """Message floods per controller: runs of entries at most gap_s apart, with error share and top category."""
-    c = classified(distinct_entries(spark, root)).withColumn("category", F.coalesce(F.col("category"), F.lit("unmatched")))
+    c = classified(sources.syslog_entries(spark, root)).withColumn("category", F.coalesce(F.col("category"), F.lit("unmatched")))
     order = ["ts", "observed_ts", "sender", "sender_port", "message"]
     chunk = time_chunk("ts", MICROS_PER_HOUR)
     p = with_previous(c.drop("types"), ["net_id"], order, ["ts"], chunk)
@@ -121,7 +128,7 @@ def message_bursts(spark: SparkSession, root: str, gap_s: float = 5, min_message
 
 def captures_map(spark: SparkSession, root: str) -> DataFrame:
     """Matched distinct entries with their captures as a map attribute -> value."""
-    c = classified(distinct_entries(spark, root), with_captures=True).filter("matched")
+    c = classified(sources.syslog_entries(spark, root), with_captures=True).filter("matched")
     return c.withColumn("caps", F.map_from_entries(F.col("caps")))
 
 
@@ -158,7 +165,7 @@ CODE_ATTRIBUTES = ["tclogger_code", "tclogger_error_code", "tclogger_exception_c
 
 def error_code_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each extracted error code per pattern and on how many controllers."""
-    c = classified(distinct_entries(spark, root), with_captures=True).filter("matched")
+    c = classified(sources.syslog_entries(spark, root), with_captures=True).filter("matched")
     x = c.select(*ENTRY_COLS, "pattern", F.explode("caps").alias("c")).filter(F.col("c.attribute").isin(CODE_ATTRIBUTES))
     x = x.withColumn("code", F.regexp_replace(F.upper(F.col("c.value")), "^0X", "")).drop("c").distinct()
     return x.groupBy("pattern", "code").agg(
@@ -261,7 +268,7 @@ def activation_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 def syslog_log_records(entries: DataFrame, service: str = REC.DEFAULT_SERVICE, dedupe: bool = True) -> DataFrame:
     """Classified logger records in the unified log-record layout with typed attributes."""
-    c = classified(entries.distinct() if dedupe else entries, with_captures=True)
+    c = classified(entries, with_captures=True)
     types = F.coalesce(F.col("types"), F.array().cast("array<string>"))
     base = F.create_map(
         F.lit("event.name"), REC.s_attr(F.lit(REC.LOGGER_EVENT)),
@@ -297,8 +304,13 @@ def syslog_ingest(spark: SparkSession, root: str, service: str = REC.DEFAULT_SER
     records = syslog_log_records(entries, service)
     path = table_location(spark, "syslog_ingest", "log_records")
     write_by_day(records, path)
-    write_table(shape_triage(classified(entries.distinct())), table_location(spark, "syslog_ingest", "unmatched_shapes"))
-    return read_back(spark, path, REC.LOG_COLUMNS)
+    # the triage reads the written records, so the rule tests run once per job
+    written = read_back(spark, path, REC.LOG_COLUMNS)
+    unmatched = written.select(
+        "net_id", "ts", F.col("body").alias("message"), F.col("attributes")["tclogger_matched"]["b"].alias("matched")
+    )
+    write_table(shape_triage(unmatched), table_location(spark, "syslog_ingest", "unmatched_shapes"))
+    return written
 
 
 def approx_message_shape_heavy_hitters(spark: SparkSession, root: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
@@ -317,7 +329,7 @@ def message_category_model(spark: SparkSession, root: str) -> DataFrame:
     """
     from plantlake.operators import category_model as M
 
-    c = classified(distinct_entries(spark, root)).select("message", "matched", "category").distinct()
+    c = classified(sources.syslog_entries(spark, root)).select("message", "matched", "category").distinct()
     matched = c.filter("matched").select("message", "category").distinct()
     holdout = F.length("message") % 5 == 0
     model = M.fit(matched.filter(~holdout))
