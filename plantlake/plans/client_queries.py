@@ -27,3 +27,12 @@ def attribute_key_rename(spark: SparkSession, root: str, service: str = DEFAULT_
     r = renamed_records(sources.client_logs(spark, root), service)
     x = r.select("service_name", "ts", "body", F.explode("attributes").alias("key", "value"))
     return x
+
+
+# Reference SQL (DuckDB) of client_log_records, used by the tests.
+CLIENT_LOG_RECORDS_SQL = """
+SELECT service_name, ts, level,
+  CASE WHEN level >= 8 THEN 'ERROR' WHEN level >= 4 THEN 'WARN' WHEN level >= 0 THEN 'INFO' ELSE 'DEBUG' END AS level_text,
+  prefix || message AS body, coalesce(attributes, MAP {}) AS attributes
+FROM (SELECT DISTINCT * FROM client_logs)
+"""

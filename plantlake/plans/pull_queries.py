@@ -159,7 +159,7 @@ _BOUND = f"""cat AS (
   WHERE symbol IS NOT NULL AND symbol <> '' AND name IS NOT NULL AND name <> ''),
 smp AS (SELECT DISTINCT net_id, symbol, ts, plc_type, i, u, d, b, s FROM symbol_samples),
 bnd AS (
-  SELECT smp.*, {_VALUE} AS value, cat.name, cat.unit, cat.description, cat.type,
+  SELECT smp.*, {_VALUE} AS value, cat.name, cat.unit, cat.description, cat.type, cat.attributes AS cat_attributes,
     CASE WHEN cat.cycle_time_ms > 0 THEN cat.cycle_time_ms ELSE 500 END AS cycle_ms, coalesce(cat.send_on_change, false) AS on_change,
     CASE WHEN cat.type IN ('counter', 'updowncounter') THEN 'sum' ELSE 'gauge' END AS data_type,
     CASE WHEN cat.type = 'counter' THEN true WHEN cat.type = 'updowncounter' THEN false END AS is_monotonic
@@ -234,3 +234,9 @@ a AS (SELECT net_id, symbol, name, quantile_disc(dev, 0.5) AS mad FROM d GROUP B
 SELECT net_id, symbol, name, ts, value, median, mad, dev / (1.4826 * mad) AS score
 FROM d JOIN a USING (net_id, symbol, name) WHERE mad > 0 AND dev / (1.4826 * mad) > 6
 """
+
+SUBSCRIPTION_BINDING_SQL = f"""WITH {_BOUND}
+SELECT net_id, symbol, name, unit, description, ts, value, data_type, is_monotonic,
+  CASE WHEN data_type = 'sum' THEN 'cumulative' END AS temporality, 'receiver/metrics' AS scope, cat_attributes AS attributes
+FROM pts
+"""

@@ -416,3 +416,68 @@ a AS (
 SELECT net_id, ts, row_number() OVER w AS activation_no, source_host, source_net_id, "user", lag("user") OVER w AS previous_user
 FROM a WINDOW w AS (PARTITION BY net_id ORDER BY ts, message)
 """
+
+
+def _capture_sql(rule_pattern: str, group: str) -> str:
+    r = next(x for x in C.catalogue() if x.pattern == rule_pattern)
+    names = "[" + ", ".join(_sql_text(g) for g in r.groups) + "]"
+    return f"struct_extract(regexp_extract(message, {_sql_text(r.text)}, {names}), {_sql_text(group)})"
+
+
+SYSLOG_RECORDS_SQL = """
+SELECT 'plant-collector' AS service_name, net_id, 'receiver/logs/tclogger' AS scope, ts, observed_ts, message AS body,
+  CASE WHEN list_contains(types, 'error') THEN 17 WHEN list_contains(types, 'warning') THEN 13 ELSE 9 END AS severity_number,
+  CASE WHEN list_contains(types, 'error') THEN 'ERROR' WHEN list_contains(types, 'warning') THEN 'WARN' ELSE 'INFO' END AS severity_text,
+  CASE WHEN len(coalesce(types, [])) > 0
+    THEN MAP {'event.name': 'ads.twincat.logger', 'ads.event.source': 'twincat', 'ads.logger.sender': sender,
+              'ads.logger.sender_port': CAST(sender_port AS VARCHAR), 'ads.logger.types': array_to_string(types, '|')}
+    ELSE MAP {'event.name': 'ads.twincat.logger', 'ads.event.source': 'twincat', 'ads.logger.sender': sender,
+              'ads.logger.sender_port': CAST(sender_port AS VARCHAR)} END AS attributes
+FROM (SELECT DISTINCT * FROM syslog_entries)
+"""
+
+MESSAGE_BURSTS_SQL = f"""WITH {_classified_cte()},
+o AS (SELECT *, coalesce(category, 'unmatched') AS cat,
+        lag(ts) OVER (PARTITION BY net_id ORDER BY ts, observed_ts, sender, sender_port, message) AS prev FROM c),
+r AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 5000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY net_id ORDER BY ts, observed_ts, sender, sender_port, message ROWS UNBOUNDED PRECEDING) AS run FROM o),
+g AS (SELECT net_id, run, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS messages,
+        count(*) FILTER (WHERE severity_text = 'ERROR') AS errors, count(*) FILTER (WHERE pattern = 'logger_throttled') AS throttled
+      FROM r GROUP BY net_id, run HAVING count(*) >= 20),
+t AS (SELECT net_id, run, cat, count(*) AS n FROM r GROUP BY net_id, run, cat
+      QUALIFY row_number() OVER (PARTITION BY net_id, run ORDER BY n DESC, cat) = 1)
+SELECT g.net_id, start_ts, end_ts, messages, errors, throttled, t.cat AS top_category FROM g JOIN t USING (net_id, run)
+"""
+
+AXIS_ERROR_TOP_SQL = f"""WITH {_classified_cte()},
+x AS (
+  SELECT net_id, ts, message, pattern,
+    coalesce(CASE pattern WHEN 'drive_c1d_error' THEN {_capture_sql('drive_c1d_error', 'tclogger_axis_id')}
+      WHEN 'axis_invalid_io_data' THEN {_capture_sql('axis_invalid_io_data', 'tclogger_axis_id')}
+      WHEN 'axis_drive_state_change' THEN {_capture_sql('axis_drive_state_change', 'tclogger_axis_id')}
+      WHEN 'uasv_axis_status' THEN {_capture_sql('uasv_axis_status', 'tclogger_axis_id')}
+      WHEN 'axis_generic_error' THEN {_capture_sql('axis_generic_error', 'tclogger_axis_id')} END, NULL) AS axis_id_s,
+    CASE pattern WHEN 'drive_c1d_error' THEN {_capture_sql('drive_c1d_error', 'tclogger_axis')}
+      WHEN 'axis_invalid_io_data' THEN {_capture_sql('axis_invalid_io_data', 'tclogger_axis')}
+      WHEN 'axis_drive_state_change' THEN {_capture_sql('axis_drive_state_change', 'tclogger_axis')}
+      WHEN 'axis_generic_error' THEN {_capture_sql('axis_generic_error', 'tclogger_axis')} END AS axis
+  FROM c WHERE category = 'motion'),
+g AS (
+  SELECT net_id, CAST(axis_id_s AS BIGINT) AS axis_id, count(*) AS faults, count(DISTINCT pattern) AS patterns, max(ts) AS last_ts,
+    min({{'a': -epoch_us(ts), 'm': message, 'x': axis}}) FILTER (WHERE axis IS NOT NULL) AS latest
+  FROM x WHERE axis_id_s IS NOT NULL GROUP BY net_id, CAST(axis_id_s AS BIGINT))
+SELECT net_id, axis_id, CAST(row_number() OVER (PARTITION BY net_id ORDER BY faults DESC, axis_id) AS INTEGER) AS rank,
+  latest.x AS axis, faults, patterns, last_ts
+FROM g QUALIFY rank <= 10
+"""
+
+EXCEPTION_TASKS_SQL = f"""WITH {_classified_cte()},
+x AS (
+  SELECT net_id, ts, message, {_capture_sql('plc_exception', 'tclogger_plc_application')} AS plc_application,
+    {_capture_sql('plc_exception', 'tclogger_task')} AS task, lower({_capture_sql('plc_exception', 'tclogger_exception_code')}) AS exception_code,
+    {_capture_sql('plc_exception', 'tclogger_exception_reason')} AS reason, {_capture_sql('plc_exception', 'tclogger_rip')} AS rip
+  FROM c WHERE pattern = 'plc_exception')
+SELECT net_id, plc_application, task, exception_code, count(*) AS exceptions, count(DISTINCT reason) AS reasons,
+  min(ts) AS first_ts, max(ts) AS last_ts, min({{'a': -epoch_us(ts), 'm': message, 'r': rip}}).r AS last_rip
+FROM x GROUP BY ALL
+"""

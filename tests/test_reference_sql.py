@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from plantlake.plans import client_queries as cl
 from plantlake.plans import event_queries as ev
 from plantlake.plans import heartbeat_queries as hb
 from plantlake.plans import pull_queries as pull
@@ -19,6 +20,10 @@ CASES = {
     "unmatched_message_shapes": (log.unmatched_message_shapes, log.UNMATCHED_MESSAGE_SHAPES_SQL),
     "category_severity_daily": (log.category_severity_daily, log.CATEGORY_SEVERITY_DAILY_SQL),
     "activation_audit": (log.activation_audit, log.ACTIVATION_AUDIT_SQL),
+    "syslog_records": (log.syslog_records, log.SYSLOG_RECORDS_SQL),
+    "message_bursts": (log.message_bursts, log.MESSAGE_BURSTS_SQL),
+    "axis_error_top": (log.axis_error_top, log.AXIS_ERROR_TOP_SQL),
+    "exception_tasks": (log.exception_tasks, log.EXCEPTION_TASKS_SQL),
     "state_change_events": (ev.state_change_events, ev.STATE_CHANGE_EVENTS_SQL),
     "connection_events": (ev.connection_events, ev.CONNECTION_EVENTS_SQL),
     "reconnect_events": (ev.reconnect_events, ev.RECONNECT_EVENTS_SQL),
@@ -36,6 +41,8 @@ CASES = {
     "symbol_report": (sym.symbol_report, sym.SYMBOL_REPORT_SQL),
     "symbol_table_totals": (sym.symbol_table_totals, sym.SYMBOL_TABLE_TOTALS_SQL),
     "sample_value_coercion": (pull.sample_value_coercion, pull.SAMPLE_VALUE_COERCION_SQL),
+    "subscription_binding": (pull.subscription_binding, pull.SUBSCRIPTION_BINDING_SQL),
+    "client_log_records": (cl.client_log_records, cl.CLIENT_LOG_RECORDS_SQL),
     "sample_rejects": (pull.sample_rejects, pull.SAMPLE_REJECTS_SQL),
     "pull_cycle_sampling": (pull.pull_cycle_sampling, pull.PULL_CYCLE_SAMPLING_SQL),
     "pull_send_on_change": (pull.pull_send_on_change, pull.PULL_SEND_ON_CHANGE_SQL),
