@@ -28,44 +28,65 @@ ATTR_STRIDE = 96
 SLOT_KEY = ["net_id", "symbol", "epoch", "snap_seq", "abs_index"]
 
 
+def _field(blob: Column, offset: int, nbytes: int) -> Column:
+    """Hex text of just the ``nbytes`` bytes at ``offset`` (so no field pays for hexing a whole slot)."""
+    return F.hex(F.substring(blob, offset + 1, nbytes))
+
+
+def _u(blob: Column, offset: int, nbytes: int) -> Column:
+    return le_uint(_field(blob, offset, nbytes), 0, nbytes)
+
+
+def _entry(slot: Column, base: int, j: int) -> Column:
+    return F.substring(slot, base + j * ATTR_STRIDE + 1, ATTR_STRIDE)
+
+
+def _first_entries(slot: Column, base: int, count: Column, limit: int, build) -> Column:
+    """The first ``count`` (at most ``limit``) fixed-stride entries, each built by ``build(entry_bytes)``.
+
+    Unrolled into ``limit`` guarded expressions, so decoding stays inside
+    generated code rather than an interpreted lambda.
+    """
+    items = [F.when(F.lit(j) < count, build(_entry(slot, base, j))) for j in range(limit)]
+    return F.slice(F.array(*items), 1, count)
+
+
 def decode_metric_slots(slots: DataFrame) -> DataFrame:
     """Committed metric slots -> time, kind, name, unit, value and string attributes."""
     s = slots.filter((F.col("ring") == "metric") & (F.col("status") == "committed"))
     slot = F.col("slot")
-    h = F.col("_h")
-    s = s.withColumn("_h", F.hex(slot))
-    attr_count = F.least(le_uint(h, 12, 4), F.lit(METRIC_MAX_ATTRS)).cast("int")
-    pairs = F.transform(
-        _entries(slot, METRIC_ATTR_BASE, attr_count),
-        lambda e: F.struct(nt_string(e, 0, 32).alias("key"), nt_string(e, 32, 64).alias("value")),
-    )
+    attr_count = F.least(_u(slot, 12, 4), F.lit(METRIC_MAX_ATTRS)).cast("int")
+
+    def pair(e: Column) -> Column:
+        return F.struct(nt_string(e, 0, 32).alias("key"), nt_string(e, 32, 64).alias("value"))
+
     out = s.select(
         *SLOT_KEY,
         "observed_ts",
-        le_u64(h, 0).alias("time_unix_nano"),
-        le_uint(h, 8, 4).alias("kind"),
+        le_u64(_field(slot, 0, 8), 0).alias("time_unix_nano"),
+        _u(slot, 8, 4).alias("kind"),
         attr_count.alias("attr_count"),
         nt_string(slot, 16, 128).alias("name"),
         nt_string(slot, 144, 32).alias("unit"),
-        le_f64(h, 176).alias("value"),
-        pairs.alias("attrs"),
+        le_f64(_field(slot, 176, 8), 0).alias("value"),
+        _first_entries(slot, METRIC_ATTR_BASE, attr_count, METRIC_MAX_ATTRS, pair).alias("attrs"),
     )
     return out.withColumn("ts", ns_to_timestamp(F.col("time_unix_nano"), F.col("observed_ts")))
 
 
-def _log_attr(entry: Column, eh: Column) -> Column:
-    """One 96-byte log attribute entry (binary ``entry``, hex ``eh``) -> typed struct."""
-    v = 33
-    code = le_uint(eh, 32, 1).cast("int")
+def _log_attr(entry: Column) -> Column:
+    """One 96-byte log attribute entry -> typed struct (key, type, t, s, b, i, d)."""
+    code = le_uint(_field(entry, 32, 1), 0, 1).cast("int")
+    vh = _field(entry, 33, 8)
     as_int = (
-        F.when(code == 0, le_uint(eh, v, 1))
-        .when(code == 1, le_uint(eh, v, 2))
-        .when(code == 2, le_uint(eh, v, 4))
-        .when(code == 3, le_i64(eh, v))
-        .when(code == 4, le_int(eh, v, 1))
-        .when(code == 5, le_int(eh, v, 2))
-        .when(code == 6, le_int(eh, v, 4))
-        .when(code == 7, le_i64(eh, v))
+        F.when(code == 0, le_uint(vh, 0, 1))
+        .when(code == 1, le_uint(vh, 0, 2))
+        .when(code == 2, le_uint(vh, 0, 4))
+        .when(code == 3, le_i64(vh, 0))
+        .when(code == 4, le_int(vh, 0, 1))
+        .when(code == 5, le_int(vh, 0, 2))
+        .when(code == 6, le_int(vh, 0, 4))
+        .when(code == 7, le_i64(vh, 0))
     )
     is_int = code.between(0, 7)
     is_bool = code == 8
@@ -75,37 +96,27 @@ def _log_attr(entry: Column, eh: Column) -> Column:
         nt_string(entry, 0, 32).alias("key"),
         code.alias("type"),
         t.alias("t"),
-        F.when(~(is_int | is_bool | is_double), nt_string(entry, v, 63)).alias("s"),
-        F.when(is_bool, le_uint(eh, v, 1) != 0).alias("b"),
+        F.when(~(is_int | is_bool | is_double), nt_string(entry, 33, 63)).alias("s"),
+        F.when(is_bool, le_uint(vh, 0, 1) != 0).alias("b"),
         as_int.cast("bigint").alias("i"),
-        F.when(code == 9, le_f32(eh, v)).when(code == 10, le_f64(eh, v)).alias("d"),
+        F.when(code == 9, le_f32(vh, 0)).when(code == 10, le_f64(vh, 0)).alias("d"),
     )
 
 
-def _entries(slot: Column, base: int, count: Column) -> Column:
-    """The first ``count`` fixed-stride entries starting at byte ``base``, as binary."""
-    idx = F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)
-    arr = F.transform(idx, lambda j: F.substring(slot, (j * ATTR_STRIDE + base + 1).cast("int"), F.lit(ATTR_STRIDE)))
-    return F.slice(arr, 1, count)
-
-
 def decode_log_slots(slots: DataFrame) -> DataFrame:
     """Committed log slots -> time, severity, message, source and typed attributes."""
     s = slots.filter((F.col("ring") == "log") & (F.col("status") == "committed"))
     slot = F.col("slot")
-    h = F.col("_h")
-    s = s.withColumn("_h", F.hex(slot))
-    attr_count = F.least(le_uint(h, 12, 4), F.lit(LOG_MAX_ATTRS)).cast("int")
-    attrs = F.transform(_entries(slot, LOG_ATTR_BASE, attr_count), lambda e: _log_attr(e, F.hex(e)))
+    attr_count = F.least(_u(slot, 12, 4), F.lit(LOG_MAX_ATTRS)).cast("int")
     out = s.select(
         *SLOT_KEY,
         "observed_ts",
-        le_u64(h, 0).alias("time_unix_nano"),
-        le_uint(h, 8, 4).alias("severity"),
+        le_u64(_field(slot, 0, 8), 0).alias("time_unix_nano"),
+        _u(slot, 8, 4).alias("severity"),
         attr_count.alias("attr_count"),
         nt_string(slot, 16, 192).alias("message"),
         nt_string(slot, 208, 64).alias("source"),
-        attrs.alias("attrs"),
+        _first_entries(slot, LOG_ATTR_BASE, attr_count, LOG_MAX_ATTRS, _log_attr).alias("attrs"),
     )
     return out.withColumn("ts", ns_to_timestamp(F.col("time_unix_nano"), F.col("observed_ts")))
 

@@ -336,3 +336,38 @@ def syslog_outage_precursors(spark: SparkSession, root: str, window_s: float = 6
         F.coalesce("outages_with", F.lit(0)).cast("bigint").alias("outages_with"),
         F.col("total_outages").cast("bigint"),
     )
+
+
+# Reference SQL (DuckDB) of the outage precursor and discovery jobs, used by the tests.
+
+def _precursors_sql() -> str:
+    from plantlake.plans.event_queries import _TIMELINE
+    from plantlake.plans.syslog_queries import _classified_cte
+
+    return f"""WITH {_TIMELINE}, {_classified_cte()},
+losses AS (SELECT net_id, ts AS lost_ts FROM l WHERE is_lost),
+ent AS (SELECT c.*, coalesce(category, 'unmatched') AS cat, row_number() OVER () AS eid FROM c
+        WHERE net_id IN (SELECT DISTINCT net_id FROM state_polls)),
+pairs AS (SELECT ent.eid, ent.cat, losses.net_id, losses.lost_ts FROM ent JOIN losses
+          ON ent.net_id = losses.net_id AND epoch_us(ent.ts) >= epoch_us(losses.lost_ts) - 600000000 AND ent.ts < losses.lost_ts)
+SELECT a.cat AS category, a.n AS all_messages, coalesce(p.n, 0) AS precursor_messages, coalesce(o.n, 0) AS outages_with,
+  (SELECT count(*) FROM losses) AS total_outages
+FROM (SELECT cat, count(*) AS n FROM ent GROUP BY cat) a
+LEFT JOIN (SELECT cat, count(DISTINCT eid) AS n FROM pairs GROUP BY cat) p USING (cat)
+LEFT JOIN (SELECT cat, count(*) AS n FROM (SELECT DISTINCT cat, net_id, lost_ts FROM pairs) GROUP BY cat) o USING (cat)"""
+
+
+SYSLOG_OUTAGE_PRECURSORS_SQL = _precursors_sql()
+
+
+def _discovery_sql() -> str:
+    from plantlake.plans.symbol_queries import FIND_LOG_RING_SQL, FIND_METRIC_RING_SQL, SYMBOL_TABLE_TOTALS_SQL
+
+    return f"""WITH lr AS ({FIND_LOG_RING_SQL}), mr AS ({FIND_METRIC_RING_SQL}), tt AS ({SYMBOL_TABLE_TOTALS_SQL})
+SELECT tt.net_id, tt.plc_port, lr.ring_symbol AS log_ring_symbol, lr.method AS log_method, mr.ring_symbol AS metric_ring_symbol,
+  mr.method AS metric_method, tt.total_symbols,
+  CASE (lr.ring_symbol IS NOT NULL)::INT + (mr.ring_symbol IS NOT NULL)::INT WHEN 2 THEN 'complete' WHEN 1 THEN 'partial' ELSE 'none' END AS status
+FROM tt JOIN lr USING (net_id, plc_port) JOIN mr USING (net_id, plc_port)"""
+
+
+RING_DISCOVERY_JOB_SQL = _discovery_sql()

@@ -141,12 +141,18 @@ def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_outliers(spark: SparkSession, root: str, threshold: float = 6.0) -> DataFrame:
-    """Points whose distance to the series median exceeds threshold robust deviations (1.4826 MAD)."""
+    """Points whose distance to the series median exceeds threshold robust deviations (1.4826 MAD).
+
+    Medians are exact lower medians found by distributed bucket selection, so
+    no series is ever gathered into one task.
+    """
+    from plantlake.operators.selection import lower_median
+
     b = bound(spark, root).filter(~F.isnan("value") & (F.abs("value") != float("inf"))).select(*P.SERIES, "ts", "value")
-    lower_median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {})"
-    med = b.groupBy(*P.SERIES).agg(F.expr(lower_median.format("value")).alias("median"))
-    d = b.join(med, P.SERIES).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    mad = d.groupBy(*P.SERIES).agg(F.expr(lower_median.format("_dev")).alias("mad"))
+    b = b.checkpoint()
+    med = lower_median(b, P.SERIES, "value", "median")
+    d = b.join(med, P.SERIES).withColumn("_dev", F.abs(F.col("value") - F.col("median"))).checkpoint()
+    mad = lower_median(d, P.SERIES, "_dev", "mad")
     s = d.join(mad.filter(F.col("mad") > 0), P.SERIES).withColumn("score", F.col("_dev") / (F.lit(1.4826) * F.col("mad")))
     return s.filter(F.col("score") > F.lit(threshold)).select(*P.SERIES, "ts", "value", "median", "mad", "score")
 

@@ -363,7 +363,7 @@ c AS (
   FROM h)"""
 
 
-def _captures_sql() -> str:
+def _captures_sql(select: str = "net_id, ts, message, pattern, attribute, value") -> str:
     branches = []
     for k, r in enumerate(C.catalogue()):
         names = "[" + ", ".join(_sql_text(g) for g in r.groups) + "]"
@@ -376,7 +376,7 @@ def _captures_sql() -> str:
     union = "\nUNION ALL\n".join(branches)
     return f"""WITH {_classified_cte()},
 x AS ({union})
-SELECT net_id, ts, message, pattern, attribute, value FROM x
+SELECT {select} FROM x
 QUALIFY row_number() OVER (PARTITION BY net_id, ts, observed_ts, sender, sender_port, types, message, attribute ORDER BY rule) = 1"""
 
 
@@ -481,3 +481,11 @@ SELECT net_id, plc_application, task, exception_code, count(*) AS exceptions, co
   min(ts) AS first_ts, max(ts) AS last_ts, min({{'a': -epoch_us(ts), 'm': message, 'r': rip}}).r AS last_rip
 FROM x GROUP BY ALL
 """
+
+ERROR_CODE_FREQUENCY_SQL = f"""WITH caps AS ({_captures_sql("net_id, ts, observed_ts, sender, sender_port, types, message, pattern, attribute, value")}),
+k AS (SELECT DISTINCT net_id, ts, observed_ts, sender, sender_port, types, message, pattern,
+        regexp_replace(upper(value), '^0X', '') AS code
+      FROM caps WHERE attribute IN ('tclogger_code', 'tclogger_error_code', 'tclogger_exception_code'))
+SELECT pattern, code, count(*) AS messages, count(DISTINCT net_id) AS controllers, min(ts) AS first_ts, max(ts) AS last_ts
+FROM k GROUP BY pattern, code
+"""

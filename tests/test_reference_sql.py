@@ -7,6 +7,7 @@ import pytest
 from plantlake.plans import client_queries as cl
 from plantlake.plans import event_queries as ev
 from plantlake.plans import heartbeat_queries as hb
+from plantlake.plans import jobs
 from plantlake.plans import pull_queries as pull
 from plantlake.plans import ring_queries as ring
 from plantlake.plans import symbol_queries as sym
@@ -24,6 +25,9 @@ CASES = {
     "message_bursts": (log.message_bursts, log.MESSAGE_BURSTS_SQL),
     "axis_error_top": (log.axis_error_top, log.AXIS_ERROR_TOP_SQL),
     "exception_tasks": (log.exception_tasks, log.EXCEPTION_TASKS_SQL),
+    "error_code_frequency": (log.error_code_frequency, log.ERROR_CODE_FREQUENCY_SQL),
+    "syslog_outage_precursors": (jobs.syslog_outage_precursors, jobs.SYSLOG_OUTAGE_PRECURSORS_SQL),
+    "ring_discovery_job": (jobs.ring_discovery_job, jobs.RING_DISCOVERY_JOB_SQL),
     "state_change_events": (ev.state_change_events, ev.STATE_CHANGE_EVENTS_SQL),
     "connection_events": (ev.connection_events, ev.CONNECTION_EVENTS_SQL),
     "reconnect_events": (ev.reconnect_events, ev.RECONNECT_EVENTS_SQL),

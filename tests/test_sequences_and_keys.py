@@ -121,3 +121,32 @@ def test_site_resource_upsert(spark, root):
     r = jobs.site_resource_upsert(spark, root, site={"service.name": "site-override", "site": "plant-a"}).limit(50).collect()
     for row in r:
         assert row.resource == {"service.name": "site-override", "ads.net_id": row.net_id, "site": "plant-a"}
+
+
+def test_activation_components_match_union_find(spark, root):
+    acts = syslog_queries.activations(spark, root).select("net_id", "source_net_id").collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in acts:
+        find(a.net_id)
+        find(a.source_net_id)
+        ra, rb = find(a.net_id), find(a.source_net_id)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for n in parent:
+        members[find(n)].append(n)
+    controllers = {a.net_id for a in acts}
+    want = {}
+    for ms in members.values():
+        comp = min(ms)
+        for n in ms:
+            want[n] = (comp, len(ms), n in controllers)
+    got = {r.node: (r.component, r.component_size, r.is_controller) for r in syslog_queries.activation_graph_components(spark, root).collect()}
+    assert got == want
