@@ -51,6 +51,17 @@ def _first_entries(slot: Column, base: int, count: Column, limit: int, build) ->
     return F.slice(F.array(*items), 1, count)
 
 
+def _entry_list(slot: Column, base: int, count: Column) -> Column:
+    """The first ``count`` fixed-stride entries as an array of binaries (typed decoding then maps over it).
+
+    The typed log attribute decoder is large; mapping it over this array keeps
+    one copy of it instead of one per possible entry.
+    """
+    idx = F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)
+    arr = F.transform(idx, lambda j: F.substring(slot, (j * ATTR_STRIDE + base + 1).cast("int"), F.lit(ATTR_STRIDE)))
+    return F.slice(arr, 1, count)
+
+
 def decode_metric_slots(slots: DataFrame) -> DataFrame:
     """Committed metric slots -> time, kind, name, unit, value and string attributes."""
     s = slots.filter((F.col("ring") == "metric") & (F.col("status") == "committed"))
@@ -116,7 +127,7 @@ def decode_log_slots(slots: DataFrame) -> DataFrame:
         attr_count.alias("attr_count"),
         nt_string(slot, 16, 192).alias("message"),
         nt_string(slot, 208, 64).alias("source"),
-        _first_entries(slot, LOG_ATTR_BASE, attr_count, LOG_MAX_ATTRS, _log_attr).alias("attrs"),
+        F.transform(_entry_list(slot, LOG_ATTR_BASE, attr_count), _log_attr).alias("attrs"),
     )
     return out.withColumn("ts", ns_to_timestamp(F.col("time_unix_nano"), F.col("observed_ts")))
 
