@@ -150,3 +150,32 @@ def test_activation_components_match_union_find(spark, root):
             want[n] = (comp, len(ms), n in controllers)
     got = {r.node: (r.component, r.component_size, r.is_controller) for r in syslog_queries.activation_graph_components(spark, root).collect()}
     assert got == want
+
+
+def test_fleet_health_summary_agrees_with_its_parts(spark, root):
+    from pyspark.sql import functions as F
+
+    from plantlake.plans import ring_queries
+
+    got = {r.net_id: r for r in jobs.fleet_health_summary(spark, root).collect()}
+    ids = set()
+    for t in ("state_polls", "ring_snapshots", "heartbeats", "syslog_entries"):
+        ids |= set(pq.read_table(os.path.join(root, f"{t}.parquet"), columns=["net_id"]).column(0).to_pylist())
+    assert set(got) == ids
+    outages = {r.net_id: r["count"] for r in event_queries.connection_events(spark, root).filter(F.col("event_name") == "ads.connection.lost").groupBy("net_id").count().collect()}
+    down = {r.net_id: r.s for r in event_queries.plc_outage_durations(spark, root).groupBy("net_id").agg(F.sum("down_s").alias("s")).collect()}
+    lost = {r.net_id: r.s for r in ring_queries.ring_loss_report(spark, root).groupBy("net_id").agg(F.sum("lost_count").alias("s")).collect()}
+    errors = {r.net_id: r["count"] for r in syslog_queries.syslog_severity(spark, root).filter(F.col("severity_text") == "ERROR").groupBy("net_id").count().collect()}
+    polls = pq.read_table(os.path.join(root, "state_polls.parquet")).to_pylist()
+    last_state = {}
+    for p in polls:
+        if p["ok"]:
+            k = (_us(p["ts"]), p["state_id"])
+            if p["net_id"] not in last_state or k > last_state[p["net_id"]][0]:
+                last_state[p["net_id"]] = (k, p["state_name"])
+    for net_id, r in got.items():
+        assert r.outages == outages.get(net_id, 0)
+        assert abs(r.down_s - (down.get(net_id) or 0.0)) < 1e-6
+        assert r.lost_entries == lost.get(net_id, 0)
+        assert r.logger_errors == errors.get(net_id, 0)
+        assert r.last_state_name == (last_state[net_id][1] if net_id in last_state else None)
