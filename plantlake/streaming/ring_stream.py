@@ -1,13 +1,22 @@
 """Streaming ring drain with a read cursor per ring kept across micro-batches.
 
-Per micro-batch: snapshots whose observed_ts is more than ``lateness`` behind
-the greatest observed_ts of earlier batches are late and go to the late
-table, as do snapshots at or below the last drained snap_seq of their ring
-(they can no longer be drained in order).  The remaining snapshots are
-drained in snap_seq order by the batch operators, seeded with each ring's
+Snapshots arrive out of snap_seq order (some hours late), so a snapshot is
+not drained when it arrives: it waits, as a narrow reference (key,
+snap_seq, observed_ts), until the greatest observed_ts seen is more than
+``lateness`` past it.  By then every earlier snapshot of its ring that is
+not itself late has arrived, and the released snapshots of a ring are
+drained in snap_seq order by the batch operators, seeded with the ring's
 carried cursor (a carried row acts as the latest earlier parsable
-snapshot).  The state table holds, per ring key, the last snap_seq and the
-cursor after it, plus the greatest observed_ts seen.
+snapshot).  Blobs of released snapshots are re-read from the capture files
+(an observed_ts range plus a semi-join on the references), so no blob is
+held in state.
+
+Snapshots whose observed_ts is more than ``lateness`` behind the greatest
+observed_ts of earlier batches, or at or below their ring's last drained
+snap_seq, go to the late table.  When the available input is processed,
+:func:`flush` drains everything still waiting (the end of a bounded capture).
+State per version: cursors (last snap_seq and cursor per ring key), the
+waiting references, and the greatest observed_ts seen.
 """
 
 from __future__ import annotations
@@ -21,6 +30,7 @@ from plantlake import sources
 from plantlake.operators import outputs as O
 from plantlake.operators import records as REC
 from plantlake.operators import ring as R
+from plantlake.operators.joins import broadcast_if_small
 from plantlake.plans.jobs import LOG_RING_COLUMNS, LOSS_COLUMNS, METRIC_RING_COLUMNS
 from plantlake.schemas import RING_SNAPSHOTS
 from plantlake.streaming import common as C
@@ -37,6 +47,15 @@ CURSOR_STATE = T.StructType(
     ]
 )
 SEEN_STATE = T.StructType([T.StructField("max_observed_ts", T.TimestampType())])
+PENDING_STATE = T.StructType(
+    [
+        T.StructField("net_id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("epoch", T.IntegerType()),
+        T.StructField("snap_seq", T.LongType()),
+        T.StructField("observed_ts", T.TimestampType()),
+    ]
+)
 
 
 def drain_batch(spark: SparkSession, snaps: DataFrame, cursors: DataFrame, max_seen, lateness_s: float):
@@ -68,39 +87,86 @@ def drain_batch(spark: SparkSession, snaps: DataFrame, cursors: DataFrame, max_s
     return plan, slots, late, new_cursors
 
 
+def _reread(spark: SparkSession, root: str, ring: str, refs: DataFrame) -> DataFrame:
+    """Snapshot rows of the capture table for the given references (any copy of a snapshot will do)."""
+    lo, hi = refs.agg(F.min("observed_ts"), F.max("observed_ts")).first()
+    src = sources.ring_snapshots(spark, root, ring)
+    if lo is None:
+        return src.limit(0)
+    src = src.filter((F.col("observed_ts") >= F.lit(lo)) & (F.col("observed_ts") <= F.lit(hi)))
+    return src.join(broadcast_if_small(refs.select(*R.SNAP_KEY).distinct()), R.SNAP_KEY, "left_semi")
+
+
+def _release(spark, root, ring, out, build, service, released, cursors, batch_id):
+    """Drain the released references in snap_seq order per ring; write records and loss; return new cursors."""
+    snaps = _reread(spark, root, ring, released).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan, slots, _, new_cursors = drain_batch(spark, snaps, cursors, None, 0)
+        slots = slots.persist(StorageLevel.DISK_ONLY)
+        C.write_batch(build(slots, service), out, "records", batch_id)
+        C.write_batch(R.loss_report(plan, slots).select(*LOSS_COLUMNS), out, "ring_loss", batch_id)
+        kept = cursors.join(new_cursors.select(*R.RING_KEY), R.RING_KEY, "left_anti").unionByName(new_cursors)
+        kept = kept.checkpoint()
+        slots.unpersist()
+        return kept
+    finally:
+        snaps.unpersist()
+
+
 def drain_stream(spark: SparkSession, root: str, ring: str, job: str, build, columns: list[str], service: str, lateness_s: float, max_files_per_trigger: int | None) -> DataFrame:
     out = C.job_root(spark, job, root)
     stream = sources.read_stream(spark, root, "ring_snapshots", max_files_per_trigger).filter(F.col("ring") == ring)
+    lateness = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         v = C.batch_version(batch_id)
         cursors = C.read_state(s, out, "cursors", v, CURSOR_STATE)
+        pending = C.read_state(s, out, "pending", v, PENDING_STATE)
         seen = C.read_state(s, out, "seen", v, SEEN_STATE).first()
         max_seen = seen[0] if seen else None
-        snaps = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            plan, slots, late, new_cursors = drain_batch(s, snaps, cursors, max_seen, lateness_s)
-            slots = slots.persist(StorageLevel.DISK_ONLY)
-            C.write_batch(build(slots, service), out, "records", batch_id)
-            C.write_batch(R.loss_report(plan, slots).select(*LOSS_COLUMNS), out, "ring_loss", batch_id)
-            C.write_batch(late, out, "late", batch_id)
-            kept = cursors.join(new_cursors.select(*R.RING_KEY), R.RING_KEY, "left_anti").unionByName(new_cursors)
-            C.write_state(kept, out, "cursors", v)
-            batch_max = snaps.agg(F.max("observed_ts")).first()[0]
-            top = max([t for t in (max_seen, batch_max) if t is not None], default=None)
-            C.write_state(s.createDataFrame([(top,)], SEEN_STATE), out, "seen", v)
-            slots.unpersist()
-        finally:
-            snaps.unpersist()
+        refs = batch.select(*R.SNAP_KEY, "observed_ts").join(cursors, R.RING_KEY, "left")
+        too_old = (F.col("observed_ts") < F.lit(max_seen) - lateness) if max_seen is not None else F.lit(False)
+        behind = F.col("last_seq").isNotNull() & (F.col("snap_seq") <= F.col("last_seq"))
+        refs = refs.withColumn("late_reason", F.when(too_old, F.lit("late")).when(behind, F.lit("behind_cursor"))).persist()
+        late = batch.join(refs.filter(F.col("late_reason").isNotNull()).select(*R.SNAP_KEY, "late_reason").distinct(), R.SNAP_KEY)
+        C.write_batch(late, out, "late", batch_id)
+        batch_max = batch.agg(F.max("observed_ts")).first()[0]
+        top = max([t for t in (max_seen, batch_max) if t is not None], default=None)
+        waiting = pending.unionByName(refs.filter(F.col("late_reason").isNull()).select(*PENDING_STATE.fieldNames())).distinct()
+        if top is not None:
+            ready = F.col("observed_ts") < F.lit(top) - lateness
+            released = waiting.filter(ready).checkpoint()
+            waiting = waiting.filter(~ready)
+        else:
+            released = waiting.limit(0)
+        cursors = _release(s, root, ring, out, build, service, released, cursors, batch_id)
+        C.write_state(waiting, out, "pending", v)
+        C.write_state(cursors, out, "cursors", v)
+        C.write_state(s.createDataFrame([(top,)], SEEN_STATE), out, "seen", v)
+        refs.unpersist()
 
     C.run_available(stream, process, out, f"{job}-{abs(hash(out)) % 100000}")
-    schema = spark.read.parquet(f"{out}/records").schema if C._fs_exists(spark, f"{out}/records") else None
-    if schema is None:
+    flush(spark, root, ring, out, build, service)
+    if not C._fs_exists(spark, f"{out}/records"):
         return spark.createDataFrame([], T.StructType([]))
     return spark.read.parquet(f"{out}/records").select(*columns)
 
 
+def flush(spark: SparkSession, root: str, ring: str, out: str, build, service: str) -> None:
+    """Drain every waiting snapshot (end of the available capture) and store the emptied state."""
+    v = C.latest_version(spark, out, "cursors")
+    if v is None or v % 2 == 1:
+        return
+    pending = C.read_state(spark, out, "pending", v + 1, PENDING_STATE)
+    cursors = C.read_state(spark, out, "cursors", v + 1, CURSOR_STATE)
+    seen = C.read_state(spark, out, "seen", v + 1, SEEN_STATE)
+    cursors = _release(spark, root, ring, out, build, service, pending, cursors, f"flush-{v}")
+    C.write_state(spark.createDataFrame([], PENDING_STATE), out, "pending", v + 1)
+    C.write_state(seen, out, "seen", v + 1)
+    C.write_state(cursors, out, "cursors", v + 1)
+
+
 def log_ring_stream(spark: SparkSession, root: str, service: str = REC.DEFAULT_SERVICE, lateness_s: float = DEFAULT_LATENESS_S, max_files_per_trigger: int | None = None) -> DataFrame:
     """Log records of the log rings, drained as snapshot files arrive."""
     return drain_stream(spark, root, "log", "log_ring_stream", O.ring_log_records, LOG_RING_COLUMNS, service, lateness_s, max_files_per_trigger)

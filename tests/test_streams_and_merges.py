@@ -80,3 +80,20 @@ def test_stream_over_several_micro_batches(spark, sf001, name, order, stream, ba
         os.symlink(os.path.join(sf001, f"{other}.parquet"), os.path.join(root, f"{other}.parquet"))
     got = stream(spark, root, max_files_per_trigger=1)
     assert same_rows(got, batch(spark, sf001))
+
+
+def test_ring_stream_waits_for_out_of_order_snapshots(spark, sf001):
+    """Files arrive out of order; a lateness covering the swap lets the drain restore snap_seq order."""
+    t = pq.read_table(os.path.join(sf001, "ring_snapshots.parquet")).sort_by([("observed_ts", "ascending")])
+    root = tempfile.mkdtemp(prefix="plantlake-stream-")
+    folder = os.path.join(root, "ring_snapshots.parquet")
+    os.makedirs(folder)
+    n = t.num_rows
+    bounds = [(k * n // 4, (k + 1) * n // 4) for k in range(4)]
+    for pos, k in enumerate([1, 0, 3, 2]):
+        lo, hi = bounds[k]
+        path = os.path.join(folder, f"part-{pos:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), path)
+        os.utime(path, (time.time() + pos, time.time() + pos))
+    got = ring_stream.log_ring_stream(spark, root, lateness_s=30 * 86400, max_files_per_trigger=1)
+    assert same_rows(got, jobs.log_ring_ingest(spark, sf001))
