@@ -1,4 +1,10 @@
-"""Streaming heartbeat gauge, logger classification and running overflow totals."""
+"""Streaming heartbeat gauge, logger classification and running overflow totals.
+
+The heartbeat stream keeps per series the last used reading and the
+greatest ts seen, plus the readings still waiting out the lateness, as
+versioned state tables; a flush uses the waiting readings when the available
+input ends.
+"""
 
 from __future__ import annotations
 
@@ -38,16 +44,21 @@ GAUGE_SCHEMA = T.StructType(
 )
 
 
-def heartbeat_batch(readings: DataFrame, state: DataFrame, lateness_s: float):
-    """(gauge rows, late rows, new state) of one micro-batch given the carried per-series state."""
-    d = readings.select(*HB.SERIES, "ts", "heartbeat_ns").distinct().join(state, HB.SERIES, "left")
-    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - F.expr(f"INTERVAL {int(lateness_s)} SECONDS"))
-    behind = F.col("last_ts").isNotNull() & (F.struct("ts", "heartbeat_ns") <= F.struct(F.col("last_ts").alias("ts"), F.col("last_ns").alias("heartbeat_ns")))
-    d = d.withColumn("late_reason", F.when(too_old, F.lit("late")).when(behind, F.lit("behind")))
-    late = d.filter(F.col("late_reason").isNotNull()).select(*HB.SERIES, "ts", "heartbeat_ns", "late_reason")
-    fresh = d.filter(F.col("late_reason").isNull()).select(*HB.SERIES, "ts", "heartbeat_ns")
-    valid = fresh.filter(F.col("heartbeat_ns").isNotNull() & (F.col("heartbeat_ns") != 0)).withColumn("_carried", F.lit(False))
-    carried = state.join(valid.select(*HB.SERIES).distinct(), HB.SERIES).select(
+WAITING_STATE = T.StructType(
+    [
+        T.StructField("net_id", T.StringType()),
+        T.StructField("ring", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("heartbeat_ns", T.DecimalType(20, 0)),
+    ]
+)
+
+
+def _emit_gauge(released: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gauge rows of released readings (seeded with each series' last released reading) and the new last reading."""
+    valid = released.filter(F.col("heartbeat_ns").isNotNull() & (F.col("heartbeat_ns") != 0)).withColumn("_carried", F.lit(False))
+    carried = state.filter(F.col("last_ts").isNotNull()).join(valid.select(*HB.SERIES).distinct(), HB.SERIES).select(
         *HB.SERIES, F.col("last_ts").alias("ts"), F.col("last_ns").alias("heartbeat_ns"), F.lit(True).alias("_carried")
     )
     v = valid.unionByName(carried).withColumn("value", HB.seconds_of(F.col("heartbeat_ns"))).withColumn("_seen", F.lit(True))
@@ -55,22 +66,48 @@ def heartbeat_batch(readings: DataFrame, state: DataFrame, lateness_s: float):
     gauge = p.filter(~F.col("_carried") & (F.col("prev__seen").isNull() | (F.col("value") != F.col("prev_value")))).select(
         *HB.SERIES, "ts", "value", F.lit(HB.GAUGE_NAME).alias("metric_name"), F.lit(HB.GAUGE_UNIT).alias("unit")
     )
-    last = v.groupBy(*HB.SERIES).agg(F.max(F.struct("ts", "heartbeat_ns")).alias("_l"))
-    tops = fresh.groupBy(*HB.SERIES).agg(F.max("ts").alias("_m"))
-    touched = last.join(tops, HB.SERIES, "full").join(state.select(*HB.SERIES, "max_ts"), HB.SERIES, "left")
-    prev_last = state.select(*HB.SERIES, F.col("last_ts").alias("_pl"), F.col("last_ns").alias("_pn"))
-    touched = touched.join(prev_last, HB.SERIES, "left").select(
+    last = valid.groupBy(*HB.SERIES).agg(F.max(F.struct("ts", "heartbeat_ns")).alias("_l"))
+    return gauge, last
+
+
+def _merge_state(state: DataFrame, last: DataFrame, tops: DataFrame) -> DataFrame:
+    touched = last.select(*HB.SERIES).unionByName(tops.select(*HB.SERIES)).distinct()
+    j = touched.join(state, HB.SERIES, "left").join(last, HB.SERIES, "left").join(tops, HB.SERIES, "left")
+    upd = j.select(
         *HB.SERIES,
-        F.coalesce(F.col("_l.ts"), F.col("_pl")).alias("last_ts"),
-        F.coalesce(F.col("_l.heartbeat_ns"), F.col("_pn")).alias("last_ns"),
+        F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
+        F.when(F.col("_l").isNotNull(), F.col("_l.heartbeat_ns")).otherwise(F.col("last_ns")).alias("last_ns"),
         F.greatest(F.col("_m"), F.col("max_ts")).alias("max_ts"),
     )
-    new_state = state.join(touched.select(*HB.SERIES), HB.SERIES, "left_anti").unionByName(touched)
-    return gauge, late, new_state
+    return state.join(touched, HB.SERIES, "left_anti").unionByName(upd)
+
+
+def heartbeat_batch(readings: DataFrame, state: DataFrame, waiting: DataFrame, lateness_s: float):
+    """(gauge rows, late rows, new state, still waiting) of one micro-batch.
+
+    Readings wait until their series' greatest ts is more than ``lateness``
+    past them, then are used in (ts, heartbeat_ns) order.
+    """
+    lateness = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+    d = readings.select(*HB.SERIES, "ts", "heartbeat_ns").distinct().join(state, HB.SERIES, "left")
+    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - lateness)
+    behind = F.col("last_ts").isNotNull() & (F.struct("ts", "heartbeat_ns") <= F.struct(F.col("last_ts").alias("ts"), F.col("last_ns").alias("heartbeat_ns")))
+    d = d.withColumn("late_reason", F.when(too_old, F.lit("late")).when(behind, F.lit("behind")))
+    late = d.filter(F.col("late_reason").isNotNull()).select(*HB.SERIES, "ts", "heartbeat_ns", "late_reason")
+    fresh = d.filter(F.col("late_reason").isNull()).select(*WAITING_STATE.fieldNames())
+    tops = fresh.groupBy(*HB.SERIES).agg(F.max("ts").alias("_m"))
+    pool = waiting.unionByName(fresh).distinct()
+    limit = pool.join(tops, HB.SERIES, "left").join(state.select(*HB.SERIES, "max_ts"), HB.SERIES, "left")
+    limit = limit.withColumn("_top", F.greatest(F.col("_m"), F.col("max_ts")))
+    ready = F.col("ts") < F.col("_top") - lateness
+    released = limit.filter(ready).select(*WAITING_STATE.fieldNames())
+    still = limit.filter(~ready).select(*WAITING_STATE.fieldNames())
+    gauge, last = _emit_gauge(released, state)
+    return gauge, late, _merge_state(state, last, tops), still
 
 
 def heartbeat_gauge_stream(spark: SparkSession, root: str, lateness_s: float = 3600, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Heartbeat gauge emitted as readings arrive; the last reading per series is carried state."""
+    """Heartbeat gauge as readings arrive: readings wait out the lateness, then are used in ts order per series."""
     out = C.job_root(spark, "heartbeat_gauge_stream", root)
     stream = sources.read_stream(spark, root, "heartbeats", max_files_per_trigger)
 
@@ -78,15 +115,32 @@ def heartbeat_gauge_stream(spark: SparkSession, root: str, lateness_s: float = 3
         s = batch.sparkSession
         v = C.batch_version(batch_id)
         state = C.read_state(s, out, "series", v, HEARTBEAT_STATE)
-        gauge, late, new_state = heartbeat_batch(batch, state, lateness_s)
+        waiting = C.read_state(s, out, "waiting", v, WAITING_STATE)
+        gauge, late, new_state, still = heartbeat_batch(batch, state, waiting, lateness_s)
         C.write_batch(gauge, out, "gauge", batch_id)
         C.write_batch(late, out, "late", batch_id)
         C.write_state(new_state, out, "series", v)
+        C.write_state(still, out, "waiting", v)
 
     C.run_available(stream, process, out, "heartbeat_gauge_stream")
+    _flush_heartbeats(spark, out)
     return C.read_output(spark, out, "gauge", GAUGE_SCHEMA).select(*GAUGE_SCHEMA.fieldNames())
 
 
+def _flush_heartbeats(spark: SparkSession, out: str) -> None:
+    """Use every waiting reading (end of the available capture) and store the emptied state."""
+    v = C.latest_version(spark, out, "series")
+    if v is None or v % 2 == 1:
+        return
+    state = C.read_state(spark, out, "series", v + 1, HEARTBEAT_STATE)
+    waiting = C.read_state(spark, out, "waiting", v + 1, WAITING_STATE)
+    gauge, last = _emit_gauge(waiting, state)
+    C.write_batch(gauge, out, "gauge", f"flush-{v}")
+    tops = waiting.groupBy(*HB.SERIES).agg(F.max("ts").alias("_m"))
+    C.write_state(_merge_state(state, last, tops), out, "series", v + 1)
+    C.write_state(spark.createDataFrame([], WAITING_STATE), out, "waiting", v + 1)
+
+
 def syslog_classify_stream(spark: SparkSession, root: str, lateness_s: float = 12 * 3600, service: str = REC.DEFAULT_SERVICE, max_files_per_trigger: int | None = None) -> DataFrame:
     """Logger entries classified as they arrive; identical redeliveries within ``lateness`` dropped."""
     out = C.job_root(spark, "syslog_classify_stream", root)
