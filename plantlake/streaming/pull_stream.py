@@ -8,11 +8,14 @@ State per series (net_id, symbol, name), kept as versioned tables:
 * ``series``: greatest ts seen and the last emitted point (value, ts), which
   seeds the send-on-change comparison of the next batch.
 
-Samples more than ``lateness`` behind their series' greatest ts, or falling
-into an already emitted bucket, go to the late table; rejects to their own
-table.  When the available input is processed, :func:`flush` emits the open
-buckets (the end of a bounded capture) and records that in a new state
-version.
+Bound samples first wait (``waiting`` state) until their series' greatest
+ts is more than ``lateness`` past them, so samples arriving out of order
+within the lateness are used in ts order.  Samples more than ``lateness``
+behind their series' greatest ts, or falling into an already emitted
+bucket, go to the late table; rejects to their own table.  When the
+available input is processed, :func:`flush` uses the waiting samples and
+emits the open buckets (the end of a bounded capture), recorded in a new
+state version.
 """
 
 from __future__ import annotations
@@ -54,6 +57,7 @@ SERIES_STATE = T.StructType(
     ]
 )
 POINT_COLS = ["net_id", "symbol", "name", "sub_id", "cycle_ms", "ts", "value"]
+WAITING_STATE = OPEN_STATE
 
 
 def _bucket() -> F.Column:
@@ -81,38 +85,60 @@ def _merge_series(series: DataFrame, updates: DataFrame) -> DataFrame:
     return series.join(updates.select(*P.SERIES), P.SERIES, "left_anti").unionByName(updates)
 
 
-def pull_batch(samples: DataFrame, catalogue: DataFrame, details: DataFrame, open_rows: DataFrame, series: DataFrame, lateness_s: float, service: str):
+def _advance(released: DataFrame, open_rows: DataFrame, series: DataFrame, details: DataFrame, service: str):
+    """Sample released points into buckets; emit closed buckets; return (records, new open rows, series updates)."""
+    allp = released.unionByName(open_rows).distinct().withColumn("bucket", _bucket())
+    top = allp.groupBy(*P.SERIES).agg(F.max("bucket").alias("_top"))
+    allp = allp.join(top, P.SERIES)
+    new_open = allp.filter(F.col("bucket") == F.col("_top")).select(*POINT_COLS)
+    closed = P.cycle_sampled(allp.filter(F.col("bucket") < F.col("_top")).select(*POINT_COLS))
+    records, last = _emit(closed.select(*P.SERIES, "ts", "value", "sub_id"), series, details, service)
+    upd = top.join(last, P.SERIES, "left").join(series, P.SERIES, "left").select(
+        *P.SERIES,
+        "max_ts",
+        F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
+        F.when(F.col("_l").isNotNull(), F.col("_l.value")).otherwise(F.col("last_value")).alias("last_value"),
+        (F.col("_l").isNotNull() | F.coalesce(F.col("emitted"), F.lit(False))).alias("emitted"),
+        F.col("_top").alias("open_bucket"),
+    )
+    kept_open = open_rows.join(top.select(*P.SERIES), P.SERIES, "left_anti").unionByName(new_open)
+    return records, kept_open, upd
+
+
+def _with_max(series: DataFrame, tops: DataFrame) -> DataFrame:
+    """Series state with max_ts raised to the greatest ts now seen (new series added)."""
+    j = tops.join(series, P.SERIES, "full")
+    return j.select(
+        *P.SERIES,
+        F.greatest(F.col("_m"), F.col("max_ts")).alias("max_ts"),
+        "last_ts",
+        "last_value",
+        F.coalesce(F.col("emitted"), F.lit(False)).alias("emitted"),
+        "open_bucket",
+    )
+
+
+def pull_batch(samples: DataFrame, catalogue: DataFrame, details: DataFrame, open_rows: DataFrame, series: DataFrame, waiting: DataFrame, lateness_s: float, service: str):
     bound = P.bound_samples(samples, catalogue)
     rejects = bound.filter(F.col("value").isNull()).select(
         "net_id", "symbol", "name", "ts", "plc_type", "s",
         F.when(F.col("s").isNotNull(), F.lit("string")).otherwise(F.lit("missing")).alias("reason"),
     )
+    lateness = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
     pts = bound.filter(F.col("value").isNotNull()).select(*POINT_COLS).join(series.select(*P.SERIES, "max_ts", "open_bucket"), P.SERIES, "left")
-    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - F.expr(f"INTERVAL {int(lateness_s)} SECONDS"))
+    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - lateness)
     closed_bucket = F.col("open_bucket").isNotNull() & (_bucket() < F.col("open_bucket"))
     pts = pts.withColumn("late_reason", F.when(too_old, F.lit("late")).when(closed_bucket, F.lit("bucket_emitted")))
     late = pts.filter(F.col("late_reason").isNotNull()).select(*POINT_COLS, "late_reason")
     fresh = pts.filter(F.col("late_reason").isNull()).select(*POINT_COLS)
-    allp = fresh.unionByName(open_rows).distinct().withColumn("bucket", _bucket())
-    top = allp.groupBy(*P.SERIES).agg(F.max("bucket").alias("_top"), F.max("ts").alias("_max"))
-    allp = allp.join(top, P.SERIES)
-    new_open = allp.filter(F.col("bucket") == F.col("_top")).select(*POINT_COLS)
-    closed = P.cycle_sampled(allp.filter(F.col("bucket") < F.col("_top")).select(*POINT_COLS))
-    records, last = _emit(closed.select(*P.SERIES, "ts", "value", "sub_id"), series, details, service)
-    upd = (
-        top.join(last, P.SERIES, "left")
-        .join(series, P.SERIES, "left")
-        .select(
-            *P.SERIES,
-            F.greatest(F.col("_max"), F.col("max_ts")).alias("max_ts"),
-            F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
-            F.when(F.col("_l").isNotNull(), F.col("_l.value")).otherwise(F.col("last_value")).alias("last_value"),
-            (F.col("_l").isNotNull() | F.coalesce(F.col("emitted"), F.lit(False))).alias("emitted"),
-            F.col("_top").alias("open_bucket"),
-        )
-    )
-    kept_open = open_rows.join(top.select(*P.SERIES), P.SERIES, "left_anti").unionByName(new_open)
-    return records, rejects, late, kept_open, _merge_series(series, upd)
+    tops = fresh.groupBy(*P.SERIES).agg(F.max("ts").alias("_m"))
+    series = _with_max(series, tops)
+    pool = waiting.unionByName(fresh).distinct().join(series.select(*P.SERIES, "max_ts"), P.SERIES)
+    ready = F.col("ts") < F.col("max_ts") - lateness
+    released = pool.filter(ready).select(*POINT_COLS)
+    still = pool.filter(~ready).select(*POINT_COLS)
+    records, kept_open, upd = _advance(released, open_rows, series, details, service)
+    return records, rejects, late, kept_open, _merge_series(series, upd), still
 
 
 def pull_metric_stream(
@@ -134,12 +160,16 @@ def pull_metric_stream(
         v = C.batch_version(batch_id)
         open_rows = C.read_state(s, out, "open", v, OPEN_STATE)
         series = C.read_state(s, out, "series", v, SERIES_STATE)
-        records, rejects, late, kept_open, new_series = pull_batch(batch.distinct(), cat, details, open_rows, series, lateness_s, service)
+        waiting = C.read_state(s, out, "waiting", v, WAITING_STATE)
+        records, rejects, late, kept_open, new_series, still = pull_batch(
+            batch.distinct(), cat, details, open_rows, series, waiting, lateness_s, service
+        )
         C.write_batch(records, out, "records", batch_id)
         C.write_batch(rejects, out, "rejects", batch_id)
         C.write_batch(late, out, "late", batch_id)
         C.write_state(kept_open, out, "open", v)
         C.write_state(new_series, out, "series", v)
+        C.write_state(still, out, "waiting", v)
 
     C.run_available(stream, process, out, "pull_metric_stream")
     flush(spark, out, details, service)
@@ -148,15 +178,22 @@ def pull_metric_stream(
 
 
 def flush(spark: SparkSession, out: str, details: DataFrame, service: str) -> None:
-    """Emit every open bucket (end of the available capture) and store the emptied state."""
+    """Use the waiting samples, emit every open bucket (end of the available capture) and store the emptied state."""
     versions = C.latest_version(spark, out, "series")
     if versions is None or versions % 2 == 1:
         return
     open_rows = C.read_state(spark, out, "open", versions + 1, OPEN_STATE)
     series = C.read_state(spark, out, "series", versions + 1, SERIES_STATE)
+    waiting = C.read_state(spark, out, "waiting", versions + 1, WAITING_STATE)
+    # first the waiting samples, with the usual bucketing (newest bucket stays open) ...
+    rec1, open_rows, upd = _advance(waiting, open_rows, series, details, service)
+    series = _merge_series(series, upd).checkpoint()
+    open_rows = open_rows.checkpoint()
+    C.write_batch(rec1, out, "records", f"flush-{versions}-a")
+    # ... then every open bucket is closed
     closed = P.cycle_sampled(open_rows.select(*POINT_COLS))
     records, last = _emit(closed.select(*P.SERIES, "ts", "value", "sub_id"), series, details, service)
-    C.write_batch(records, out, "records", f"flush-{versions}")
+    C.write_batch(records, out, "records", f"flush-{versions}-b")
     upd = series.join(last, P.SERIES, "left").select(
         *P.SERIES,
         "max_ts",
@@ -166,4 +203,5 @@ def flush(spark: SparkSession, out: str, details: DataFrame, service: str) -> No
         (F.col("open_bucket") + 1).alias("open_bucket"),
     )
     C.write_state(spark.createDataFrame([], OPEN_STATE), out, "open", versions + 1)
+    C.write_state(spark.createDataFrame([], WAITING_STATE), out, "waiting", versions + 1)
     C.write_state(upd, out, "series", versions + 1)
