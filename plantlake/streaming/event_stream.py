@@ -9,8 +9,16 @@ survives micro-batches in Spark's state store:
   successful poll in Run;
 * per session: first poll seen and last successful state -> established,
   initial state and state changes (sessions idle for a week are forgotten);
-* greatest ts seen -> polls more than ``lateness`` behind it are late, as are
-  polls at or before the last handled poll; both go to the late table.
+* waiting polls: a poll is handled only once the controller's greatest ts
+  seen is more than ``lateness`` past it, so polls arriving out of order
+  within the lateness are handled in ts order; polls more than ``lateness``
+  behind the greatest ts, or at or before the last handled poll, go to the
+  late table.
+
+When the available input is processed, one control row per controller is
+dropped into the job's control folder, which the stream reads next to the
+polls; it tells each controller's state function to handle its waiting polls
+(the end of a bounded capture).
 """
 
 from __future__ import annotations
@@ -30,7 +38,6 @@ from plantlake.operators.outputs import event_records
 from plantlake.streaming import common as C
 
 DEFAULT_LATENESS_S = 3600
-SESSION_MEMORY_US = 7 * 86400 * 1_000_000
 
 OUT = T.StructType(
     [
@@ -58,6 +65,7 @@ STATE = T.StructType(
         T.StructField("reconnected", T.BooleanType()),
         T.StructField("max_us", T.LongType()),
         T.StructField("sessions", T.StringType()),
+        T.StructField("waiting", T.StringType()),
     ]
 )
 
@@ -66,71 +74,103 @@ def _machine(lateness_us: int, run_state_id: int, names: dict):
     """The per-controller state function (self-contained, so executors need no package import)."""
     import json
 
+    POLLS = ["net_id", "session", "ts", "ok", "state_name", "state_id", "error"]
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        polls = pd.concat(list(pdfs), ignore_index=True)
-        polls = polls.drop_duplicates(subset=["session", "ts"]).copy()
-        polls["us"] = polls["ts"].astype("int64") // 1000 if str(polls["ts"].dtype).startswith("datetime64[ns") else polls["ts"].astype("int64")
-        polls = polls.sort_values(["us", "session"], kind="stable")
+        frames = list(pdfs)
+        polls = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=POLLS + ["_flush"])
+        flush_now = bool(polls["_flush"].fillna(False).astype(bool).any())
+        polls = polls[~polls["_flush"].fillna(False).astype(bool)].drop(columns=["_flush"])
+        if len(polls):
+            ts = polls["ts"]
+            polls = polls.assign(us=ts.astype("int64") // 1000 if str(ts.dtype).startswith("datetime64[ns") else ts.astype("int64"))
+        else:
+            polls = polls.assign(us=pd.Series(dtype="int64"))
         if state.exists:
-            last_us, last_session, last_ok, lost_us, reconnected, max_us, sessions_json = state.get
+            last_us, last_session, last_ok, lost_us, reconnected, max_us, sessions_json, waiting_json = state.get
             sessions = json.loads(sessions_json)
+            waiting = json.loads(waiting_json)
         else:
             last_us = last_session = last_ok = lost_us = max_us = None
             reconnected = False
-            sessions = {}
+            sessions, waiting = {}, []
         rows = []
 
         def emit(kind, r, event=None, body=None, prev=(None, None), late=None):
             rows.append(
                 {
-                    "kind": kind, "net_id": key[0], "session": int(r.session), "ts": r.ts, "event_name": event, "body": body,
-                    "state_name": r.state_name if kind == "state" else None,
-                    "state_id": int(r.state_id) if kind == "state" and pd.notna(r.state_id) else None,
-                    "previous_name": prev[0], "previous_id": prev[1], "ok": bool(r.ok),
-                    "error": r.error if pd.notna(r.error) else None, "late_reason": late,
+                    "kind": kind, "net_id": key[0], "session": int(r["session"]), "ts": pd.Timestamp(int(r["us"]), unit="us", tz="UTC"),
+                    "event_name": event, "body": body,
+                    "state_name": r["state_name"] if kind == "state" else None,
+                    "state_id": r["state_id"] if kind == "state" else None,
+                    "previous_name": prev[0], "previous_id": prev[1], "ok": bool(r["ok"]),
+                    "error": r["error"], "late_reason": late,
                 }
             )
 
+        def clean(v):
+            return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
+
+        seen_keys = {(w["us"], w["session"]) for w in waiting}
         for r in polls.itertuples(index=False):
-            us, sess = int(r.us), int(r.session)
-            if max_us is not None and us < max_us - lateness_us:
-                emit("late", r, late="late")
+            p = {
+                "us": int(r.us), "session": int(r.session), "ok": bool(r.ok), "state_name": clean(r.state_name),
+                "state_id": None if clean(r.state_id) is None else int(r.state_id), "error": clean(r.error),
+            }
+            if max_us is not None and p["us"] < max_us - lateness_us:
+                emit("late", p, late="late")
+                continue
+            if last_us is not None and (p["us"], p["session"]) <= (last_us, last_session):
+                emit("late", p, late="behind")
                 continue
-            if last_us is not None and (us, sess) <= (last_us, last_session):
-                emit("late", r, late="behind")
+            if (p["us"], p["session"]) in seen_keys:
                 continue
+            seen_keys.add((p["us"], p["session"]))
+            waiting.append(p)
+            max_us = p["us"] if max_us is None else max(max_us, p["us"])
+        waiting.sort(key=lambda w: (w["us"], w["session"]))
+        cut = None if flush_now or max_us is None else max_us - lateness_us
+        ready = [w for w in waiting if cut is None or w["us"] < cut] if (flush_now or max_us is not None) else []
+        waiting = [w for w in waiting if not (cut is None or w["us"] < cut)] if not flush_now else []
+
+        for p in ready:
+            us, sess = p["us"], p["session"]
             s = sessions.get(str(sess))
             if s is None:
-                emit("connection", r, names["connected"], "Connected to ADS router")
+                emit("connection", p, names["connected"], "Connected to ADS router")
                 s = sessions[str(sess)] = [None, None, us]
             s[2] = us
-            ok = bool(r.ok)
+            ok = p["ok"]
             if not ok and (last_ok is None or last_ok):
-                err = r.error if pd.notna(r.error) else ""
-                emit("connection", r, names["lost"], "ADS connection lost: " + err)
+                emit("connection", p, names["lost"], "ADS connection lost: " + (p["error"] or ""))
                 lost_us, reconnected = us, False
-            if ok and pd.notna(r.state_id) and int(r.state_id) == run_state_id and lost_us is not None and not reconnected:
-                emit("reconnect", r, names["reconnected"], "Reconnected to TwinCAT after restart")
+            if ok and p["state_id"] == run_state_id and lost_us is not None and not reconnected:
+                emit("reconnect", p, names["reconnected"], "Reconnected to TwinCAT after restart")
                 reconnected = True
             if ok:
-                sid = int(r.state_id) if pd.notna(r.state_id) else None
-                name = r.state_name if pd.notna(r.state_name) else None
+                sid, name = p["state_id"], p["state_name"]
                 if s[0] is None and s[1] is None:
-                    emit("state", r, names["state"], "TwinCAT initial state: " + (name or ""))
+                    emit("state", p, names["state"], "TwinCAT initial state: " + (name or ""))
                 elif sid != s[0]:
-                    emit("state", r, names["state"], f"TwinCAT state changed: {s[1] or ''} → {name or ''}", prev=(s[1], s[0]))
+                    emit("state", p, names["state"], f"TwinCAT state changed: {s[1] or ''} → {name or ''}", prev=(s[1], s[0]))
                 s[0], s[1] = sid, name
             last_us, last_session, last_ok = us, sess, ok
-            max_us = us if max_us is None else max(max_us, us)
         if max_us is not None:
             sessions = {k: v for k, v in sessions.items() if v[2] >= max_us - 7 * 86400 * 1_000_000}
-        state.update((last_us, last_session, last_ok, lost_us, reconnected, max_us, json.dumps(sessions)))
-        out = pd.DataFrame(rows, columns=[f.name for f in OUT.fields])
-        yield out
+        state.update((last_us, last_session, last_ok, lost_us, reconnected, max_us, json.dumps(sessions), json.dumps(waiting)))
+        yield pd.DataFrame(rows, columns=[f.name for f in OUT.fields])
 
     return fn
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def state_event_stream(
     spark: SparkSession,
     root: str,
@@ -142,8 +182,14 @@ def state_event_stream(
     out = C.job_root(spark, "state_event_stream", root)
     names = {"connected": EV.CONNECTED, "lost": EV.LOST, "reconnected": EV.RECONNECTED, "state": EV.STATE_CHANGE}
     fn = _machine(int(lateness_s * 1_000_000), EV.RUN_STATE_ID, names)
-    polls = sources.read_stream(spark, root, "state_polls", max_files_per_trigger)
-    events = polls.groupBy("net_id").applyInPandasWithState(fn, OUT, STATE, "append", "NoTimeout")
+    from plantlake.schemas import STATE_POLLS
+
+    control_dir = f"{out}/control"
+    control_schema = T.StructType(list(STATE_POLLS.fields) + [T.StructField("_flush", T.BooleanType())])
+    _ensure_folder(spark, control_dir)
+    polls = sources.read_stream(spark, root, "state_polls", max_files_per_trigger).withColumn("_flush", F.lit(False))
+    control = spark.readStream.schema(control_schema).parquet(control_dir)
+    events = polls.unionByName(control).groupBy("net_id").applyInPandasWithState(fn, OUT, STATE, "append", "NoTimeout")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ev = batch.filter(F.col("kind") != "late")
@@ -157,6 +203,13 @@ def state_event_stream(
         C.write_batch(event_records(ev, service), out, "records", batch_id)
         C.write_batch(batch.filter(F.col("kind") == "late").select("net_id", "session", "ts", "ok", "error", "late_reason"), out, "late", batch_id)
 
+    C.run_available(events, process, out, "state_event_stream")
+    # end of the available capture: one control row per controller releases its waiting polls
+    ctrl = sources.state_polls(spark, root).select("net_id").distinct()
+    marker = ctrl.select(
+        "net_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_POLLS.fields if f.name != "net_id"], F.lit(True).alias("_flush")
+    )
+    marker.write.mode("append").parquet(control_dir)
     C.run_available(events, process, out, "state_event_stream")
     if not C._fs_exists(spark, f"{out}/records"):
         return spark.createDataFrame([], T.StructType([]))

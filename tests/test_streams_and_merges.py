@@ -132,3 +132,20 @@ def test_pull_stream_waits_for_out_of_order_samples(spark, sf001):
         os.utime(path, (time.time() + pos, time.time() + pos))
     got = pull_stream.pull_metric_stream(spark, root, lateness_s=30 * 86400, max_files_per_trigger=1)
     assert same_rows(got, jobs.pull_metric_ingest(spark, sf001))
+
+
+def test_event_stream_waits_for_out_of_order_polls(spark, sf001):
+    """Poll files arrive out of order; a lateness covering the swap restores ts order per controller."""
+    t = pq.read_table(os.path.join(sf001, "state_polls.parquet")).sort_by([("ts", "ascending")])
+    root = tempfile.mkdtemp(prefix="plantlake-stream-")
+    folder = os.path.join(root, "state_polls.parquet")
+    os.makedirs(folder)
+    n = t.num_rows
+    bounds = [(k * n // 4, (k + 1) * n // 4) for k in range(4)]
+    for pos, k in enumerate([1, 0, 3, 2]):
+        lo, hi = bounds[k]
+        path = os.path.join(folder, f"part-{pos:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), path)
+        os.utime(path, (time.time() + pos, time.time() + pos))
+    got = event_stream.state_event_stream(spark, root, lateness_s=30 * 86400, max_files_per_trigger=1)
+    assert same_rows(got, jobs.lifecycle_event_ingest(spark, sf001))
