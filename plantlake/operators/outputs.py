@@ -101,7 +101,12 @@ def catalogue_details(catalogue: DataFrame) -> DataFrame:
 def pull_points(samples: DataFrame, subs: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
     """Cycle-sampled pull data points; send-on-change subscriptions keep only changed values."""
     catalogue = P.valid_catalogue(subs)
-    bound = P.bound_samples(samples, catalogue).filter(F.col("value").isNotNull())
+    return pull_points_of_bound(P.bound_samples(samples, catalogue), catalogue, service)
+
+
+def pull_points_of_bound(bound: DataFrame, catalogue: DataFrame, service: str = REC.DEFAULT_SERVICE) -> DataFrame:
+    """Pull data points from already bound samples (rows without a value are skipped)."""
+    bound = bound.filter(F.col("value").isNotNull())
     pts = P.cycle_sampled(bound).join(catalogue_details(catalogue), "sub_id", "inner")
     kept = P.changed_only(pts.filter(F.col("on_change")), ["ts"]).unionByName(pts.filter(~F.col("on_change")))
     return pull_point_records(kept, service)

@@ -126,7 +126,12 @@ def binding(samples: DataFrame, subs: DataFrame) -> DataFrame:
 
 def rejects(samples: DataFrame, subs: DataFrame) -> DataFrame:
     """Samples of subscribed variables whose value cannot become a number, per subscription."""
-    b = bound_samples(samples, valid_catalogue(subs)).filter(F.col("value").isNull())
+    return rejects_of_bound(bound_samples(samples, valid_catalogue(subs)))
+
+
+def rejects_of_bound(bound: DataFrame) -> DataFrame:
+    """Reject rows (with reason) of already bound samples."""
+    b = bound.filter(F.col("value").isNull())
     return b.select(
         "net_id",
         "symbol",
