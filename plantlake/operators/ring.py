@@ -271,5 +271,11 @@ def loss_report(plan: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def drain_plan(snaps: DataFrame) -> DataFrame:
-    """Headers, cursor and read plan of every 'drain' snapshot."""
-    return with_read_plan(with_cursor(snapshot_headers(snaps)))
+    """Headers, cursor and read plan of every 'drain' snapshot.
+
+    The narrow header table (about a hundred bytes per snapshot) feeds both
+    the cursor window and its chunk summaries; it is checkpointed so the blob
+    column is read once for headers and once more for the visited slots,
+    rather than once per branch.
+    """
+    return with_read_plan(with_cursor(snapshot_headers(snaps).checkpoint()))
