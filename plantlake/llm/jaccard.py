@@ -52,6 +52,22 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     return out
 
 
+def _low48(tokens: np.ndarray) -> bytes:
+    """The low 6 bytes of each token; within a part these tell its one or two million tokens apart."""
+    return tokens.astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_low48(blob: bytes, part: int) -> np.ndarray:
+    out = np.zeros((len(blob) // 6, 8), "u1")
+    out[:, :6] = np.frombuffer(blob, "u1").reshape(-1, 6)
+    return out.view("<u8").ravel() | np.uint64((part & 0xFFFF) << 48)
+
+
+def _per_row(rows: np.ndarray, n: int) -> bytes:
+    """Ascending row numbers as a count per row, which compresses to little."""
+    return np.bincount(rows, minlength=n).astype("u4").tobytes()
+
+
 def _pack(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 32
@@ -60,7 +76,7 @@ def _pack(parts: int):
                 sets = shingle_sets(piece.column("text"))
                 sizes = np.array([len(s) for s in sets], "u4")
                 tokens = np.concatenate(sets)
-                rows = np.repeat(np.arange(len(sets), dtype="u4"), sizes)
+                rows = np.repeat(np.arange(len(sets)), sizes)
                 part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i4")
                 order = np.argsort(part, kind="stable")
                 ends = np.cumsum(np.bincount(part, minlength=parts))
@@ -69,7 +85,7 @@ def _pack(parts: int):
                 out = [(at % parts, at, None, None, sizes.tobytes(), ids.tobytes(), sigs.tobytes())]
                 for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
                     if b > a:
-                        out.append((p, at, tokens[order[a:b]].tobytes(), rows[order[a:b]].tobytes(), None, None, None))
+                        out.append((p, at, _low48(tokens[order[a:b]]), _per_row(rows[order[a:b]], len(sets)), None, None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), PACKED_TYPES.types, strict=True)], schema=PACKED_TYPES)
                 at += 1
 
@@ -82,9 +98,8 @@ def _count(table: pa.Table) -> pa.Table:
     heads, blobs = table.filter(pa.compute.invert(has)), table.filter(has)
     out = [heads]
     if blobs.num_rows:
-        token_blobs = blobs.column("tokens").to_pylist()
-        lengths = [len(b) // 8 for b in token_blobs]
-        tokens, rows = np.frombuffer(b"".join(token_blobs), "u8"), np.frombuffer(b"".join(blobs.column("rows").to_pylist()), "u4")
+        token_blobs, row_blobs = blobs.column("tokens").to_pylist(), blobs.column("rows").to_pylist()
+        tokens = _from_low48(b"".join(token_blobs), blobs.column("part")[0].as_py())
         order = np.argsort(tokens)
         ordered = tokens[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -92,10 +107,14 @@ def _count(table: pa.Table) -> pa.Table:
         count = np.empty(len(tokens), "u4")
         count[order] = np.repeat(holders, holders)
         found, a = [], 0
-        for at, n in zip(blobs.column("slice").to_pylist(), lengths, strict=True):
-            keep = np.flatnonzero(count[a : a + n] > 1) + a
+        for at, blob, per_row in zip(blobs.column("slice").to_pylist(), token_blobs, row_blobs, strict=True):
+            n = len(blob) // 6
+            keep = np.flatnonzero(count[a : a + n] > 1)
             if len(keep):
-                found.append((0, at, tokens[keep].tobytes(), rows[keep].tobytes(), count[keep].tobytes(), None, None))
+                per_row = np.frombuffer(per_row, "u4")
+                rows = np.repeat(np.arange(len(per_row)), per_row)[keep]
+                # the count only orders tokens, so a common upper end does no harm
+                found.append((0, at, tokens[a + keep].tobytes(), _per_row(rows, len(per_row)), np.minimum(count[a + keep], 65535).astype("u2").tobytes(), None, None))
             a += n
         if found:
             out.append(pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), PACKED_TYPES.types, strict=True)], schema=PACKED_TYPES))
@@ -110,8 +129,10 @@ def _unpack(table: pa.Table) -> pa.Table:
     has = table.column("tokens").is_valid()
     head, blobs = table.filter(pa.compute.invert(has)).to_pylist()[0], table.filter(has)
     sizes, ids, sigs = (np.frombuffer(head[c], t) for c, t in (("counts", "u4"), ("ids", "i8"), ("sigs", "i8")))
-    tokens, rows, counts = (np.frombuffer(b"".join(blobs.column(c).to_pylist()), t) for c, t in (("tokens", "u8"), ("rows", "u4"), ("counts", "u4")))
-    n_shared = np.bincount(rows, minlength=len(sizes))
+    tokens, counts = (np.frombuffer(b"".join(blobs.column(c).to_pylist()), t) for c, t in (("tokens", "u8"), ("counts", "u2")))
+    row_blobs = [np.frombuffer(b, "u4") for b in blobs.column("rows").to_pylist()]
+    rows = np.concatenate([np.repeat(np.arange(len(b)), b) for b in row_blobs] or [np.empty(0, "i8")])
+    n_shared = np.bincount(rows, minlength=len(sizes)).astype("i8")
     possible = (n_shared > 0) & (5 * n_shared >= 4 * sizes.astype("i8"))
     keep = possible[rows]
     tokens, rows, counts = tokens[keep], rows[keep], counts[keep]
@@ -205,10 +226,13 @@ def _keys(kind: str):
 def _compare(keyed: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
     """Links within the groups of (key, set_id, comp) that span several components.
 
-    A group of more than ``GROUP`` sets is split into blocks.  Blocks are
+    Shingles of one passage have the same holders; one group stands for all of
+    them.  A group of more than ``GROUP`` sets is split into blocks.  Blocks are
     compared within themselves, and with each other where ``whole``.
     """
-    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("comp").alias("lo"), F.max("comp").alias("hi")).filter("lo <> hi")
+    holders = F.struct(F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64("set_id", F.lit(1))))
+    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("comp").alias("lo"), F.max("comp").alias("hi"), holders.alias("holders")).filter("lo <> hi")
+    groups = groups.groupBy("holders", "size").agg(F.min("key").alias("key"))
     met = keyed.join(groups.select("key", F.ceil(F.col("size") / GROUP).cast("int").alias("blocks")), "key")
     met = met.withColumn("block", F.pmod(F.xxhash64("key", "set_id"), F.col("blocks")).cast("int"))
     if whole:
@@ -234,16 +258,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     packed = rows.mapInArrow(_pack(parts), PACKED)
     everything = packed.groupBy("part").applyInArrow(_count, PACKED).groupBy("slice").applyInArrow(_unpack, SETS).checkpoint()
     possible = everything.filter("shared is not null")
-    sets = possible.groupBy("n", "sig").agg(F.min("uid").alias("set_id"), F.min("doc_id").alias("least_id"), F.min_by("shared", "uid").alias("shared")).checkpoint()
+    distinct = possible.groupBy("n", "sig").agg(F.min("uid").alias("set_id"), F.min("doc_id").alias("least_id")).checkpoint()
+    sets = possible.select(F.col("uid").alias("set_id"), "n", "shared")
+    keys = lambda kind: sets.mapInArrow(_keys(kind), "key bigint, set_id bigint").join(distinct.select("set_id"), "set_id", "left_semi")
 
-    least = sets.mapInArrow(_keys("least"), "key bigint, set_id bigint").distinct().withColumn("comp", F.col("set_id"))
-    links = _compare(least, sets, whole=False).checkpoint()
+    links = _compare(keys("least").distinct().withColumn("comp", F.col("set_id")), sets, whole=False).checkpoint()
     roots = components(links)
-    rare = sets.mapInArrow(_keys("rare"), "key bigint, set_id bigint").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("comp", F.coalesce("root", "set_id"))
-    more = _compare(rare.select("key", "set_id", "comp"), sets, whole=True).checkpoint()
+    rare = keys("rare").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("comp"))
+    more = _compare(rare, sets, whole=True).checkpoint()
     if not more.isEmpty():
         roots = components(links.union(more))
-    placed = sets.select("n", "sig", "set_id", "least_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = distinct.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least_ids = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     by_set = placed.join(least_ids, "root").select(F.col("n").alias("_n"), F.col("sig").alias("_sig"), "component_id")
     linked = possible.join(by_set, (F.col("n") == F.col("_n")) & (F.col("sig") == F.col("_sig"))).select("uid", "doc_id", F.col("n").alias("n_shingles"), "component_id")
