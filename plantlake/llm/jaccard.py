@@ -143,9 +143,12 @@ def _unpack(table: pa.Table) -> pa.Table:
     return pa.table({"uid": uid, "doc_id": pa.array(ids, mask=ids == NO_ID), "n": sizes.astype("i8"), "sig": sigs, "shared": pa.array(shared, pa.binary())})
 
 
-def tree_pairs(bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of sets that may be similar and are in different groups, by walking the signature tree against itself."""
-    excess = sizes - np.bitwise_count(bits).sum(axis=1, dtype="i8")
+def tree_pairs(bits: np.ndarray, sizes: np.ndarray, excess: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of sets that may be similar and are in different groups, by walking the signature tree against itself.
+
+    ``excess`` says how many more tokens than marked bits a set has: at most so
+    many tokens can hide behind the common bits of two sets.
+    """
     levels = [(bits, sizes, sizes, excess, groups, groups)]
     while len(levels[-1][0]) > FANOUT:
         b, lo, hi, ex, g0, g1 = levels[-1]
@@ -170,6 +173,17 @@ def tree_pairs(bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> Itera
     return zip(i[keep].tolist(), j[keep].tolist(), strict=True)
 
 
+def bitmap_width(size: int) -> int:
+    """Bits for sets of up to ``size`` tokens: 4 to 8 for each."""
+    return max(64, 1 << (int(size).bit_length() + 2))
+
+
+def bitmap(tokens: np.ndarray, width: int) -> np.ndarray:
+    marks = np.zeros(width, bool)
+    marks[(tokens & np.uint64(width - 1)).astype("i8")] = True
+    return np.packbits(marks).view("u8")
+
+
 LINKS = "a bigint, b bigint"
 
 
@@ -179,12 +193,9 @@ def _link(table: pa.Table) -> pa.Table:
     ids, sizes, comps = (table.column(c).to_numpy().astype("i8") for c in ("set_id", "n", "comp"))
     order = np.lexsort(([int(t[0] >> np.uint64(1)) for t in tokens], sizes))
     tokens, ids, sizes, comps = [tokens[k] for k in order], ids[order], sizes[order], comps[order]
-    width = min(1 << 16, max(256, 1 << int(4 * sizes.max() - 1).bit_length()))
-    marks = np.zeros((len(ids), width), bool)
-    for k, t in enumerate(tokens):
-        marks[k, (t & np.uint64(width - 1)).astype("i8")] = True
-    bits = np.packbits(marks, axis=1).view("u8")
-    shared = np.array([len(t) for t in tokens])
+    width = bitmap_width(int(sizes.max()))
+    bits = np.stack([bitmap(t, width) for t in tokens])
+    excess = np.array([len(t) for t in tokens]) - np.bitwise_count(bits).sum(axis=1, dtype="i8")
     root = {c: c for c in comps.tolist()}
 
     def find(x: int) -> int:
@@ -194,7 +205,7 @@ def _link(table: pa.Table) -> pa.Table:
         return x
 
     links = []
-    for i, j in tree_pairs(bits, shared, comps):
+    for i, j in tree_pairs(bits, sizes, excess, comps):
         a, b = find(comps[i]), find(comps[j])
         if a != b and 9 * len(np.intersect1d(tokens[i], tokens[j], assume_unique=True)) >= 4 * (sizes[i] + sizes[j]):
             root[max(a, b)] = min(a, b)
@@ -203,6 +214,43 @@ def _link(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+MARKS = "set_id bigint, level int, n bigint, excess bigint, bits binary"
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bitmaps by size level (powers of two).  A set little above a power also has one for the level below,
+    so two sets whose sizes allow a link always meet in a level."""
+    for batch in batches:
+        rows = []
+        for set_id, n, blob in zip(batch.column("set_id").to_pylist(), batch.column("n").to_pylist(), batch.column("shared").to_pylist(), strict=True):
+            tokens, top = np.frombuffer(blob, "u8"), n.bit_length() - 1
+            for level in [top, top - 1] if top and 4 * n <= 5 << top else [top]:
+                bits = bitmap(tokens, bitmap_width((2 << level) - 1))
+                rows.append((set_id, level, n, len(tokens) - int(np.bitwise_count(bits).sum()), bits.tobytes()))
+        if rows:
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["set_id", "level", "n", "excess", "bits"])
+
+
+def _candidates(table: pa.Table) -> pa.Table:
+    """Pairs of one group that its signature tree leaves to be compared."""
+    ids, sizes, excess, comps = (table.column(c).to_numpy() for c in ("set_id", "n", "excess", "comp"))
+    order = np.lexsort((comps, sizes))
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), "u8").reshape(len(ids), -1)[order]
+    ids = ids[order]
+    i, j = np.array(list(tree_pairs(bits, sizes[order], excess[order], comps[order])), "i8").reshape(-1, 2).T
+    return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = [
+            9 * len(np.intersect1d(np.frombuffer(x, "u8"), np.frombuffer(y, "u8"), assume_unique=True)) >= 4 * (n + m)
+            for x, y, n, m in zip(*(batch.column(c).to_pylist() for c in ("tokens_a", "tokens_b", "size_a", "size_b")), strict=True)
+        ]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _keys(kind: str):
     """Narrow rows (key, set_id): the least hashes under three mixings, or the rare tokens a partner must share."""
 
@@ -223,8 +271,8 @@ def _keys(kind: str):
     return run
 
 
-def _compare(keyed: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
-    """Links within the groups of (key, set_id, comp) that span several components.
+def _blocks(keyed: DataFrame, whole: bool) -> DataFrame:
+    """(key, x, y, set_id, comp): groups of (key, set_id, comp) that span several components.
 
     Shingles of one passage have the same holders; one group stands for all of
     them.  A group of more than ``GROUP`` sets is split into blocks.  Blocks are
@@ -236,10 +284,10 @@ def _compare(keyed: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
     met = keyed.join(groups.select("key", F.ceil(F.col("size") / GROUP).cast("int").alias("blocks")), "key")
     met = met.withColumn("block", F.pmod(F.xxhash64("key", "set_id"), F.col("blocks")).cast("int"))
     if whole:
-        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
+        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     else:
-        met = met.withColumns({"x": F.col("block"), "y": F.col("block")})
-    return met.select("key", "x", "y", "set_id", "comp").join(sets.select("set_id", "n", "shared"), "set_id").groupBy("key", "x", "y").applyInArrow(_link, LINKS)
+        met = met.withColumn("other", F.col("block"))
+    return met.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "set_id", "comp")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -262,10 +310,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = possible.select(F.col("uid").alias("set_id"), "n", "shared")
     keys = lambda kind: sets.mapInArrow(_keys(kind), "key bigint, set_id bigint").join(distinct.select("set_id"), "set_id", "left_semi")
 
-    links = _compare(keys("least").distinct().withColumn("comp", F.col("set_id")), sets, whole=False).checkpoint()
+    first = _blocks(keys("least").distinct().withColumn("comp", F.col("set_id")), whole=False)
+    links = first.join(sets, "set_id").groupBy("key", "x", "y").applyInArrow(_link, LINKS).checkpoint()
     roots = components(links)
     rare = keys("rare").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("comp"))
-    more = _compare(rare, sets, whole=True).checkpoint()
+    pairs = _blocks(rare, whole=True).join(sets.mapInArrow(_bitmaps, MARKS), "set_id").groupBy("key", "level", "x", "y").applyInArrow(_candidates, LINKS).distinct()
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("n").alias(f"size_{x}"), F.col("shared").alias(f"tokens_{x}"))
+    more = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed, LINKS).checkpoint()
     if not more.isEmpty():
         roots = components(links.union(more))
     placed = distinct.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
