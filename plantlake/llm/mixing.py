@@ -85,7 +85,8 @@ def mixed_blocks(sized: DataFrame, share: float = 1.5, block_words: int = 256, s
     spans = placed.filter("size > 0").select("doc_id", "source", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block"))
     words = F.least(end, (F.col("block") + 1) * length) - F.greatest(F.col("start"), F.col("block") * length)
     pieces = spans.select("doc_id", "source", "block", words.alias("words"))
-    joined = pieces.join(taken, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
+    # the slots come from a tiny table, but are as many as the blocks: never a side to broadcast
+    joined = pieces.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
     return joined.select("doc_id", "source", "block", "words", F.coalesce("takes", F.lit(0)).alias("takes"), "shards"), spark.createDataFrame(table, "source string, source_size long, target double")
 
 
@@ -94,6 +95,7 @@ def taken_words(sized: DataFrame, **options) -> DataFrame:
 
     Ids are taken as unique; rows that repeat an id share its total.
     """
+    sized = sized.select("doc_id", "source", "size").checkpoint()
     pieces, sources = mixed_blocks(sized, **options)
     per_doc = pieces.groupBy(F.col("doc_id").alias("_id")).agg(F.sum(F.col("words") * F.col("takes")).alias("_taken"))
     out = sized.join(per_doc, F.col("doc_id") == F.col("_id"), "left")
