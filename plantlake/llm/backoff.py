@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.words import mixed, slices, split_words, window_hashes
+from plantlake.llm.words import from_low48, hash_part, low48, mixed, slices, split_words, window_hashes
 from plantlake.sources import table_path
 
 BACKOFF = 0.4
@@ -67,10 +67,10 @@ def _counted(parts: int):
             pairs, n = np.unique(_pairs(hashes[w.codes], w.text_of_word())[1], return_counts=True)
             grams = np.concatenate([hashes, pairs, [TOTAL]]).astype("u8")
             counts = np.concatenate([np.bincount(w.codes, minlength=len(hashes)), n, [len(w.codes)]]).astype("u4")
-            part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i4")
+            part = hash_part(grams, parts)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts))
-            yield _batch([(p, at, grams[order[a:b]].tobytes(), counts[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
+            yield _batch([(p, at, low48(grams[order[a:b]]), counts[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
 
     return run
 
@@ -78,7 +78,8 @@ def _counted(parts: int):
 def _summed(table: pa.Table) -> pa.Table:
     """Per slice, those of its n-grams that occur outside it or more than once, with their corpus counts."""
     blobs = table.column("grams").to_pylist()
-    grams, counts = np.frombuffer(b"".join(blobs), "u8"), np.frombuffer(b"".join(table.column("counts").to_pylist()), "u4")
+    part = table.column("part")[0].as_py()
+    grams, counts = from_low48(b"".join(blobs), part), np.frombuffer(b"".join(table.column("counts").to_pylist()), "u4")
     order = np.argsort(grams)
     ordered = grams[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -86,8 +87,8 @@ def _summed(table: pa.Table) -> pa.Table:
     total[order] = np.repeat(np.add.reduceat(counts[order].astype("u8"), first), np.diff([*first, len(ordered)]))
     out, a = [], 0
     for at, blob in zip(table.column("slice").to_pylist(), blobs, strict=True):
-        b = a + len(blob) // 8
-        keep = np.flatnonzero((total[a:b] > 1) | (grams[a:b] == TOTAL)) + a
+        b = a + len(blob) // 6
+        keep = np.flatnonzero((total[a:b] > 1) | (grams[a:b] == from_low48(low48(np.array([TOTAL])), part)[0])) + a
         out.append((at, grams[keep].tobytes(), total[keep].tobytes()))
         a = b
     return pa.Table.from_batches([_batch(out, TOTALS)])
@@ -106,15 +107,25 @@ def _own(text: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
     return counts[which]
 
 
-def _scored(known: pa.Table, texts: pa.Table) -> pa.Table:
+def _scorer(parts: int):
+    return lambda known, texts: _scored(known, texts, parts)
+
+
+def _short(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The hashes as they come back from their parts."""
+    return (grams & np.uint64((1 << 48) - 1)) | ((hash_part(grams, parts).astype("u8") & np.uint64(0xFFFF)) << np.uint64(48))
+
+
+def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
     grams = np.frombuffer(b"".join(known.column("grams").to_pylist()), "u8")
     totals = np.frombuffer(b"".join(known.column("totals").to_pylist()), "u8").astype("i8")
-    if texts.num_rows != 1 or TOTAL not in grams:
+    if texts.num_rows != 1 or _short(np.array([TOTAL]), parts)[0] not in grams:
         raise ValueError("the documents were read differently the second time; store them as a table first")
     order = np.argsort(grams)
     grams, totals = grams[order], totals[order]
 
     def corpus(keys: np.ndarray) -> np.ndarray:
+        keys = _short(keys, parts)
         at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
         return np.where(grams[at] == keys, totals[at], 1)
 
@@ -151,7 +162,7 @@ def language_scores(docs: DataFrame) -> DataFrame:
     parts = max(1, size // 5 // TOKENS_PER_PART)
     totals = rows.mapInArrow(_counted(parts), _ddl(COUNTS)).groupBy("part").applyInArrow(_summed, _ddl(TOTALS))
     texts = rows.mapInArrow(_texts, _ddl(TEXTS))
-    scored = totals.groupBy("slice").cogroup(texts.groupBy("slice")).applyInArrow(_scored, SCORES)
+    scored = totals.groupBy("slice").cogroup(texts.groupBy("slice")).applyInArrow(_scorer(parts), SCORES)
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

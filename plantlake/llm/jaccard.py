@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.llm.components import components
-from plantlake.llm.words import mixed, slices, split_words, window_hashes
+from plantlake.llm.words import from_low48, hash_part, low48, mixed, slices, split_words, window_hashes
 from plantlake.sources import table_path
 
 WIDTH = 5
@@ -52,17 +52,6 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     return out
 
 
-def _low48(tokens: np.ndarray) -> bytes:
-    """The low 6 bytes of each token; within a part these tell its one or two million tokens apart."""
-    return tokens.astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes()
-
-
-def _from_low48(blob: bytes, part: int) -> np.ndarray:
-    out = np.zeros((len(blob) // 6, 8), "u1")
-    out[:, :6] = np.frombuffer(blob, "u1").reshape(-1, 6)
-    return out.view("<u8").ravel() | np.uint64((part & 0xFFFF) << 48)
-
-
 def _per_row(rows: np.ndarray, n: int) -> bytes:
     """Ascending row numbers as a count per row, which compresses to little."""
     return np.bincount(rows, minlength=n).astype("u4").tobytes()
@@ -77,7 +66,7 @@ def _pack(parts: int):
                 sizes = np.array([len(s) for s in sets], "u4")
                 tokens = np.concatenate(sets)
                 rows = np.repeat(np.arange(len(sets)), sizes)
-                part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i4")
+                part = hash_part(tokens, parts)
                 order = np.argsort(part, kind="stable")
                 ends = np.cumsum(np.bincount(part, minlength=parts))
                 sigs = np.array([mixed(s).sum(dtype="u8") for s in sets], "u8")
@@ -85,7 +74,7 @@ def _pack(parts: int):
                 out = [(at % parts, at, None, None, sizes.tobytes(), ids.tobytes(), sigs.tobytes())]
                 for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
                     if b > a:
-                        out.append((p, at, _low48(tokens[order[a:b]]), _per_row(rows[order[a:b]], len(sets)), None, None, None))
+                        out.append((p, at, low48(tokens[order[a:b]]), _per_row(rows[order[a:b]], len(sets)), None, None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), PACKED_TYPES.types, strict=True)], schema=PACKED_TYPES)
                 at += 1
 
@@ -99,7 +88,7 @@ def _count(table: pa.Table) -> pa.Table:
     out = [heads]
     if blobs.num_rows:
         token_blobs, row_blobs = blobs.column("tokens").to_pylist(), blobs.column("rows").to_pylist()
-        tokens = _from_low48(b"".join(token_blobs), blobs.column("part")[0].as_py())
+        tokens = fromlow48(b"".join(token_blobs), blobs.column("part")[0].as_py())
         order = np.argsort(tokens)
         ordered = tokens[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))

@@ -77,3 +77,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = mixed(total + hashes[k : k + n] + np.uint64(0x9E3779B97F4A7C15))
     return total
+
+
+def hash_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the hash space, by the high bits."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i4")
+
+
+def low48(hashes: np.ndarray) -> bytes:
+    """The low 6 bytes of each hash; within a part these tell its one or two million hashes apart."""
+    return hashes.astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_low48(blob: bytes, part: int) -> np.ndarray:
+    """Hashes sent as ``low48``, with their part in the two high bytes."""
+    out = np.zeros((len(blob) // 6, 8), "u1")
+    out[:, :6] = np.frombuffer(blob, "u1").reshape(-1, 6)
+    return out.view("<u8").ravel() | np.uint64((part & 0xFFFF) << 48)
