@@ -88,7 +88,7 @@ def _count(table: pa.Table) -> pa.Table:
     out = [heads]
     if blobs.num_rows:
         token_blobs, row_blobs = blobs.column("tokens").to_pylist(), blobs.column("rows").to_pylist()
-        tokens = fromlow48(b"".join(token_blobs), blobs.column("part")[0].as_py())
+        tokens = from_low48(b"".join(token_blobs), blobs.column("part")[0].as_py())
         order = np.argsort(tokens)
         ordered = tokens[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
