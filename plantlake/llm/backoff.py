@@ -143,7 +143,7 @@ def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
         log[at + 1] = np.where(both > 0, np.log(np.maximum(both, 1)) - np.log(np.maximum(single[at], 1)), math.log(BACKOFF) + log[at + 1])
         backed[at + 1] = both <= 0
     backed[np.cumsum(sizes)[sizes > 0] - sizes[sizes > 0]] = False  # a first word has no pair to back off from
-    add = lambda x: np.bincount(text, weights=x, minlength=len(sizes))
+    add = lambda x: np.bincount(text, weights=x, minlength=len(sizes)).astype("f8")
     return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_words": sizes.astype("i8"), "n_backed_off": add(backed).astype("i8"), "log_score": add(log)})
 
 
