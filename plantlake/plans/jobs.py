@@ -40,12 +40,12 @@ def _ring_job(spark: SparkSession, root: str, ring: str, job: str, build, column
     slots = slots.persist(StorageLevel.DISK_ONLY)
     try:
         path = table_location(spark, job, "records")
-        write_by_day(build(slots, service), path)
+        schema = write_by_day(build(slots, service), path)
         write_table(R.loss_report(plan, slots).select(*LOSS_COLUMNS), table_location(spark, job, "ring_loss"))
     finally:
         slots.unpersist()
         plan.unpersist()
-    return read_back(spark, path, columns)
+    return read_back(spark, path, columns, schema)
 
 
 def log_ring_ingest(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
@@ -68,10 +68,10 @@ def pull_metric_ingest(spark: SparkSession, root: str, service: str = SERVICE) -
     try:
         write_by_day(P.rejects_of_bound(bound), table_location(spark, "pull_metric_ingest", "rejects"))
         path = table_location(spark, "pull_metric_ingest", "points")
-        write_by_day(O.pull_points_of_bound(bound, catalogue, service), path)
+        schema = write_by_day(O.pull_points_of_bound(bound, catalogue, service), path)
     finally:
         bound.unpersist()
-    return read_back(spark, path, O.PULL_COLUMNS)
+    return read_back(spark, path, O.PULL_COLUMNS, schema)
 
 
 def lifecycle_event_ingest(
@@ -79,8 +79,8 @@ def lifecycle_event_ingest(
 ) -> DataFrame:
     """Poll history -> state-change, connection and reconnect events as log records."""
     path = table_location(spark, "lifecycle_event_ingest", "records")
-    write_by_day(O.event_log_records(sources.state_polls(spark, root), service, plc_state_changes, connection_events), path)
-    return read_back(spark, path, REC.LOG_COLUMNS)
+    schema = write_by_day(O.event_log_records(sources.state_polls(spark, root), service, plc_state_changes, connection_events), path)
+    return read_back(spark, path, REC.LOG_COLUMNS, schema)
 
 
 def client_log_ingest(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
@@ -88,15 +88,15 @@ def client_log_ingest(spark: SparkSession, root: str, service: str = SERVICE) ->
     r = client_queries.renamed_records(sources.client_logs(spark, root), service)
     cols = ["service_name", "ts", "level_text", "body", "attributes"]
     path = table_location(spark, "client_log_ingest", "records")
-    write_by_day(r.select(*cols), path)
-    return read_back(spark, path, cols)
+    schema = write_by_day(r.select(*cols), path)
+    return read_back(spark, path, cols, schema)
 
 
 def heartbeat_ingest(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
     """Heartbeat readings -> heartbeat gauge points in the metric table."""
     path = table_location(spark, "heartbeat_ingest", "points")
-    write_by_day(O.heartbeat_points(sources.heartbeats(spark, root), service), path)
-    return read_back(spark, path, O.HEARTBEAT_COLUMNS)
+    schema = write_by_day(O.heartbeat_points(sources.heartbeats(spark, root), service), path)
+    return read_back(spark, path, O.HEARTBEAT_COLUMNS, schema)
 
 
 def ring_discovery_job(spark: SparkSession, root: str) -> DataFrame:
@@ -127,15 +127,15 @@ def all_metric_points(spark: SparkSession, root: str, service: str = SERVICE) ->
 def log_table_build(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
     """One log table of ring, logger and event records, partitioned by day."""
     path = table_location(spark, "log_table_build", "logs")
-    write_by_day(all_log_records(spark, root, service), path)
-    return read_back(spark, path, REC.LOG_COLUMNS)
+    schema = write_by_day(all_log_records(spark, root, service), path)
+    return read_back(spark, path, REC.LOG_COLUMNS, schema)
 
 
 def metric_table_build(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
     """One metric table of pull and push data points, partitioned by day."""
     path = table_location(spark, "metric_table_build", "metrics")
-    write_by_day(all_metric_points(spark, root, service), path)
-    return read_back(spark, path, REC.METRIC_COLUMNS)
+    schema = write_by_day(all_metric_points(spark, root, service), path)
+    return read_back(spark, path, REC.METRIC_COLUMNS, schema)
 
 
 DEFAULT_SITE = {"site": "plant-a", "deployment.environment": "prod"}

@@ -140,7 +140,7 @@ def axis_error_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         "ts",
         "message",
         "pattern",
-        F.col("caps")["tclogger_axis_id"].cast("bigint").alias("axis_id"),
+        F.col("caps")["tclogger_axis_id"].try_cast("bigint").alias("axis_id"),
         F.col("caps")["tclogger_axis"].alias("axis"),
     )
     latest_axis = F.min(
@@ -303,9 +303,9 @@ def syslog_ingest(spark: SparkSession, root: str, service: str = REC.DEFAULT_SER
     entries = sources.syslog_entries(spark, root)
     records = syslog_log_records(entries, service)
     path = table_location(spark, "syslog_ingest", "log_records")
-    write_by_day(records, path)
+    schema = write_by_day(records, path)
     # the triage reads the written records, so the rule tests run once per job
-    written = read_back(spark, path, REC.LOG_COLUMNS)
+    written = read_back(spark, path, REC.LOG_COLUMNS, schema)
     unmatched = written.select(
         "net_id", "ts", F.col("body").alias("message"), F.col("attributes")["tclogger_matched"]["b"].alias("matched")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantlake.functions.timecols import utc_day
 
@@ -32,14 +33,16 @@ def table_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def write_by_day(df: DataFrame, path: str, ts_col: str = "ts", day_col: str = "dt") -> None:
-    """Write ``df`` partitioned by the UTC date of ``ts_col``, replacing earlier output."""
+def write_by_day(df: DataFrame, path: str, ts_col: str = "ts", day_col: str = "dt") -> StructType:
+    """Write ``df`` partitioned by the UTC date of ``ts_col``, replacing all earlier output; returns its schema."""
     (
         df.withColumn(day_col, utc_day(F.col(ts_col)))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(day_col)
         .parquet(path)
     )
+    return df.schema
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -47,6 +50,11 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table and return ``columns`` in that order (partition column dropped)."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """Read a written table and return ``columns`` in that order (partition column dropped).
+
+    A table partitioned by day has no file when it has no row, so it needs the
+    ``schema`` that its writer returned.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*columns)
