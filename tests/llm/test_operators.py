@@ -36,6 +36,7 @@ TEXTS = [
     "same line here\nsame line here\n" * 9,
     "Licensed under the Apache License, Version 2.0.\nother words",
     "é  ü ß #*$ 漢字 a ",
+    "control \x01 characters in\x01side <|endoftext|> words",
 ]
 
 
