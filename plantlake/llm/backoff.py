@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.words import from_low48, hash_part, low48, mixed, slices, split_words, window_hashes
+from plantlake.llm.words import from_low48, from_planes, hash_part, low48, mixed, planes, slices, split_words, window_hashes
 from plantlake.sources import table_path
 
 BACKOFF = 0.4
@@ -70,7 +70,7 @@ def _counted(parts: int):
             part = hash_part(grams, parts)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts))
-            yield _batch([(p, at, low48(grams[order[a:b]]), counts[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
+            yield _batch([(p, at, low48(grams[order[a:b]]), planes(counts[order[a:b]])) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
 
     return run
 
@@ -79,7 +79,7 @@ def _summed(table: pa.Table) -> pa.Table:
     """Per slice, those of its n-grams that occur outside it or more than once, with their corpus counts."""
     blobs = table.column("grams").to_pylist()
     part = table.column("part")[0].as_py()
-    grams, counts = from_low48(b"".join(blobs), part), np.frombuffer(b"".join(table.column("counts").to_pylist()), "u4")
+    grams, counts = from_low48(b"".join(blobs), part), from_planes(table.column("counts").to_pylist(), "u4")
     order = np.argsort(grams)
     ordered = grams[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -89,7 +89,7 @@ def _summed(table: pa.Table) -> pa.Table:
     for at, blob in zip(table.column("slice").to_pylist(), blobs, strict=True):
         b = a + len(blob) // 6
         keep = np.flatnonzero((total[a:b] > 1) | (grams[a:b] == from_low48(low48(np.array([TOTAL])), part)[0])) + a
-        out.append((at, grams[keep].tobytes(), total[keep].tobytes()))
+        out.append((at, planes(grams[keep]), planes(total[keep])))
         a = b
     return pa.Table.from_batches([_batch(out, TOTALS)])
 
@@ -98,7 +98,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for at, piece in _slices(batches):
         w = split_words(piece.column("text"), lower=True)
         ids = piece.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("i8")
-        yield _batch([(at, w.hashes().tobytes(), w.codes.astype("u4").tobytes(), np.diff(w.starts).astype("u4").tobytes(), ids.tobytes())], TEXTS)
+        yield _batch([(at, planes(w.hashes()), planes(w.codes.astype("u4")), planes(np.diff(w.starts).astype("u4")), planes(ids))], TEXTS)
 
 
 def _own(text: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
@@ -117,8 +117,8 @@ def _short(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
-    grams = np.frombuffer(b"".join(known.column("grams").to_pylist()), "u8")
-    totals = np.frombuffer(b"".join(known.column("totals").to_pylist()), "u8").astype("i8")
+    grams = from_planes(known.column("grams").to_pylist(), "u8")
+    totals = from_planes(known.column("totals").to_pylist(), "u8").astype("i8")
     if texts.num_rows != 1 or _short(np.array([TOTAL]), parts)[0] not in grams:
         raise ValueError("the documents were read differently the second time; store them as a table first")
     order = np.argsort(grams)
@@ -130,7 +130,7 @@ def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
         return np.where(grams[at] == keys, totals[at], 1)
 
     head = texts.to_pylist()[0]
-    hashes, codes, sizes, ids = (np.frombuffer(head[c], t) for c, t in (("words", "u8"), ("codes", "u4"), ("sizes", "u4"), ("ids", "i8")))
+    hashes, codes, sizes, ids = (from_planes([head[c]], t) for c, t in (("words", "u8"), ("codes", "u4"), ("sizes", "u4"), ("ids", "i8")))
     text = np.repeat(np.arange(len(sizes)), sizes)
     n_total = corpus(np.array([TOTAL]))[0] - sizes[text].astype("i8")
     single = corpus(hashes)[codes] - _own(text, codes, max(1, len(hashes))) if len(codes) else np.empty(0, "i8")

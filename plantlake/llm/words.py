@@ -84,6 +84,18 @@ def hash_part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype("i4")
 
 
+def planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on: bytes that hardly vary then compress to almost nothing."""
+    return np.ascontiguousarray(values).view("u1").reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(blobs: list[bytes], dtype: str) -> np.ndarray:
+    """The values of blobs made by ``planes``, one after another."""
+    width = np.dtype(dtype).itemsize
+    rows = [np.frombuffer(b, "u1").reshape(width, -1).T for b in blobs]
+    return np.concatenate([np.empty((0, width), "u1"), *rows]).view(dtype).ravel()
+
+
 def low48(hashes: np.ndarray) -> bytes:
     """The low 6 bytes of each hash; within a part these tell its one or two million hashes apart."""
     return hashes.astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes()
