@@ -165,15 +165,23 @@ def with_read_plan(cursor: DataFrame) -> DataFrame:
     return df.withColumn("n_visit", F.least(to_read, first_bad).cast("bigint"))
 
 
-def _dedup_blobs(snaps: DataFrame) -> DataFrame:
-    """One blob row per snapshot key; copies are byte-identical, any one will do.
+def slot_trailers(raw: Column, ring: Column) -> Column:
+    """The last four bytes of every whole slot of a blob: its sequence number, all that a slot's status needs."""
+    size = slot_size_of(ring)
+    slots = F.floor((F.length(raw) - HEADER_SIZE) / size).cast("int")
+    trailer = lambda i: F.substring(raw, (F.lit(HEADER_SIZE - 3) + (i + 1) * size).cast("int"), 4)
+    return F.when(slots > 0, F.transform(F.sequence(F.lit(0), slots - 1), trailer))
+
+
+def _dedup_blobs(snaps: DataFrame, content: Column) -> DataFrame:
+    """``content`` of one row per snapshot key; copies are byte-identical, any one will do.
 
     row_number over the snapshot key shares its hash partitioning and sort
     with the join that follows, so the blob is shuffled and sorted once.
     """
     w = Window.partitionBy(*SNAP_KEY).orderBy("observed_ts")
     return (
-        snaps.select(*SNAP_KEY, "observed_ts", "raw")
+        snaps.select(*SNAP_KEY, "observed_ts", content.alias("content"))
         .withColumn("_copy", F.row_number().over(w))
         .filter(F.col("_copy") == 1)
         .drop("_copy", "observed_ts")
@@ -200,10 +208,11 @@ def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) ->
     ``plan`` is the output of :func:`with_read_plan`.  The blob is joined to
     its plan and cut to the visited slots in one projection (so the blob is
     never repeated per slot), then exploded.  ``slot`` holds the slot's bytes
-    when ``with_bytes``.
+    when ``with_bytes``; otherwise the scan keeps only the slots' sequence
+    numbers, and no blob is shuffled.
     """
     todo = plan.filter(F.col("n_visit") > 0).select(*SNAP_KEY, "ring", "observed_ts", "cap", "start_index", "n_visit", "slot_size")
-    blobs = _dedup_blobs(snaps)
+    blobs = _dedup_blobs(snaps, F.col("raw") if with_bytes else slot_trailers(F.col("raw"), F.col("ring")))
     joined = todo.join(blobs, SNAP_KEY, "inner")
     slot_size = F.col("slot_size")
 
@@ -216,14 +225,14 @@ def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) ->
             abs_index.cast("bigint").alias("abs_index"),
             pos.cast("bigint").alias("slot_position"),
             offset.cast("bigint").alias("byte_offset"),
-            F.substring(F.col("raw"), (offset + 1).cast("int"), slot_size.cast("int")).alias("slot"),
+            (F.substring(F.col("content"), (offset + 1).cast("int"), slot_size.cast("int")) if with_bytes else F.get("content", pos.cast("int"))).alias("slot"),
         )
 
     arr = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n_visit") - 1), one)
     exploded = joined.select(*SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", F.explode(arr).alias("v")).select(
         *SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", "v.*"
     )
-    seq_hex = F.hex(F.substring(F.col("slot"), (slot_size - 3).cast("int"), 4))
+    seq_hex = F.hex(F.substring(F.col("slot"), (slot_size - 3).cast("int"), 4) if with_bytes else F.col("slot"))
     sequence = F.conv(
         F.concat(F.substring(seq_hex, 7, 2), F.substring(seq_hex, 5, 2), F.substring(seq_hex, 3, 2), F.substring(seq_hex, 1, 2)), 16, 10
     ).cast("bigint")
@@ -240,6 +249,8 @@ def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) ->
 def loss_report(plan: DataFrame, slots: DataFrame) -> DataFrame:
     """Lost and torn counts of every 'drain' snapshot that lost entries.
 
+    ``slots`` may leave out log rings, whose losses follow from the plan alone.
+
     Metric rings: lost = skipped + overwritten visited slots, torn = torn
     visited slots, capacity = effective capacity.  Log rings: lost = pending -
     64 when pending > 128 (a fixed capacity of 128), torn 0.  Slots not visited
@@ -270,6 +281,13 @@ def loss_report(plan: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
+def loss_rows(snaps: DataFrame) -> DataFrame:
+    """Loss report of all drains; only the slots of metric rings are visited."""
+    plan = drain_plan(snaps)
+    is_metric = F.col("ring") == "metric"
+    return loss_report(plan, visited_slots(snaps.filter(is_metric), plan.filter(is_metric), with_bytes=False))
+
+
 def drain_plan(snaps: DataFrame) -> DataFrame:
     """Headers, cursor and read plan of every 'drain' snapshot.
 

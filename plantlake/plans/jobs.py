@@ -257,8 +257,7 @@ def fleet_health_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.unix_micros("first_ok_ts") - F.unix_micros("lost_ts")).alias("down_us"),
     )
     snaps = sources.ring_snapshots(spark, root)
-    plan = R.drain_plan(snaps)
-    loss = R.loss_report(plan, R.visited_slots(snaps, plan, with_bytes=False)).groupBy("net_id").agg(F.sum("lost_count").alias("lost"))
+    loss = R.loss_rows(snaps).groupBy("net_id").agg(F.sum("lost_count").alias("lost"))
     hb = HB.valid_readings(sources.heartbeats(spark, root))
     sk = hb.groupBy("net_id").agg(
         F.max(F.struct("ts", F.col("heartbeat_ns").alias("ns"), HB.skew_seconds(F.col("heartbeat_ns"), F.col("ts")).alias("skew"))).alias("k")

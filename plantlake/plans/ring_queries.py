@@ -112,15 +112,9 @@ def metric_kind_mapping(spark: SparkSession, root: str) -> DataFrame:
     return m.select(*S.SLOT_KEY, "kind", *S.metric_kind_columns(F.col("kind")))
 
 
-def loss_rows(snaps: DataFrame) -> DataFrame:
-    plan = R.drain_plan(snaps)
-    slots = R.visited_slots(snaps, plan, with_bytes=False)
-    return R.loss_report(plan, slots)
-
-
 def ring_loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Lost entries, torn reads, capacity and controller overflow total of each lossy drain."""
-    lr = loss_rows(_snaps(spark, root))
+    lr = R.loss_rows(_snaps(spark, root))
     return lr.select(*SNAP_KEY, "ring", "lost_count", "torn_reads", "capacity", "plc_overflow_total")
 
 
@@ -138,7 +132,7 @@ def overflow_totals_of(loss: DataFrame) -> DataFrame:
 
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
     """The collector's ring-overflow counter: lost entries per ring over all epochs."""
-    return overflow_totals_of(loss_rows(_snaps(spark, root)))
+    return overflow_totals_of(R.loss_rows(_snaps(spark, root)))
 
 
 def torn_read_counts(spark: SparkSession, root: str) -> DataFrame:

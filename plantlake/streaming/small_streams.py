@@ -44,6 +44,9 @@ GAUGE_SCHEMA = T.StructType(
 )
 
 
+# entries already written: their fingerprint, and the greatest observed_ts (microseconds) known when they arrived
+SEEN_SCHEMA = T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("clock", T.LongType()), T.StructField("batch", T.LongType())])
+
 WAITING_STATE = T.StructType(
     [
         T.StructField("net_id", T.StringType()),
@@ -142,16 +145,25 @@ def _flush_heartbeats(spark: SparkSession, out: str) -> None:
 
 
 def syslog_classify_stream(spark: SparkSession, root: str, lateness_s: float = 12 * 3600, service: str = REC.DEFAULT_SERVICE, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Logger entries classified as they arrive; identical redeliveries within ``lateness`` dropped."""
+    """Logger entries classified as they arrive, however old they are.
+
+    Identical redeliveries are dropped while the first delivery is remembered:
+    until the greatest observed_ts has moved on by more than ``lateness``.
+    A repeated micro-batch looks at earlier batches only and replaces its own
+    output, so a restart neither loses nor repeats entries.
+    """
     out = C.job_root(spark, "syslog_classify_stream", root)
-    stream = (
-        sources.read_stream(spark, root, "syslog_entries", max_files_per_trigger)
-        .withWatermark("observed_ts", f"{int(lateness_s)} seconds")
-        .dropDuplicatesWithinWatermark()
-    )
+    stream = sources.read_stream(spark, root, "syslog_entries", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        C.write_batch(syslog_queries.syslog_log_records(batch, service, dedupe=False), out, "records", batch_id)
+        seen = C.read_output(batch.sparkSession, out, "seen", SEEN_SCHEMA).filter(F.col("batch") < batch_id)
+        before = seen.agg(F.max("clock")).first()[0] or 0
+        clock = max(before, batch.agg(F.max(F.unix_micros("observed_ts"))).first()[0] or 0)
+        whole_entry = F.to_json(F.struct(*batch.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        remembered = seen.filter(F.col("clock") >= before - int(lateness_s * 1_000_000)).select("fingerprint")
+        fresh = batch.withColumn("fingerprint", F.md5(whole_entry)).join(remembered, "fingerprint", "left_anti")
+        C.write_batch(syslog_queries.syslog_log_records(fresh.drop("fingerprint"), service), out, "records", batch_id)
+        C.write_batch(fresh.select("fingerprint", F.lit(clock).cast("bigint").alias("clock")).distinct(), out, "seen", batch_id)
 
     C.run_available(stream, process, out, "syslog_classify_stream")
     if not C._fs_exists(spark, f"{out}/records"):

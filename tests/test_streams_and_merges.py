@@ -82,6 +82,21 @@ def test_stream_over_several_micro_batches(spark, sf001, name, order, stream, ba
     assert same_rows(got, batch(spark, sf001))
 
 
+def test_logger_stream_keeps_old_entries_and_resumes(spark, sf001):
+    """Newest entries come first and the oldest after a stop, far beyond the lateness; one file is delivered twice."""
+    t = pq.read_table(os.path.join(sf001, "syslog_entries.parquet")).sort_by([("observed_ts", "descending")])
+    root = tempfile.mkdtemp(prefix="plantlake-stream-")
+    folder = os.path.join(root, "syslog_entries.parquet")
+    os.makedirs(folder)
+    half = t.num_rows // 2
+    for name, part in (("a", t.slice(0, half)), ("b", t.slice(0, half))):
+        pq.write_table(part, os.path.join(folder, f"{name}.parquet"))
+    small_streams.syslog_classify_stream(spark, root, max_files_per_trigger=1)
+    pq.write_table(t.slice(half), os.path.join(folder, "c.parquet"))
+    got = small_streams.syslog_classify_stream(spark, root, max_files_per_trigger=1)
+    assert same_rows(got, jobs.all_log_records(spark, sf001).filter(F.col("record_source") == "logger"))
+
+
 def test_ring_stream_waits_for_out_of_order_snapshots(spark, sf001):
     """Files arrive out of order; a lateness covering the swap lets the drain restore snap_seq order."""
     t = pq.read_table(os.path.join(sf001, "ring_snapshots.parquet")).sort_by([("observed_ts", "ascending")])
