@@ -22,7 +22,7 @@ from plantlake.llm.words import from_low48, from_planes, hash_part, low48, mixed
 from plantlake.sources import table_path
 
 BACKOFF = 0.4
-SLICE = 16 << 20
+SLICE = 10 << 20
 TOKENS_PER_PART = 1_500_000
 TOTAL = np.uint64(0x5A5A_0000_1234_5678)
 NO_ID = -(1 << 63)
