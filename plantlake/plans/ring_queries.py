@@ -118,21 +118,29 @@ def ring_loss_report(spark: SparkSession, root: str) -> DataFrame:
     return lr.select(*SNAP_KEY, "ring", "lost_count", "torn_reads", "capacity", "plc_overflow_total")
 
 
-def overflow_totals_of(loss: DataFrame) -> DataFrame:
-    """Cumulative lost entries per ring (net_id, ring, symbol) from loss report rows."""
-    last = F.max(F.struct("epoch", "snap_seq", "plc_overflow_total")).getField("plc_overflow_total")
+def overflow_parts(loss: DataFrame) -> DataFrame:
+    """Loss report rows reduced per ring to what :func:`overflow_totals_of` can add up."""
     return loss.groupBy("net_id", "ring", "symbol").agg(
-        F.lit("ring.overflow_total").alias("metric_name"),
-        F.lit("1").alias("unit"),
         F.sum("lost_count").cast("bigint").alias("lost_total"),
         F.count(F.lit(1)).alias("reports"),
-        last.cast("bigint").alias("last_plc_overflow_total"),
+        F.max(F.struct("epoch", "snap_seq", "plc_overflow_total")).alias("last"),
+    )
+
+
+def overflow_totals_of(parts: DataFrame) -> DataFrame:
+    """Cumulative lost entries per ring (net_id, ring, symbol) from one or more sets of parts."""
+    return parts.groupBy("net_id", "ring", "symbol").agg(
+        F.lit("ring.overflow_total").alias("metric_name"),
+        F.lit("1").alias("unit"),
+        F.sum("lost_total").cast("bigint").alias("lost_total"),
+        F.sum("reports").cast("bigint").alias("reports"),
+        F.max("last").getField("plc_overflow_total").cast("bigint").alias("last_plc_overflow_total"),
     )
 
 
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
     """The collector's ring-overflow counter: lost entries per ring over all epochs."""
-    return overflow_totals_of(R.loss_rows(_snaps(spark, root)))
+    return overflow_totals_of(overflow_parts(R.loss_rows(_snaps(spark, root))))
 
 
 def torn_read_counts(spark: SparkSession, root: str) -> DataFrame:

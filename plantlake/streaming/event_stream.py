@@ -1,174 +1,50 @@
-"""Streaming lifecycle events with per-controller state (``applyInPandasWithState``).
+"""Streaming lifecycle events: state changes, connections and reconnects as polls arrive.
 
-Polls are grouped by controller; within a micro-batch a controller's polls
-are handled in ts order by a small sequential state machine whose state
-survives micro-batches in Spark's state store:
-
-* last poll (ts, session, ok) -> connection lost at a failure after a success;
-* the open loss episode (lost ts, reconnected yet?) -> reconnected at the first
-  successful poll in Run;
-* per session: first poll seen and last successful state -> established,
-  initial state and state changes (sessions idle for a week are forgotten);
-* waiting polls: a poll is handled only once the controller's greatest ts
-  seen is more than ``lateness`` past it, so polls arriving out of order
-  within the lateness are handled in ts order; polls more than ``lateness``
-  behind the greatest ts, or at or before the last handled poll, go to the
-  late table.
-
-When the available input is processed, one control row per controller is
-dropped into the job's control folder, which the stream reads next to the
-polls; it tells each controller's state function to handle its waiting polls
-(the end of a bounded capture).
+Polls wait until their controller's greatest ts is more than the lateness past
+them, then the batch operators derive events from them in ts order.  What later
+events depend on is kept as a few earlier polls (see :func:`polls_to_keep`), so
+the state grows with controllers and sessions, not with their history.  Polls
+that arrive later than the lateness go to the late table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantlake import sources
-from plantlake.functions.severity import state_severity_number, state_severity_text
 from plantlake.operators import events as EV
+from plantlake.operators import outputs as O
 from plantlake.operators import records as REC
-from plantlake.operators.outputs import event_records
+from plantlake.schemas import STATE_POLLS
 from plantlake.streaming import common as C
 
 DEFAULT_LATENESS_S = 3600
-
-OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("net_id", T.StringType()),
-        T.StructField("session", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("event_name", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("state_name", T.StringType()),
-        T.StructField("state_id", T.IntegerType()),
-        T.StructField("previous_name", T.StringType()),
-        T.StructField("previous_id", T.IntegerType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("late_reason", T.StringType()),
-    ]
-)
-STATE = T.StructType(
-    [
-        T.StructField("last_us", T.LongType()),
-        T.StructField("last_session", T.LongType()),
-        T.StructField("last_ok", T.BooleanType()),
-        T.StructField("lost_us", T.LongType()),
-        T.StructField("reconnected", T.BooleanType()),
-        T.StructField("max_us", T.LongType()),
-        T.StructField("sessions", T.StringType()),
-        T.StructField("waiting", T.StringType()),
-    ]
-)
-
-
-def _machine(lateness_us: int, run_state_id: int, names: dict):
-    """The per-controller state function (self-contained, so executors need no package import)."""
-    import json
-
-    POLLS = ["net_id", "session", "ts", "ok", "state_name", "state_id", "error"]
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(pdfs)
-        polls = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=POLLS + ["_flush"])
-        flush_now = bool(polls["_flush"].fillna(False).astype(bool).any())
-        polls = polls[~polls["_flush"].fillna(False).astype(bool)].drop(columns=["_flush"])
-        if len(polls):
-            ts = polls["ts"]
-            polls = polls.assign(us=ts.astype("int64") // 1000 if str(ts.dtype).startswith("datetime64[ns") else ts.astype("int64"))
-        else:
-            polls = polls.assign(us=pd.Series(dtype="int64"))
-        if state.exists:
-            last_us, last_session, last_ok, lost_us, reconnected, max_us, sessions_json, waiting_json = state.get
-            sessions = json.loads(sessions_json)
-            waiting = json.loads(waiting_json)
-        else:
-            last_us = last_session = last_ok = lost_us = max_us = None
-            reconnected = False
-            sessions, waiting = {}, []
-        rows = []
-
-        def emit(kind, r, event=None, body=None, prev=(None, None), late=None):
-            rows.append(
-                {
-                    "kind": kind, "net_id": key[0], "session": int(r["session"]), "ts": pd.Timestamp(int(r["us"]), unit="us", tz="UTC"),
-                    "event_name": event, "body": body,
-                    "state_name": r["state_name"] if kind == "state" else None,
-                    "state_id": r["state_id"] if kind == "state" else None,
-                    "previous_name": prev[0], "previous_id": prev[1], "ok": bool(r["ok"]),
-                    "error": r["error"], "late_reason": late,
-                }
-            )
-
-        def clean(v):
-            return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
-
-        seen_keys = {(w["us"], w["session"]) for w in waiting}
-        for r in polls.itertuples(index=False):
-            p = {
-                "us": int(r.us), "session": int(r.session), "ok": bool(r.ok), "state_name": clean(r.state_name),
-                "state_id": None if clean(r.state_id) is None else int(r.state_id), "error": clean(r.error),
-            }
-            if max_us is not None and p["us"] < max_us - lateness_us:
-                emit("late", p, late="late")
-                continue
-            if last_us is not None and (p["us"], p["session"]) <= (last_us, last_session):
-                emit("late", p, late="behind")
-                continue
-            if (p["us"], p["session"]) in seen_keys:
-                continue
-            seen_keys.add((p["us"], p["session"]))
-            waiting.append(p)
-            max_us = p["us"] if max_us is None else max(max_us, p["us"])
-        waiting.sort(key=lambda w: (w["us"], w["session"]))
-        cut = None if flush_now or max_us is None else max_us - lateness_us
-        ready = [w for w in waiting if cut is None or w["us"] < cut] if (flush_now or max_us is not None) else []
-        waiting = [w for w in waiting if not (cut is None or w["us"] < cut)] if not flush_now else []
-
-        for p in ready:
-            us, sess = p["us"], p["session"]
-            s = sessions.get(str(sess))
-            if s is None:
-                emit("connection", p, names["connected"], "Connected to ADS router")
-                s = sessions[str(sess)] = [None, None, us]
-            s[2] = us
-            ok = p["ok"]
-            if not ok and (last_ok is None or last_ok):
-                emit("connection", p, names["lost"], "ADS connection lost: " + (p["error"] or ""))
-                lost_us, reconnected = us, False
-            if ok and p["state_id"] == run_state_id and lost_us is not None and not reconnected:
-                emit("reconnect", p, names["reconnected"], "Reconnected to TwinCAT after restart")
-                reconnected = True
-            if ok:
-                sid, name = p["state_id"], p["state_name"]
-                if s[0] is None and s[1] is None:
-                    emit("state", p, names["state"], "TwinCAT initial state: " + (name or ""))
-                elif sid != s[0]:
-                    emit("state", p, names["state"], f"TwinCAT state changed: {s[1] or ''} → {name or ''}", prev=(s[1], s[0]))
-                s[0], s[1] = sid, name
-            last_us, last_session, last_ok = us, sess, ok
-        if max_us is not None:
-            sessions = {k: v for k, v in sessions.items() if v[2] >= max_us - 7 * 86400 * 1_000_000}
-        state.update((last_us, last_session, last_ok, lost_us, reconnected, max_us, json.dumps(sessions), json.dumps(waiting)))
-        yield pd.DataFrame(rows, columns=[f.name for f in OUT.fields])
-
-    return fn
+CLOCK_STATE = T.StructType([T.StructField("net_id", T.StringType()), T.StructField("max_ts", T.TimestampType())])
+
+
+def polls_to_keep(polls: DataFrame) -> DataFrame:
+    """The polls of a history that events of later polls depend on.
+
+    Per session its last successful poll (or the last one, when all failed);
+    per controller its last poll, the latest loss of connection, and a poll in
+    Run after that loss, which shows that the reconnect has been reported.
+    """
+    poll = F.struct("ts", "session", *[c for c in STATE_POLLS.fieldNames() if c not in ("net_id", "ts", "session")])
+    in_run = F.col("ok") & (F.col("state_id") == EV.RUN_STATE_ID) & F.col("episode_lost_ts").isNotNull()
+    controllers = EV.poll_timeline(polls).groupBy("net_id").agg(
+        F.max(poll).alias("last"),
+        F.max(F.when(F.col("is_lost"), poll)).alias("loss"),
+        F.max(F.when(in_run, F.struct("episode_lost_ts", poll.alias("poll")))).getField("poll").alias("run"),
+    )
+    sessions = polls.groupBy("net_id", "session").agg(F.max(F.struct("ok", poll.alias("poll"))).getField("poll").alias("poll"))
+    kept = controllers.select("net_id", F.explode(F.array("last", "loss", "run")).alias("poll")).unionByName(sessions.select("net_id", "poll"))
+    return kept.filter(F.col("poll").isNotNull()).select("net_id", "poll.*").select(*STATE_POLLS.fieldNames()).distinct()
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        fs.mkdirs(p)
+def _events(released: DataFrame, kept: DataFrame, service: str) -> DataFrame:
+    return C.since_release(O.event_log_records(kept.unionByName(released), service), released, ["net_id"])
 
 
 def state_event_stream(
@@ -180,37 +56,23 @@ def state_event_stream(
 ) -> DataFrame:
     """Lifecycle events as log records, derived from polls as they arrive."""
     out = C.job_root(spark, "state_event_stream", root)
-    names = {"connected": EV.CONNECTED, "lost": EV.LOST, "reconnected": EV.RECONNECTED, "state": EV.STATE_CHANGE}
-    fn = _machine(int(lateness_s * 1_000_000), EV.RUN_STATE_ID, names)
-    from plantlake.schemas import STATE_POLLS
-
-    control_dir = f"{out}/control"
-    control_schema = T.StructType(list(STATE_POLLS.fields) + [T.StructField("_flush", T.BooleanType())])
-    _ensure_folder(spark, control_dir)
-    polls = sources.read_stream(spark, root, "state_polls", max_files_per_trigger).withColumn("_flush", F.lit(False))
-    control = spark.readStream.schema(control_schema).parquet(control_dir)
-    events = polls.unionByName(control).groupBy("net_id").applyInPandasWithState(fn, OUT, STATE, "append", "NoTimeout")
+    stream = sources.read_stream(spark, root, "state_polls", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ev = batch.filter(F.col("kind") != "late")
-        sev_n = F.when(F.col("kind") == "state", state_severity_number(F.col("state_name"))).when(
-            F.col("event_name") == EV.LOST, F.lit(13)
-        ).otherwise(F.lit(9))
-        sev_t = F.when(F.col("kind") == "state", state_severity_text(F.col("state_name"))).when(
-            F.col("event_name") == EV.LOST, F.lit("WARN")
-        ).otherwise(F.lit("INFO"))
-        ev = ev.withColumn("severity_number", sev_n.cast("int")).withColumn("severity_text", sev_t)
-        C.write_batch(event_records(ev, service), out, "records", batch_id)
-        C.write_batch(batch.filter(F.col("kind") == "late").select("net_id", "session", "ts", "ok", "error", "late_reason"), out, "late", batch_id)
-
-    C.run_available(events, process, out, "state_event_stream")
-    # end of the available capture: one control row per controller releases its waiting polls
-    ctrl = sources.state_polls(spark, root).select("net_id").distinct()
-    marker = ctrl.select(
-        "net_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_POLLS.fields if f.name != "net_id"], F.lit(True).alias("_flush")
-    )
-    marker.write.mode("append").parquet(control_dir)
-    C.run_available(events, process, out, "state_event_stream")
-    if not C._fs_exists(spark, f"{out}/records"):
-        return spark.createDataFrame([], T.StructType([]))
-    return spark.read.parquet(f"{out}/records").select(*REC.LOG_COLUMNS)
+        s = batch.sparkSession
+        kept = C.read_state(s, out, "kept", batch_id, STATE_POLLS)
+        waiting = C.read_state(s, out, "waiting", batch_id, STATE_POLLS)
+        clock = C.read_state(s, out, "clock", batch_id, CLOCK_STATE)
+        released, waiting, late, clock = C.split_by_lateness(batch, waiting, clock, ["net_id"], lateness_s)
+        released = released.persist()
+        C.write_batch(_events(released, kept, service), out, "records", batch_id)
+        C.write_batch(late, out, "late", batch_id)
+        C.write_state(polls_to_keep(kept.unionByName(released)), out, "kept", batch_id)
+        C.write_state(waiting, out, "waiting", batch_id)
+        C.write_state(clock, out, "clock", batch_id)
+        released.unpersist()
+
+    C.run_available(stream, process, out, "state_event_stream")
+    waiting, kept = (C.read_state(spark, out, name, None, STATE_POLLS) for name in ("waiting", "kept"))
+    C.write_provisional(_events(waiting, kept, service), out, "records", "clock")
+    return C.read_with_provisional(spark, out, "records", "clock", REC.LOG_COLUMNS)

@@ -1,21 +1,17 @@
 """Streaming pull metrics: samples bound to the static catalogue, cycle-sampled and change-filtered.
 
-State per series (net_id, symbol, name), kept as versioned tables:
-
-* ``open``: the distinct bound samples of the series' newest cycle bucket.  A
-  bucket is emitted only once a later bucket of the series has arrived, so
-  a bucket spread over several micro-batches still yields one point;
-* ``series``: greatest ts seen and the last emitted point (value, ts), which
-  seeds the send-on-change comparison of the next batch.
-
-Bound samples first wait (``waiting`` state) until their series' greatest
-ts is more than ``lateness`` past them, so samples arriving out of order
-within the lateness are used in ts order.  Samples more than ``lateness``
-behind their series' greatest ts, or falling into an already emitted
-bucket, go to the late table; rejects to their own table.  When the
-available input is processed, :func:`flush` uses the waiting samples and
-emits the open buckets (the end of a bounded capture), recorded in a new
-state version.
+Bound samples wait until the greatest ts seen in earlier micro-batches and this
+one is more than the lateness past the end of their subscription cycle.  Every
+cycle is therefore complete when it is used, and the cycles of a series are
+used in order.  State, as versioned tables:
+
+* ``waiting``: bound samples not used yet;
+* ``last``: the last point sent per send-on-change series, which the next one
+  is compared with;
+* ``seen``: the greatest ts seen.
+
+Samples more than the lateness behind the greatest ts of earlier micro-batches
+go to the late table; samples without a numeric value to the rejects table.
 """
 
 from __future__ import annotations
@@ -33,112 +29,30 @@ from plantlake.streaming import common as C
 
 DEFAULT_LATENESS_S = 8 * 3600
 
-OPEN_STATE = T.StructType(
-    [
-        T.StructField("net_id", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("name", T.StringType()),
+SERIES_FIELDS = [T.StructField(name, T.StringType()) for name in P.SERIES]
+LAST_STATE = T.StructType(SERIES_FIELDS + [T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())])
+WAITING_STATE = T.StructType(
+    LAST_STATE.fields
+    + [
         T.StructField("sub_id", T.LongType()),
         T.StructField("cycle_ms", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("value", T.DoubleType()),
+        T.StructField("plc_type", T.StringType()),
+        T.StructField("s", T.StringType()),
     ]
 )
-SERIES_STATE = T.StructType(
-    [
-        T.StructField("net_id", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("max_ts", T.TimestampType()),
-        T.StructField("last_ts", T.TimestampType()),
-        T.StructField("last_value", T.DoubleType()),
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("open_bucket", T.LongType()),
-    ]
-)
-POINT_COLS = ["net_id", "symbol", "name", "sub_id", "cycle_ms", "ts", "value"]
-WAITING_STATE = OPEN_STATE
-
-
-def _bucket() -> F.Column:
-    return F.floor(F.unix_micros("ts") / F.lit(1000) / F.col("cycle_ms")).cast("bigint")
-
-
-def _emit(closed: DataFrame, series: DataFrame, details: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
-    """Send-on-change over closed bucket points seeded with each series' last emitted point.
-
-    Returns (records, last emitted point per touched series).
-    """
-    pts = closed.join(details, "sub_id")
-    seed = series.filter(F.col("emitted")).join(pts.select(*P.SERIES).distinct(), P.SERIES).select(
-        *P.SERIES, F.col("last_ts").alias("ts"), F.col("last_value").alias("value"), F.lit(True).alias("_carried")
-    )
-    on = pts.filter(F.col("on_change")).withColumn("_carried", F.lit(False))
-    cand = on.select(*P.SERIES, "ts", "value", "_carried", "sub_id").unionByName(seed.withColumn("sub_id", F.lit(None).cast("long")))
-    kept_on = P.changed_only(cand, ["ts"]).filter(~F.col("_carried")).select(*P.SERIES, "ts", "value", "sub_id")
-    kept = kept_on.join(details, "sub_id").unionByName(pts.filter(~F.col("on_change")).select(*kept_on.columns, *[c for c in details.columns if c != "sub_id"]))
-    last = kept.groupBy(*P.SERIES).agg(F.max(F.struct("ts", "value")).alias("_l"))
-    return O.pull_point_records(kept.withColumn("symbol", F.col("symbol")), service), last
+SEEN_STATE = T.StructType([T.StructField("max_us", T.LongType())])
 
 
-def _merge_series(series: DataFrame, updates: DataFrame) -> DataFrame:
-    return series.join(updates.select(*P.SERIES), P.SERIES, "left_anti").unionByName(updates)
-
-
-def _advance(released: DataFrame, open_rows: DataFrame, series: DataFrame, details: DataFrame, service: str):
-    """Sample released points into buckets; emit closed buckets; return (records, new open rows, series updates)."""
-    allp = released.unionByName(open_rows).distinct().withColumn("bucket", _bucket())
-    top = allp.groupBy(*P.SERIES).agg(F.max("bucket").alias("_top"))
-    allp = allp.join(top, P.SERIES)
-    new_open = allp.filter(F.col("bucket") == F.col("_top")).select(*POINT_COLS)
-    closed = P.cycle_sampled(allp.filter(F.col("bucket") < F.col("_top")).select(*POINT_COLS))
-    records, last = _emit(closed.select(*P.SERIES, "ts", "value", "sub_id"), series, details, service)
-    upd = top.join(last, P.SERIES, "left").join(series, P.SERIES, "left").select(
-        *P.SERIES,
-        "max_ts",
-        F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
-        F.when(F.col("_l").isNotNull(), F.col("_l.value")).otherwise(F.col("last_value")).alias("last_value"),
-        (F.col("_l").isNotNull() | F.coalesce(F.col("emitted"), F.lit(False))).alias("emitted"),
-        F.col("_top").alias("open_bucket"),
-    )
-    kept_open = open_rows.join(top.select(*P.SERIES), P.SERIES, "left_anti").unionByName(new_open)
-    return records, kept_open, upd
-
-
-def _with_max(series: DataFrame, tops: DataFrame) -> DataFrame:
-    """Series state with max_ts raised to the greatest ts now seen (new series added)."""
-    j = tops.join(series, P.SERIES, "full")
-    return j.select(
-        *P.SERIES,
-        F.greatest(F.col("_m"), F.col("max_ts")).alias("max_ts"),
-        "last_ts",
-        "last_value",
-        F.coalesce(F.col("emitted"), F.lit(False)).alias("emitted"),
-        "open_bucket",
-    )
-
-
-def pull_batch(samples: DataFrame, catalogue: DataFrame, details: DataFrame, open_rows: DataFrame, series: DataFrame, waiting: DataFrame, lateness_s: float, service: str):
-    bound = P.bound_samples(samples, catalogue)
-    rejects = bound.filter(F.col("value").isNull()).select(
-        "net_id", "symbol", "name", "ts", "plc_type", "s",
-        F.when(F.col("s").isNotNull(), F.lit("string")).otherwise(F.lit("missing")).alias("reason"),
-    )
-    lateness = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-    pts = bound.filter(F.col("value").isNotNull()).select(*POINT_COLS).join(series.select(*P.SERIES, "max_ts", "open_bucket"), P.SERIES, "left")
-    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - lateness)
-    closed_bucket = F.col("open_bucket").isNotNull() & (_bucket() < F.col("open_bucket"))
-    pts = pts.withColumn("late_reason", F.when(too_old, F.lit("late")).when(closed_bucket, F.lit("bucket_emitted")))
-    late = pts.filter(F.col("late_reason").isNotNull()).select(*POINT_COLS, "late_reason")
-    fresh = pts.filter(F.col("late_reason").isNull()).select(*POINT_COLS)
-    tops = fresh.groupBy(*P.SERIES).agg(F.max("ts").alias("_m"))
-    series = _with_max(series, tops)
-    pool = waiting.unionByName(fresh).distinct().join(series.select(*P.SERIES, "max_ts"), P.SERIES)
-    ready = F.col("ts") < F.col("max_ts") - lateness
-    released = pool.filter(ready).select(*POINT_COLS)
-    still = pool.filter(~ready).select(*POINT_COLS)
-    records, kept_open, upd = _advance(released, open_rows, series, details, service)
-    return records, rejects, late, kept_open, _merge_series(series, upd), still
+def _use(released: DataFrame, last: DataFrame, details: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
+    """(data points, last sent points) of bound samples that fill whole cycles."""
+    points = P.cycle_sampled(released.filter(F.col("value").isNotNull())).join(details, "sub_id").withColumn("_sent", F.lit(False))
+    on_change = points.filter(F.col("on_change"))
+    sent = last.join(on_change.select(*P.SERIES).distinct(), P.SERIES).withColumn("_sent", F.lit(True))
+    changed = P.changed_only(on_change.unionByName(sent, allowMissingColumns=True), ["ts"]).filter(~F.col("_sent"))
+    newest = changed.groupBy(*P.SERIES).agg(F.max(F.struct("ts", "value")).alias("_l")).select(*P.SERIES, "_l.ts", "_l.value")
+    kept = changed.unionByName(points.filter(~F.col("on_change")))
+    last = last.join(newest.select(*P.SERIES), P.SERIES, "left_anti").unionByName(newest)
+    return O.pull_point_records(kept, service), last
 
 
 def pull_metric_stream(
@@ -154,54 +68,35 @@ def pull_metric_stream(
     details = O.catalogue_details(catalogue)
     cat = broadcast_if_small(catalogue)
     stream = sources.read_stream(spark, root, "symbol_samples", max_files_per_trigger)
+    lateness_us = int(lateness_s * 1_000_000)
+    cycle_us = F.col("cycle_ms") * 1000
+    cycle_end = (F.floor(F.unix_micros("ts") / cycle_us) + 1) * cycle_us
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        v = C.batch_version(batch_id)
-        open_rows = C.read_state(s, out, "open", v, OPEN_STATE)
-        series = C.read_state(s, out, "series", v, SERIES_STATE)
-        waiting = C.read_state(s, out, "waiting", v, WAITING_STATE)
-        records, rejects, late, kept_open, new_series, still = pull_batch(
-            batch.distinct(), cat, details, open_rows, series, waiting, lateness_s, service
-        )
-        C.write_batch(records, out, "records", batch_id)
-        C.write_batch(rejects, out, "rejects", batch_id)
-        C.write_batch(late, out, "late", batch_id)
-        C.write_state(kept_open, out, "open", v)
-        C.write_state(new_series, out, "series", v)
-        C.write_state(still, out, "waiting", v)
+        last = C.read_state(s, out, "last", batch_id, LAST_STATE)
+        waiting = C.read_state(s, out, "waiting", batch_id, WAITING_STATE)
+        seen = C.read_state(s, out, "seen", batch_id, SEEN_STATE).first()
+        arrived = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        before = seen.max_us if seen else None
+        top = max((us for us in (before, arrived) if us is not None), default=0)
+        bound = P.bound_samples(batch, cat).select(*WAITING_STATE.fieldNames())
+        is_late = F.lit(False) if before is None else F.unix_micros("ts") < before - lateness_us
+        C.write_batch(bound.filter(is_late), out, "late", batch_id)
+        pool = waiting.unionByName(bound.filter(~is_late)).distinct().persist()
+        ready = cycle_end <= top - lateness_us
+        points, last = _use(pool.filter(ready), last, details, service)
+        C.write_batch(points, out, "records", batch_id)
+        C.write_batch(P.rejects_of_bound(pool.filter(ready)), out, "rejects", batch_id)
+        C.write_state(last, out, "last", batch_id)
+        C.write_state(pool.filter(~ready), out, "waiting", batch_id)
+        C.write_state(s.createDataFrame([(top,)], SEEN_STATE), out, "seen", batch_id)
+        pool.unpersist()
 
     C.run_available(stream, process, out, "pull_metric_stream")
-    flush(spark, out, details, service)
+    waiting = C.read_state(spark, out, "waiting", None, WAITING_STATE)
+    points, _ = _use(waiting, C.read_state(spark, out, "last", None, LAST_STATE), details, service)
+    C.write_provisional(points, out, "records", "seen")
+    C.write_provisional(P.rejects_of_bound(waiting), out, "rejects", "seen")
     catalogue.unpersist()
-    return spark.read.parquet(f"{out}/records").select(*O.PULL_COLUMNS)
-
-
-def flush(spark: SparkSession, out: str, details: DataFrame, service: str) -> None:
-    """Use the waiting samples, emit every open bucket (end of the available capture) and store the emptied state."""
-    versions = C.latest_version(spark, out, "series")
-    if versions is None or versions % 2 == 1:
-        return
-    open_rows = C.read_state(spark, out, "open", versions + 1, OPEN_STATE)
-    series = C.read_state(spark, out, "series", versions + 1, SERIES_STATE)
-    waiting = C.read_state(spark, out, "waiting", versions + 1, WAITING_STATE)
-    # first the waiting samples, with the usual bucketing (newest bucket stays open) ...
-    rec1, open_rows, upd = _advance(waiting, open_rows, series, details, service)
-    series = _merge_series(series, upd).checkpoint()
-    open_rows = open_rows.checkpoint()
-    C.write_batch(rec1, out, "records", f"flush-{versions}-a")
-    # ... then every open bucket is closed
-    closed = P.cycle_sampled(open_rows.select(*POINT_COLS))
-    records, last = _emit(closed.select(*P.SERIES, "ts", "value", "sub_id"), series, details, service)
-    C.write_batch(records, out, "records", f"flush-{versions}-b")
-    upd = series.join(last, P.SERIES, "left").select(
-        *P.SERIES,
-        "max_ts",
-        F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
-        F.when(F.col("_l").isNotNull(), F.col("_l.value")).otherwise(F.col("last_value")).alias("last_value"),
-        (F.col("_l").isNotNull() | F.coalesce(F.col("emitted"), F.lit(False))).alias("emitted"),
-        (F.col("open_bucket") + 1).alias("open_bucket"),
-    )
-    C.write_state(spark.createDataFrame([], OPEN_STATE), out, "open", versions + 1)
-    C.write_state(spark.createDataFrame([], WAITING_STATE), out, "waiting", versions + 1)
-    C.write_state(upd, out, "series", versions + 1)
+    return C.read_with_provisional(spark, out, "records", "seen", O.PULL_COLUMNS)

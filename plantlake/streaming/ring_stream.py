@@ -14,7 +14,7 @@ held in state.
 Snapshots whose observed_ts is more than ``lateness`` behind the greatest
 observed_ts of earlier batches, or at or below their ring's last drained
 snap_seq, go to the late table.  When the available input is processed,
-:func:`flush` drains everything still waiting (the end of a bounded capture).
+everything still waiting is drained provisionally.
 State per version: cursors (last snap_seq and cursor per ring key), the
 waiting references, and the greatest observed_ts seen.
 """
@@ -97,14 +97,14 @@ def _reread(spark: SparkSession, root: str, ring: str, refs: DataFrame) -> DataF
     return src.join(broadcast_if_small(refs.select(*R.SNAP_KEY).distinct()), R.SNAP_KEY, "left_semi")
 
 
-def _release(spark, root, ring, out, build, service, released, cursors, batch_id):
-    """Drain the released references in snap_seq order per ring; write records and loss; return new cursors."""
+def _release(spark, root, ring, build, service, released, cursors, write):
+    """Drain the released references in snap_seq order per ring; ``write(rows, table)`` the records and loss; return new cursors."""
     snaps = _reread(spark, root, ring, released).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan, slots, _, new_cursors = drain_batch(spark, snaps, cursors, None, 0)
         slots = slots.persist(StorageLevel.DISK_ONLY)
-        C.write_batch(build(slots, service), out, "records", batch_id)
-        C.write_batch(R.loss_report(plan, slots).select(*LOSS_COLUMNS), out, "ring_loss", batch_id)
+        write(build(slots, service), "records")
+        write(R.loss_report(plan, slots).select(*LOSS_COLUMNS), "ring_loss")
         kept = cursors.join(new_cursors.select(*R.RING_KEY), R.RING_KEY, "left_anti").unionByName(new_cursors)
         kept = kept.checkpoint()
         slots.unpersist()
@@ -120,10 +120,9 @@ def drain_stream(spark: SparkSession, root: str, ring: str, job: str, build, col
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        v = C.batch_version(batch_id)
-        cursors = C.read_state(s, out, "cursors", v, CURSOR_STATE)
-        pending = C.read_state(s, out, "pending", v, PENDING_STATE)
-        seen = C.read_state(s, out, "seen", v, SEEN_STATE).first()
+        cursors = C.read_state(s, out, "cursors", batch_id, CURSOR_STATE)
+        pending = C.read_state(s, out, "pending", batch_id, PENDING_STATE)
+        seen = C.read_state(s, out, "seen", batch_id, SEEN_STATE).first()
         max_seen = seen[0] if seen else None
         refs = batch.select(*R.SNAP_KEY, "observed_ts").join(cursors, R.RING_KEY, "left")
         too_old = (F.col("observed_ts") < F.lit(max_seen) - lateness) if max_seen is not None else F.lit(False)
@@ -140,31 +139,17 @@ def drain_stream(spark: SparkSession, root: str, ring: str, job: str, build, col
             waiting = waiting.filter(~ready)
         else:
             released = waiting.limit(0)
-        cursors = _release(s, root, ring, out, build, service, released, cursors, batch_id)
-        C.write_state(waiting, out, "pending", v)
-        C.write_state(cursors, out, "cursors", v)
-        C.write_state(s.createDataFrame([(top,)], SEEN_STATE), out, "seen", v)
+        cursors = _release(s, root, ring, build, service, released, cursors, lambda df, table: C.write_batch(df, out, table, batch_id))
+        C.write_state(waiting, out, "pending", batch_id)
+        C.write_state(cursors, out, "cursors", batch_id)
+        C.write_state(s.createDataFrame([(top,)], SEEN_STATE), out, "seen", batch_id)
         refs.unpersist()
 
     C.run_available(stream, process, out, f"{job}-{abs(hash(out)) % 100000}")
-    flush(spark, root, ring, out, build, service)
-    if not C._fs_exists(spark, f"{out}/records"):
-        return spark.createDataFrame([], T.StructType([]))
-    return spark.read.parquet(f"{out}/records").select(*columns)
-
-
-def flush(spark: SparkSession, root: str, ring: str, out: str, build, service: str) -> None:
-    """Drain every waiting snapshot (end of the available capture) and store the emptied state."""
-    v = C.latest_version(spark, out, "cursors")
-    if v is None or v % 2 == 1:
-        return
-    pending = C.read_state(spark, out, "pending", v + 1, PENDING_STATE)
-    cursors = C.read_state(spark, out, "cursors", v + 1, CURSOR_STATE)
-    seen = C.read_state(spark, out, "seen", v + 1, SEEN_STATE)
-    cursors = _release(spark, root, ring, out, build, service, pending, cursors, f"flush-{v}")
-    C.write_state(spark.createDataFrame([], PENDING_STATE), out, "pending", v + 1)
-    C.write_state(seen, out, "seen", v + 1)
-    C.write_state(cursors, out, "cursors", v + 1)
+    pending = C.read_state(spark, out, "pending", None, PENDING_STATE)
+    cursors = C.read_state(spark, out, "cursors", None, CURSOR_STATE)
+    _release(spark, root, ring, build, service, pending, cursors, lambda df, table: C.write_provisional(df, out, table, "seen"))
+    return C.read_with_provisional(spark, out, "records", "seen", columns)
 
 
 def log_ring_stream(spark: SparkSession, root: str, service: str = REC.DEFAULT_SERVICE, lateness_s: float = DEFAULT_LATENESS_S, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -175,13 +160,3 @@ def log_ring_stream(spark: SparkSession, root: str, service: str = REC.DEFAULT_S
 def metric_ring_stream(spark: SparkSession, root: str, service: str = REC.DEFAULT_SERVICE, lateness_s: float = DEFAULT_LATENESS_S, max_files_per_trigger: int | None = None) -> DataFrame:
     """Push data points of the metric rings, drained as snapshot files arrive."""
     return drain_stream(spark, root, "metric", "metric_ring_stream", O.ring_metric_points, METRIC_RING_COLUMNS, service, lateness_s, max_files_per_trigger)
-
-
-def loss_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Loss rows both ring streams wrote for a capture folder."""
-    parts = []
-    for job in ("log_ring_stream", "metric_ring_stream"):
-        out = C.job_root(spark, job, root)
-        if C._fs_exists(spark, f"{out}/ring_loss"):
-            parts.append(f"{out}/ring_loss")
-    return parts

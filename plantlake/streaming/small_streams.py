@@ -2,8 +2,7 @@
 
 The heartbeat stream keeps per series the last used reading and the
 greatest ts seen, plus the readings still waiting out the lateness, as
-versioned state tables; a flush uses the waiting readings when the available
-input ends.
+versioned state tables.
 """
 
 from __future__ import annotations
@@ -15,133 +14,45 @@ from pyspark.sql import types as T
 from plantlake import sources
 from plantlake.operators import heartbeat as HB
 from plantlake.operators import records as REC
-from plantlake.operators.sequences import time_chunk, with_previous
-from plantlake.functions.timecols import MICROS_PER_DAY
 from plantlake.plans import ring_queries, syslog_queries
 from plantlake.streaming import common as C
 from plantlake.streaming import ring_stream
 
-HEARTBEAT_STATE = T.StructType(
-    [
-        T.StructField("net_id", T.StringType()),
-        T.StructField("ring", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("last_ts", T.TimestampType()),
-        T.StructField("last_ns", T.DecimalType(20, 0)),
-        T.StructField("max_ts", T.TimestampType()),
-    ]
-)
-GAUGE_SCHEMA = T.StructType(
-    [
-        T.StructField("net_id", T.StringType()),
-        T.StructField("ring", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("metric_name", T.StringType()),
-        T.StructField("unit", T.StringType()),
-    ]
-)
-
-
+SERIES_FIELDS = [T.StructField(name, T.StringType()) for name in HB.SERIES]
+READING_STATE = T.StructType(SERIES_FIELDS + [T.StructField("ts", T.TimestampType()), T.StructField("heartbeat_ns", T.DecimalType(20, 0))])
+CLOCK_STATE = T.StructType(SERIES_FIELDS + [T.StructField("max_ts", T.TimestampType())])
+GAUGE_COLUMNS = [*HB.SERIES, "ts", "value", "metric_name", "unit"]
 # entries already written: their fingerprint, and the greatest observed_ts (microseconds) known when they arrived
 SEEN_SCHEMA = T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("clock", T.LongType()), T.StructField("batch", T.LongType())])
 
-WAITING_STATE = T.StructType(
-    [
-        T.StructField("net_id", T.StringType()),
-        T.StructField("ring", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("heartbeat_ns", T.DecimalType(20, 0)),
-    ]
-)
-
-
-def _emit_gauge(released: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gauge rows of released readings (seeded with each series' last released reading) and the new last reading."""
-    valid = released.filter(F.col("heartbeat_ns").isNotNull() & (F.col("heartbeat_ns") != 0)).withColumn("_carried", F.lit(False))
-    carried = state.filter(F.col("last_ts").isNotNull()).join(valid.select(*HB.SERIES).distinct(), HB.SERIES).select(
-        *HB.SERIES, F.col("last_ts").alias("ts"), F.col("last_ns").alias("heartbeat_ns"), F.lit(True).alias("_carried")
-    )
-    v = valid.unionByName(carried).withColumn("value", HB.seconds_of(F.col("heartbeat_ns"))).withColumn("_seen", F.lit(True))
-    p = with_previous(v, HB.SERIES, ["ts", "heartbeat_ns"], ["value", "_seen"], time_chunk("ts", MICROS_PER_DAY))
-    gauge = p.filter(~F.col("_carried") & (F.col("prev__seen").isNull() | (F.col("value") != F.col("prev_value")))).select(
-        *HB.SERIES, "ts", "value", F.lit(HB.GAUGE_NAME).alias("metric_name"), F.lit(HB.GAUGE_UNIT).alias("unit")
-    )
-    last = valid.groupBy(*HB.SERIES).agg(F.max(F.struct("ts", "heartbeat_ns")).alias("_l"))
-    return gauge, last
-
-
-def _merge_state(state: DataFrame, last: DataFrame, tops: DataFrame) -> DataFrame:
-    touched = last.select(*HB.SERIES).unionByName(tops.select(*HB.SERIES)).distinct()
-    j = touched.join(state, HB.SERIES, "left").join(last, HB.SERIES, "left").join(tops, HB.SERIES, "left")
-    upd = j.select(
-        *HB.SERIES,
-        F.coalesce(F.col("_l.ts"), F.col("last_ts")).alias("last_ts"),
-        F.when(F.col("_l").isNotNull(), F.col("_l.heartbeat_ns")).otherwise(F.col("last_ns")).alias("last_ns"),
-        F.greatest(F.col("_m"), F.col("max_ts")).alias("max_ts"),
-    )
-    return state.join(touched, HB.SERIES, "left_anti").unionByName(upd)
-
 
-def heartbeat_batch(readings: DataFrame, state: DataFrame, waiting: DataFrame, lateness_s: float):
-    """(gauge rows, late rows, new state, still waiting) of one micro-batch.
-
-    Readings wait until their series' greatest ts is more than ``lateness``
-    past them, then are used in (ts, heartbeat_ns) order.
-    """
-    lateness = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-    d = readings.select(*HB.SERIES, "ts", "heartbeat_ns").distinct().join(state, HB.SERIES, "left")
-    too_old = F.col("max_ts").isNotNull() & (F.col("ts") < F.col("max_ts") - lateness)
-    behind = F.col("last_ts").isNotNull() & (F.struct("ts", "heartbeat_ns") <= F.struct(F.col("last_ts").alias("ts"), F.col("last_ns").alias("heartbeat_ns")))
-    d = d.withColumn("late_reason", F.when(too_old, F.lit("late")).when(behind, F.lit("behind")))
-    late = d.filter(F.col("late_reason").isNotNull()).select(*HB.SERIES, "ts", "heartbeat_ns", "late_reason")
-    fresh = d.filter(F.col("late_reason").isNull()).select(*WAITING_STATE.fieldNames())
-    tops = fresh.groupBy(*HB.SERIES).agg(F.max("ts").alias("_m"))
-    pool = waiting.unionByName(fresh).distinct()
-    limit = pool.join(tops, HB.SERIES, "left").join(state.select(*HB.SERIES, "max_ts"), HB.SERIES, "left")
-    limit = limit.withColumn("_top", F.greatest(F.col("_m"), F.col("max_ts")))
-    ready = F.col("ts") < F.col("_top") - lateness
-    released = limit.filter(ready).select(*WAITING_STATE.fieldNames())
-    still = limit.filter(~ready).select(*WAITING_STATE.fieldNames())
-    gauge, last = _emit_gauge(released, state)
-    return gauge, late, _merge_state(state, last, tops), still
+def _gauge(released: DataFrame, last: DataFrame) -> DataFrame:
+    """Gauge rows of released readings, compared with the last reading used before them."""
+    return C.since_release(HB.gauge(last.unionByName(released)), released, HB.SERIES)
 
 
 def heartbeat_gauge_stream(spark: SparkSession, root: str, lateness_s: float = 3600, max_files_per_trigger: int | None = None) -> DataFrame:
     """Heartbeat gauge as readings arrive: readings wait out the lateness, then are used in ts order per series."""
     out = C.job_root(spark, "heartbeat_gauge_stream", root)
-    stream = sources.read_stream(spark, root, "heartbeats", max_files_per_trigger)
+    stream = sources.read_stream(spark, root, "heartbeats", max_files_per_trigger).select(*READING_STATE.fieldNames())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        v = C.batch_version(batch_id)
-        state = C.read_state(s, out, "series", v, HEARTBEAT_STATE)
-        waiting = C.read_state(s, out, "waiting", v, WAITING_STATE)
-        gauge, late, new_state, still = heartbeat_batch(batch, state, waiting, lateness_s)
-        C.write_batch(gauge, out, "gauge", batch_id)
+        last = C.read_state(s, out, "last", batch_id, READING_STATE)
+        waiting = C.read_state(s, out, "waiting", batch_id, READING_STATE)
+        clock = C.read_state(s, out, "clock", batch_id, CLOCK_STATE)
+        released, waiting, late, clock = C.split_by_lateness(batch, waiting, clock, HB.SERIES, lateness_s)
+        newest = HB.valid_readings(last.unionByName(released)).groupBy(*HB.SERIES).agg(F.max(F.struct("ts", "heartbeat_ns")).alias("_l"))
+        C.write_batch(_gauge(released, last), out, "gauge", batch_id)
         C.write_batch(late, out, "late", batch_id)
-        C.write_state(new_state, out, "series", v)
-        C.write_state(still, out, "waiting", v)
+        C.write_state(newest.select(*HB.SERIES, "_l.*"), out, "last", batch_id)
+        C.write_state(waiting, out, "waiting", batch_id)
+        C.write_state(clock, out, "clock", batch_id)
 
     C.run_available(stream, process, out, "heartbeat_gauge_stream")
-    _flush_heartbeats(spark, out)
-    return C.read_output(spark, out, "gauge", GAUGE_SCHEMA).select(*GAUGE_SCHEMA.fieldNames())
-
-
-def _flush_heartbeats(spark: SparkSession, out: str) -> None:
-    """Use every waiting reading (end of the available capture) and store the emptied state."""
-    v = C.latest_version(spark, out, "series")
-    if v is None or v % 2 == 1:
-        return
-    state = C.read_state(spark, out, "series", v + 1, HEARTBEAT_STATE)
-    waiting = C.read_state(spark, out, "waiting", v + 1, WAITING_STATE)
-    gauge, last = _emit_gauge(waiting, state)
-    C.write_batch(gauge, out, "gauge", f"flush-{v}")
-    tops = waiting.groupBy(*HB.SERIES).agg(F.max("ts").alias("_m"))
-    C.write_state(_merge_state(state, last, tops), out, "series", v + 1)
-    C.write_state(spark.createDataFrame([], WAITING_STATE), out, "waiting", v + 1)
+    waiting, last = (C.read_state(spark, out, name, None, READING_STATE) for name in ("waiting", "last"))
+    C.write_provisional(_gauge(waiting, last), out, "gauge", "clock")
+    return C.read_with_provisional(spark, out, "gauge", "clock", GAUGE_COLUMNS)
 
 
 def syslog_classify_stream(spark: SparkSession, root: str, lateness_s: float = 12 * 3600, service: str = REC.DEFAULT_SERVICE, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -172,23 +83,25 @@ def syslog_classify_stream(spark: SparkSession, root: str, lateness_s: float = 1
 
 
 def overflow_total_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running overflow totals per ring over the loss rows the streaming drains write."""
+    """Running overflow totals per ring over the loss rows the streaming drains write.
+
+    The table of totals counts loss rows that are final; the returned totals add
+    those of snapshots still waiting, as the drains' own results do.
+    """
     ring_stream.log_ring_stream(spark, root)
     ring_stream.metric_ring_stream(spark, root)
     out = C.job_root(spark, "overflow_total_stream", root)
-    paths = ring_stream.loss_rows(spark, root)
-    loss_schema = spark.read.parquet(paths[0]).drop("batch").schema
-    streams = [spark.readStream.schema(loss_schema).parquet(p) for p in paths]
-    loss = streams[0]
-    for st in streams[1:]:
-        loss = loss.unionByName(st)
-    totals = ring_queries.overflow_totals_of(loss)
+    drains = [C.job_root(spark, job, root) for job in ("log_ring_stream", "metric_ring_stream")]
+    waiting = [C.read_provisional(spark, drain, "ring_loss", "seen") for drain in drains]
+    parts = ring_queries.overflow_parts(waiting[0].unionByName(waiting[1]))
+    final = [spark.readStream.schema(waiting[0].schema).parquet(f"{drain}/ring_loss") for drain in drains]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/totals")
 
     q = (
-        totals.writeStream.queryName("overflow_total_stream")
+        ring_queries.overflow_parts(final[0].unionByName(final[1]))
+        .writeStream.queryName("overflow_total_stream")
         .outputMode("complete")
         .foreachBatch(process)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -196,4 +109,4 @@ def overflow_total_stream(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/totals")
+    return ring_queries.overflow_totals_of(C.read_output(spark, out, "totals", parts.schema).unionByName(parts))

@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,34 @@ def test_logger_stream_keeps_old_entries_and_resumes(spark, sf001):
     assert same_rows(got, jobs.all_log_records(spark, sf001).filter(F.col("record_source") == "logger"))
 
 
+@pytest.mark.parametrize(
+    "name,time,options,stream,batch",
+    [
+        ("heartbeats", "ts", {"lateness_s": 8 * 3600}, small_streams.heartbeat_gauge_stream, heartbeat_queries.heartbeat_gauge),
+        ("state_polls", "ts", {"lateness_s": 8 * 3600}, event_stream.state_event_stream, jobs.lifecycle_event_ingest),
+        ("symbol_samples", "ts", {}, pull_stream.pull_metric_stream, jobs.pull_metric_ingest),
+        ("ring_snapshots", "observed_ts", {}, ring_stream.log_ring_stream, jobs.log_ring_ingest),
+        ("ring_snapshots", "observed_ts", {}, small_streams.overflow_total_stream, ring_queries.overflow_totals),
+    ],
+)
+def test_resumed_stream_uses_rows_within_the_lateness(spark, sf001, name, time, options, stream, batch):
+    """After a stop, rows arrive that are older than the newest one before it, but within the lateness."""
+    t = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+    us = np.array(t.column(time).cast("timestamp[us]").cast("int64"))
+    middle = int(np.median(us))
+    waiting = np.flatnonzero((us <= middle) & (us > middle - 7 * 3600 * 1_000_000))
+    second = us > middle
+    second[waiting[::2]] = True
+    assert len(waiting) > 1
+    root = tempfile.mkdtemp(prefix="plantlake-stream-")
+    os.makedirs(os.path.join(root, f"{name}.parquet"))
+    os.symlink(os.path.join(sf001, "subscriptions.parquet"), os.path.join(root, "subscriptions.parquet"))
+    for part, rows in (("first", ~second), ("second", second)):
+        pq.write_table(t.filter(rows), os.path.join(root, f"{name}.parquet", f"{part}.parquet"))
+        got = stream(spark, root, **options)
+        assert same_rows(got, batch(spark, root))
+
+
 def test_ring_stream_waits_for_out_of_order_snapshots(spark, sf001):
     """Files arrive out of order; a lateness covering the swap lets the drain restore snap_seq order."""
     t = pq.read_table(os.path.join(sf001, "ring_snapshots.parquet")).sort_by([("observed_ts", "ascending")])
