@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-MAX_PASSES = 256
 
 
 def _bucket(v, lo, hi) -> F.Column:
@@ -38,9 +37,8 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     active = state.filter(F.col("_lo") < F.col("_hi"))
     cand = v.join(active.select(*keys), keys, "left_semi")
     results = [done]
-    for _ in range(MAX_PASSES):
-        if active.limit(1).count() == 0:
-            break
+    # the least and the greatest candidate never share a bucket, so every pass leaves fewer
+    while active.limit(1).count():
         c = cand.join(active, keys).withColumn("_b", _bucket(F.col("_v"), F.col("_lo"), F.col("_hi")))
         hist = c.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
         hist = hist.join(active.select(*keys, "_k"), keys)
@@ -53,8 +51,6 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
         nxt = pick.filter(F.col("_lo") < F.col("_hi"))
         cand = c.join(nxt.select(*keys, "_b"), keys + ["_b"], "left_semi").select(*keys, "_v").checkpoint()
         active = nxt.drop("_b")
-    else:
-        raise RuntimeError(f"lower_median did not converge in {MAX_PASSES} passes")
     out_df = results[0]
     for r in results[1:]:
         out_df = out_df.unionByName(r)

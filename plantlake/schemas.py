@@ -117,6 +117,32 @@ CLIENT_LOGS = T.StructType(
     ]
 )
 
+RECEIVERS = T.StructType(
+    [
+        T.StructField("service_name", T.StringType()),
+        T.StructField("net_id", T.StringType()),
+        T.StructField("router_addr", T.StringType()),
+        T.StructField("logs", T.BooleanType()),
+        T.StructField("metrics", T.BooleanType()),
+        T.StructField("plc_state_changes", T.BooleanType()),
+        T.StructField("connection_events", T.BooleanType()),
+        T.StructField("system_logger", T.BooleanType()),
+        T.StructField("log_ring_enabled", T.BooleanType()),
+        T.StructField("log_ring_cycle_ms", T.LongType()),
+        T.StructField("ring_overflows", T.BooleanType()),
+    ]
+)
+
+HEAD_NOTIFICATIONS = T.StructType(
+    [
+        T.StructField("net_id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ring", T.StringType()),
+        T.StructField("notified_ts", T.TimestampType()),
+        T.StructField("head", T.LongType()),
+    ]
+)
+
 TABLES = {
     "ring_snapshots": RING_SNAPSHOTS,
     "symbol_samples": SYMBOL_SAMPLES,
@@ -126,4 +152,7 @@ TABLES = {
     "heartbeats": HEARTBEATS,
     "symbols": SYMBOLS,
     "client_logs": CLIENT_LOGS,
+    "receivers": RECEIVERS,
+    "head_notifications": HEAD_NOTIFICATIONS,
+    "heartbeat_history": HEARTBEATS,
 }

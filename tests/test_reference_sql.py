@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from plantlake.plans import capture_queries as cap
 from plantlake.plans import client_queries as cl
 from plantlake.plans import event_queries as ev
 from plantlake.plans import heartbeat_queries as hb
@@ -57,6 +58,11 @@ CASES = {
     "counter_increase": (pull.counter_increase, pull.COUNTER_INCREASE_SQL),
     "metric_outliers": (pull.metric_outliers, pull.METRIC_OUTLIERS_SQL),
     "ring_read_cursor": (ring.ring_read_cursor, ring.RING_READ_CURSOR_SQL),
+    "subscription_cycle_drift": (cap.subscription_cycle_drift, cap.SUBSCRIPTION_CYCLE_DRIFT_SQL),
+    "heartbeat_restart_detection": (cap.heartbeat_restart_detection, cap.HEARTBEAT_RESTART_DETECTION_SQL),
+    "metrics_by_plc_state": (cap.metrics_by_plc_state, cap.METRICS_BY_PLC_STATE_SQL),
+    "ring_read_latency": (cap.ring_read_latency, cap.RING_READ_LATENCY_SQL),
+    "ring_capture_coverage": (cap.ring_capture_coverage, cap.RING_CAPTURE_COVERAGE_SQL),
     "snapshot_gaps": (ring.snapshot_gaps, ring.SNAPSHOT_GAPS_SQL),
 }
 
