@@ -7,6 +7,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantlake.llm import backoff, decontaminate, jaccard, licences, mixing, quality, sharding, token_counts, token_files, toxicity
@@ -145,6 +146,16 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_token_digests(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_words_of_earlier_slices_keep_their_ids(monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    alone = lambda words: [token_files._encoder(file).tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 5)
+    encoder = token_files.WordEncoder(token_files._encoder(file).tokenizer)
+    for words in (["pump", "valve"], [], ["motor", "pump", "a\x01b", "überdruck"], ["valve", "überdruck", "x"], ["x", "pump"]):
+        ids, sizes = encoder.encode(pa.array(words, pa.string()))
+        assert [list(part) for part in np.split(ids, np.cumsum(sizes))[:-1]] == alone(words)
+
+
 def test_token_ranges_decode_alone():
     ids = np.random.default_rng(3).integers(0, 6, 5000).astype("u4")
     grammar, symbols, one = token_files.Grammar(), ids, np.zeros(5000, "i1")
