@@ -1,17 +1,17 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule rejects a document when a share measured on its text exceeds a
-cutoff.  Per language, every cutoff of a fixed grid is tested on the labelled
-good documents: it may be used only if an exact binomial test shows that it
-rejects at most a stated share of them, with the error probability divided by
-the number of tests.  Among certified cutoffs the one that best separates bad
-from good labels is taken; without one, the rule does not apply.
+cutoff.  The cutoffs are tightened step by step; per language, an exact binomial
+test on labelled good documents must show at every step that all rules together
+reject at most a stated share of them, and the last step that passes is used.
+Languages with few labels use cutoffs certified on all languages together.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from plantlake.sources import table_path
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+ORDERING = 5  # one in so many good labels sets the order of the tests
 CUTOFFS = {
     "symbol_share": (0.1, 0.2, 0.3, 0.5, 1.0),
     "exclamation_share": (0.2, 0.3, 0.5, 1.0, 1.5),
@@ -90,30 +91,71 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n, F.lit(1.0)).otherwise(F.exp(top + F.log(total)))
 
 
-def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = 0.01, error: float = 0.05) -> DataFrame:
-    """Per stratum (``_stratum``), one column per rule with its certified cutoff, null where none is.
+def _tightened(levels: np.ndarray, bad: np.ndarray, good: np.ndarray) -> list[tuple[int, ...]]:
+    """Combined cutoffs from the loosest on, each tightening one rule by one cutoff; cheapest gains first.
 
-    ``labelled`` has the measured shares and the boolean column ``good``.
-    Together the rules reject at most ``max_false_rejection`` of a stratum's
-    good documents, for all strata at once with probability 1 - ``error``.
+    Row ``k`` stands for ``bad[k]`` bad and ``good[k]`` good documents that
+    exceed the first ``levels[k, r]`` cutoffs of rule ``r``.  A combination
+    holds the number of the cutoff in use per rule; one past the last is none.
     """
-    risk = max_false_rejection / len(CUTOFFS)
-    seen = labelled.withColumn("_stratum", F.coalesce(F.col(stratum), F.lit(""))).groupBy("_stratum")
-    rejected = {(m, i): (F.col(m) > c) for m, cuts in CUTOFFS.items() for i, c in enumerate(cuts)}
-    counts = seen.agg(
-        F.count_if(F.col(good)).cast("int").alias("_good"),
-        *[F.count_if(r & F.col(good)).cast("int").alias(f"_g_{m}_{i}") for (m, i), r in rejected.items()],
-        *[F.count_if(r & ~F.col(good)).cast("int").alias(f"_b_{m}_{i}") for (m, i), r in rejected.items()],
-    )
-    tests = counts.select("*", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("rule"), F.lit(float(c)).alias("cutoff"), F.col(f"_g_{m}_{i}").alias("wrong"), F.col(f"_b_{m}_{i}").alias("right"))
-        for m, cuts in CUTOFFS.items() for i, c in enumerate(cuts)
-    ])).alias("t")).select("_stratum", "_good", "t.*")
-    strata = counts.agg(F.count(F.lit(1)).alias("_strata"))
-    allowed = F.lit(error) / (F.col("_strata") * sum(map(len, CUTOFFS.values())))
-    passed = tests.join(F.broadcast(strata)).filter((F.col("wrong") < F.col("_good") * risk) & (F.col("right") > 0)).filter(binomial_tail(F.col("wrong"), F.col("_good"), risk) <= allowed)
-    best = F.max_by("cutoff", F.struct((F.col("right") - F.col("wrong")).alias("gain"), F.col("cutoff").alias("c")))
-    return passed.groupBy("_stratum").pivot("rule", list(CUTOFFS)).agg(best)
+    sizes = [len(c) for c in CUTOFFS.values()]
+    now, path = tuple(sizes), []
+    while True:
+        new = ~(levels > now).any(axis=1)
+        options = []
+        for r in range(len(sizes)):
+            for i in range(now[r]):
+                more = new & (levels[:, r] > i)
+                right, wrong = bad[more].sum(), good[more].sum()
+                if right > wrong:
+                    options.append((wrong / right, -right, -i, r))
+        if not options:
+            return path
+        _, _, i, r = min(options)
+        for k in range(now[r] - 1, -i - 1, -1):
+            now = (*now[:r], k, *now[r + 1 :])
+            path.append(now)
+
+
+def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = 0.01, error: float = 0.05) -> dict[str | None, dict[str, float]]:
+    """Cutoff of each rule per stratum, infinite where it does not apply; None has those for all other strata.
+
+    ``labelled`` has ``doc_id``, the measured shares and the boolean column
+    ``good``.  Bad documents and a fifth of the good ones, by a hash of the id,
+    set the order in which the rules are tightened; the other good ones test
+    it.  As testing stops at the first failure, the number of cutoffs costs no
+    error probability.  With probability 1 - ``error`` for all at once, the
+    rules together reject at most ``max_false_rejection`` of the good
+    documents of each stratum that certified its cutoffs itself, and of those
+    of all strata for the pooled cutoffs.  A stratum uses pooled cutoffs where
+    they go further than its own and its own good labels do not speak against them.
+    """
+    level = [sum((F.col(m) > c).cast("int") for c in cuts).alias(f"_{m}") for m, cuts in CUTOFFS.items()]
+    ordering = F.pmod(F.xxhash64(F.lit("order"), F.col("doc_id")), F.lit(ORDERING)) == 0
+    keys = labelled.select(F.coalesce(F.col(stratum), F.lit("")).alias("_stratum"), F.when(~F.col(good), 0).when(ordering, 1).otherwise(2).alias("_use"), *level)
+    # at most a few thousand rows per stratum, however many labels there are
+    rows = keys.groupBy(*keys.columns).count().collect()
+    none = dict.fromkeys(CUTOFFS, math.inf)
+    if not rows:
+        return {None: none}
+    names, use, n = np.array([r[0] for r in rows], object), np.array([r[1] for r in rows]), np.array([r["count"] for r in rows])
+    levels = np.array([r[2:-1] for r in rows])
+    path = _tightened(levels, n * (use == 0), n * (use == 1) * ORDERING)
+    strata = {None: use == 2} | {s: (use == 2) & (names == s) for s in sorted(set(names))}
+    size = {s: int(n[at].sum()) for s, at in strata.items()}
+    wrong = {s: [int(n[at & (levels > cuts).any(axis=1)].sum()) for cuts in path] for s, at in strata.items()}
+    tests = [(s, k, w, size[s]) for s in strata for k, w in enumerate(wrong[s]) if w < size[s] * max_false_rejection]
+    tail = binomial_tail(F.col("w"), F.col("n"), max_false_rejection)
+    frame = labelled.sparkSession.createDataFrame(tests, "s string, k int, w int, n int")
+    passed = {(r["s"], r["k"]) for r in frame.filter(tail <= error / len(strata)).collect()}
+    until = lambda holds: next((k for k in range(len(path)) if not holds(k)), len(path))
+    pooled = until(lambda k: (None, k) in passed)
+    out = {}
+    for s in strata:
+        own = until(lambda k, s=s: (s, k) in passed)
+        steps = max(own, min(pooled, until(lambda k, s=s: wrong[s][k] <= size[s] * max_false_rejection)))
+        out[s] = {m: (*map(float, cuts), math.inf)[i] for (m, cuts), i in zip(CUTOFFS.items(), path[steps - 1], strict=True)} if steps else none
+    return out
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01) -> DataFrame:
@@ -125,12 +167,14 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: fl
     """
     m = measured(docs).drop("text").checkpoint()
     known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("_is_good"))
-    # one row per language that has hundreds of good labels: never more than a small part of the labels
-    cuts = F.broadcast(certified_cutoffs(m.filter(~F.col("base_failed")).join(known, "doc_id"), "lang", "_is_good", max_false_rejection).select("_stratum", *[F.col(c).alias(f"_cut_{c}") for c in CUTOFFS]))
+    cuts = certified_cutoffs(m.filter(~F.col("base_failed")).join(known, "doc_id"), "lang", "_is_good", max_false_rejection)
+    others = cuts.pop(None)
+    # one row per labelled language, as the driver already held them
+    table = F.broadcast(docs.sparkSession.createDataFrame([(s, *c.values()) for s, c in cuts.items()], ", ".join(["_stratum string", *[f"_cut_{c} double" for c in CUTOFFS]])))
     exceeds = F.lit(False)
     for c in CUTOFFS:
-        exceeds = exceeds | F.coalesce(F.col(c) > F.col(f"_cut_{c}"), F.lit(False))
-    out = m.join(cuts, F.coalesce(F.col("lang"), F.lit("")) == F.col("_stratum"), "left")
+        exceeds = exceeds | (F.col(c) > F.coalesce(F.col(f"_cut_{c}"), F.lit(others[c])))
+    out = m.join(table, F.coalesce(F.col("lang"), F.lit("")) == F.col("_stratum"), "left")
     return out.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop("_stratum", *[f"_cut_{c}" for c in CUTOFFS])
 
 

@@ -96,6 +96,16 @@ def test_quality_counts_and_certified_rules(spark, docs, empty, labels):
     assert sorted(r.doc_id for r in kept) == list(range(3000))
 
 
+def test_quality_rules_apply_with_few_labels(spark):
+    # made up: 4 languages with 400 good texts and 40 full of symbols each, and one without labels
+    plain, noise = " ".join(f"w{i}" for i in range(20)), " ".join(f"#{k}*" for k in range(20))
+    rows = [(i, noise if i % 11 == 0 else f"{plain} t{i}", f"l{i // 440}") for i in range(1800)]
+    many = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    known = many.filter("doc_id < 1760").selectExpr("doc_id", "int(doc_id % 11 > 0) as quality")
+    kept = quality.quality_verdicts(many, known).filter("kept").select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == [i for i in range(1800) if i % 11]
+
+
 def test_binomial_tail(spark):
     from math import comb
 
