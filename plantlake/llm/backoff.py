@@ -1,7 +1,7 @@
-"""Stupid-backoff scores of documents under a bigram model of the whole corpus.
+"""Stupid-backoff scores of documents under a trigram model of the whole corpus.
 
-Each slice of the documents sends its distinct words and word pairs with their
-counts to parts of the hash space.  There the corpus counts are summed, and
+Each slice of the documents sends its distinct words, word pairs and triples with
+their counts to parts of the hash space.  There the corpus counts are summed, and
 each slice gets back those of its own n-grams, to be joined to the words of its
 documents.  A document is scored by the counts of all other documents, so
 repeating itself does not make it likely.
@@ -22,8 +22,8 @@ from plantlake.llm.words import from_low48, from_planes, hash_part, low48, mixed
 from plantlake.sources import table_path
 
 BACKOFF = 0.4
-SLICE = 10 << 20
-TOKENS_PER_PART = 1_500_000
+SLICE = 6 << 20
+TOKENS_PER_PART = 1_000_000
 TOTAL = np.uint64(0x5A5A_0000_1234_5678)
 NO_ID = -(1 << 63)
 
@@ -42,10 +42,10 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
 
-def _pairs(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose next word belongs to the same text, and the hashes of these word pairs."""
-    at = np.flatnonzero(text[:-1] == text[1:])
-    return at, window_hashes(words, 2)[at]
+def _runs(words: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where ``width`` words of the same text begin, and the hashes of these runs."""
+    at = np.flatnonzero(text[: 1 - width] == text[width - 1 :])
+    return at, window_hashes(words, width)[at]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]):
@@ -64,9 +64,10 @@ def _counted(parts: int):
         for at, piece in _slices(batches):
             w = split_words(piece.column("text"), lower=True)
             hashes = w.hashes()
-            pairs, n = np.unique(_pairs(hashes[w.codes], w.text_of_word())[1], return_counts=True)
-            grams = np.concatenate([hashes, pairs, [TOTAL]]).astype("u8")
-            counts = np.concatenate([np.bincount(w.codes, minlength=len(hashes)), n, [len(w.codes)]]).astype("u4")
+            words, text = hashes[w.codes], w.text_of_word()
+            (pairs, n_pairs), (triples, n_triples) = (np.unique(_runs(words, text, k)[1], return_counts=True) for k in (2, 3))
+            grams = np.concatenate([hashes, pairs, triples, [TOTAL]]).astype("u8")
+            counts = np.concatenate([np.bincount(w.codes, minlength=len(hashes)), n_pairs, n_triples, [len(w.codes)]]).astype("u4")
             part = hash_part(grams, parts)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts))
@@ -135,14 +136,19 @@ def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
     n_total = corpus(np.array([TOTAL]))[0] - sizes[text].astype("i8")
     single = corpus(hashes)[codes] - _own(text, codes, max(1, len(hashes))) if len(codes) else np.empty(0, "i8")
     log = np.log(np.maximum(single, 1)) - np.log(np.maximum(n_total, 1))
-    backed = np.ones(len(codes), bool)
-    at, pairs = _pairs(hashes[codes], text) if len(codes) else (np.empty(0, "i8"), np.empty(0, "u8"))
-    if len(at):
-        distinct, which = np.unique(pairs, return_inverse=True)
-        both = corpus(distinct)[which] - _own(text[at], which, len(distinct))
-        log[at + 1] = np.where(both > 0, np.log(np.maximum(both, 1)) - np.log(np.maximum(single[at], 1)), math.log(BACKOFF) + log[at + 1])
-        backed[at + 1] = both <= 0
-    backed[np.cumsum(sizes)[sizes > 0] - sizes[sizes > 0]] = False  # a first word has no pair to back off from
+    backed = np.zeros(len(codes), bool)  # a first word has nothing to back off from
+    context = single
+    for width in (2, 3):
+        at, runs = _runs(hashes[codes], text, width)
+        if not len(at):
+            break
+        distinct, which = np.unique(runs, return_inverse=True)
+        seen = corpus(distinct)[which] - _own(text[at], which, len(distinct))
+        last = at + width - 1
+        log[last] = np.where(seen > 0, np.log(np.maximum(seen, 1)) - np.log(np.maximum(context[at], 1)), math.log(BACKOFF) + log[last])
+        backed[last] = seen <= 0
+        context = np.zeros(len(codes), "i8")
+        context[at] = seen
     add = lambda x: np.bincount(text, weights=x, minlength=len(sizes)).astype("f8")
     return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_words": sizes.astype("i8"), "n_backed_off": add(backed).astype("i8"), "log_score": add(log)})
 
@@ -150,9 +156,11 @@ def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
 def language_scores(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_backed_off, log_score, mean_log_score) for every row of ``docs``.
 
-    ``log_score`` sums over the words the natural logarithm of c(v w) / c(v),
-    or where no other document has the pair, of 0.4 c(w) / N; first words
-    count c(w) / N.  Words compare without case of A-Z; a word that no other
+    ``log_score`` sums over the words the natural logarithm of
+    c(u v w) / c(u v), or where no other document has the triple, of
+    0.4 c(v w) / c(v), or without the pair too, of 0.16 c(w) / N.  Second words
+    start with the pair and first words count c(w) / N.  ``n_backed_off``
+    counts the words whose longest run no other document has.  Words compare without case of A-Z; a word that no other
     document has counts as one occurrence.  Texts without words score 0 and
     have a null mean.  Two scans must see the same rows in the same files, so
     ``docs`` should be a stored table.

@@ -217,19 +217,29 @@ def test_language_scores(docs, empty):
     texts = [WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})) for t in TEXTS]
     one = collections.Counter(w for t in texts for w in t)
     two = collections.Counter(p for t in texts for p in zip(t, t[1:]))
+    three = collections.Counter(p for t in texts for p in zip(t, t[1:], t[2:]))
     for r in backoff.language_scores(docs).collect():
         t = texts[r.doc_id]
-        own1, own2, total = collections.Counter(t), collections.Counter(zip(t, t[1:])), 0.0
+        own1, own2, own3, total = collections.Counter(t), collections.Counter(zip(t, t[1:])), collections.Counter(zip(t, t[1:], t[2:])), 0.0
         for i, w in enumerate(t):
             p = log(max(one[w] - own1[w], 1) / (sum(one.values()) - len(t)))
             if i:
                 n = two[t[i - 1], w] - own2[t[i - 1], w]
                 p = log(n / max(1, one[t[i - 1]] - own1[t[i - 1]])) if n > 0 else log(0.4) + p
+            if i > 1:
+                n = three[t[i - 2], t[i - 1], w] - own3[t[i - 2], t[i - 1], w]
+                p = log(n / (two[t[i - 2], t[i - 1]] - own2[t[i - 2], t[i - 1]])) if n > 0 else log(0.4) + p
             total += p
         assert r.n_words == len(t) and r.log_score == pytest.approx(total)
     assert backoff.language_scores(empty).count() == 0
 
 
+def test_salad_of_common_pairs_scores_below_fluent_text(spark):
+    rows = [*enumerate(["a b c", "x b d"] * 20), (100, "a b c"), (101, "a b d")]
+    got = {r.doc_id: r.log_score for r in backoff.language_scores(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[100] > got[101] + 1
+
+
 def test_running_totals(spark):
     rows = spark.createDataFrame([(i, i % 2, i) for i in range(100)], "i int, k int, n long")
     got = {r.i: r.before for r in with_running_totals(rows, ["i"], {"before": "n"}, ["k"]).collect()}
