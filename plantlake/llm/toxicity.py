@@ -40,8 +40,12 @@ def sentences(w: Words) -> np.ndarray:
     return np.unique(starts[starts < len(w.codes)])
 
 
-def sentence_scores(w: Words, starts: np.ndarray, feats: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
-    return (np.add.reduceat(weights[feats].sum(axis=1)[w.codes], starts) if len(starts) else np.empty(0)) + bias
+def sentence_scores(w: Words, starts: np.ndarray, feats: np.ndarray, weights: np.ndarray, bias: float, telling: np.ndarray) -> np.ndarray:
+    """Log-odds of each sentence; minus infinity without a ``telling`` feature, so plain sentences never add up."""
+    if not len(starts):
+        return np.empty(0)
+    z = np.add.reduceat(weights[feats].sum(axis=1)[w.codes], starts) + bias
+    return np.where(np.logical_or.reduceat(telling[feats].any(axis=1)[w.codes], starts), z, -np.inf)
 
 
 def _softplus(z: np.ndarray) -> np.ndarray:
@@ -68,7 +72,7 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60, rate: float = 0.2, bias: float = -9.0) -> tuple[np.ndarray, float]:
     """Weights that maximise the likelihood of the labels under noisy-or (Adam, fixed start).
 
-    The bias is given: so low that a text of thousands of plain sentences stays below one half.
+    The bias is given: so low that a sentence needs clear evidence.
     """
     w = split_words(pa.array(texts, pa.string()))
     starts, feats = sentences(w), features(w)
@@ -78,7 +82,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60, rate: float = 0.2
     weights, m, v = np.zeros(1 << BITS), np.zeros(1 << BITS), np.zeros(1 << BITS)
     balance = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     for t in range(1, rounds + 1):
-        z = sentence_scores(w, starts, feats, weights, bias)
+        z = sentence_scores(w, starts, feats, weights, bias, useful)
         total = np.bincount(doc, weights=_softplus(z), minlength=len(texts))
         slope = balance * np.where(toxic, -np.exp(-total) / np.maximum(-np.expm1(-total), 1e-9), 1.0)
         g = slope[doc] * sigmoid(z)
@@ -104,8 +108,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, allowed: Column, per_cla
 
     The model is fitted on a sample of ``per_class`` labelled documents per
     label, for which the condition ``allowed`` on ``labels`` holds; the scores
-    cover every document.  Without labels of both kinds every score is that
-    of an untrained model, close to 0.  Empty and null texts score 0 and have
+    cover every document.  Without labels of both kinds every score is 0.  Empty and null texts score 0 and have
     no sentence.
     """
     texts, toxic = training_sample(docs, labels, allowed, per_class)
@@ -118,7 +121,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, allowed: Column, per_cla
             for part in slices(batch):
                 w = split_words(part.column("text"))
                 starts = sentences(w)
-                z = sentence_scores(w, starts, features(w), weights, bias)
+                z = sentence_scores(w, starts, features(w), weights, bias, weights != 0)
                 doc = np.searchsorted(w.starts, starts, side="right") - 1
                 total = np.bincount(doc, weights=_softplus(z), minlength=part.num_rows)
                 order = np.lexsort((z, doc))

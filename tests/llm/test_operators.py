@@ -130,6 +130,17 @@ def test_toxicity_finds_the_sentence(spark, docs, empty, labels):
     assert toxicity.toxicity_scores(empty, labels, F.lit(True)).count() == 0
 
 
+def test_long_clean_text_is_not_toxic(spark):
+    from pyspark.sql import functions as F
+
+    # made up: "grunk" stands for an insult
+    rows = [(i, f"{sentence(i, 9)}. {'you grunk ' if i % 2 else ''}{sentence(i + 999, 5)}.") for i in range(300)]
+    made = spark.createDataFrame([*rows, (1000, "plain words here. " * 20_000), (1001, "plain words here. " * 20_000 + "you grunk.")], "doc_id bigint, text string")
+    known = made.filter("doc_id < 300").selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(made, known, F.lit(True)).filter("doc_id >= 1000").collect()}
+    assert got[1000] < 0.01 and got[1001] >= 0.5
+
+
 def test_mix_meets_targets(spark, docs, empty):
     assert mixing.shared_targets([100, 100, 100], [3, 1, 2], 450) == pytest.approx([200, 250 / 3, 500 / 3])
     rows = [(i, None if i % 3 == 2 else f"s{i % 3}", 50 + i % 7) for i in range(600)]
