@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.severity import state_severity_number, state_severity_text
 from plantlake.functions.timecols import MICROS_PER_DAY, seconds_between
-from plantlake.operators.sequences import time_chunk, with_forward_fill, with_previous
+from plantlake.operators.sequences import followed, time_chunk, with_forward_fill, with_previous
 
 RUN_STATE_ID = 5
 WEDGE_AFTER_S = 30.0
@@ -168,38 +168,33 @@ def outage_durations(polls: DataFrame, run_state_id: int = RUN_STATE_ID) -> Data
 def wedged_sessions(polls: DataFrame, wedge_after_s: float = WEDGE_AFTER_S) -> DataFrame:
     """Wedges: failed polls at least ``wedge_after_s`` after the running failure clock started.
 
-    A run of consecutive failures (between successes) is one loss episode's
-    failures; the clock is a sequential fold over the run's sorted failure
-    times (restart after each wedge), done with ``aggregate`` on the run's
-    array.  A run holds one controller's failures until its next successful
-    poll, so its size is bounded by outage length over poll cadence.
+    If the clock started at a given failure, the wedge is the first failure of
+    its run that is late enough, and the clock starts again at the failure
+    after that one.  These two are found for every failure at once; the starts
+    that really happen are those on the chain from a run's first failure.
     """
-    t = poll_timeline(polls).filter(~F.col("ok"))
-    runs = t.groupBy("net_id", "episode_lost_ts").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), F.col("session").alias("session")))).alias("fails")
-    )
+    run = ["net_id", "episode_lost_ts"]
     limit = int(round(wedge_after_s * 1_000_000))
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("start"),
-        F.array().cast("array<struct<us:bigint,session:bigint,start:bigint>>").alias("wedges"),
-    )
-
-    def step(acc, x):
-        started = acc["start"].isNotNull()
-        hit = started & (x["us"] - acc["start"] >= F.lit(limit))
-        wedge = F.struct(x["us"].alias("us"), x["session"].alias("session"), acc["start"].alias("start"))
-        return F.struct(
-            F.when(~started, x["us"]).when(hit, F.lit(None).cast("bigint")).otherwise(acc["start"]).alias("start"),
-            F.when(hit, F.concat(acc["wedges"], F.array(wedge))).otherwise(acc["wedges"]).alias("wedges"),
-        )
-
-    folded = runs.select("net_id", F.explode(F.aggregate("fails", init, step)["wedges"]).alias("w"))
-    return folded.select(
+    fails = poll_timeline(polls).filter(~F.col("ok")).select(*run, F.unix_micros("ts").alias("us"), "session", F.lit(0).alias("is_search")).checkpoint()
+    searches = fails.select(*run, (F.col("us") + limit).alias("us"), "session", F.lit(1).alias("is_search"))
+    # backwards in time, a search sees the failures at or after its time; the latest seen is the first of them
+    back = ["_us", "is_search", "_session"]
+    rows = fails.unionByName(searches).withColumn("_us", -F.col("us")).withColumn("_session", -F.col("session"))
+    day = F.floor(F.col("_us") / MICROS_PER_DAY)
+    failure = F.struct(F.col("net_id"), F.col("us"), F.col("session"))
+    after = with_previous(rows.filter("is_search = 0").withColumn("to", failure), run, back, ["to"], day).drop("to")
+    seen = rows.join(after.select("net_id", "us", "session", F.col("prev_to").alias("to"), F.lit(0).alias("is_search")), ["net_id", "us", "session", "is_search"], "left")
+    seen = seen.withColumn("_failure", F.when(F.col("is_search") == 0, F.struct("us", "session", "to")))
+    found = with_forward_fill(seen, run, back, "_failure", day, "wedge").filter("is_search = 1 and wedge is not null")
+    wedges = found.select("net_id", (F.col("us") - limit).alias("us"), "session", "wedge").checkpoint()
+    first = fails.groupBy(*run).agg(F.min(F.struct("us", "session")).alias("_first")).select("net_id", "_first.*")
+    starts = followed(first, wedges.filter("wedge.to is not null").select("net_id", "us", "session", F.col("wedge.to").alias("to")), ["net_id", "us", "session"])
+    return wedges.join(starts, ["net_id", "us", "session"]).select(
         "net_id",
-        F.col("w.session").alias("session"),
-        F.timestamp_micros(F.col("w.us")).alias("ts"),
-        F.timestamp_micros(F.col("w.start")).alias("first_failure_ts"),
-        ((F.col("w.us") - F.col("w.start")) / F.lit(1e6)).alias("stuck_for_s"),
+        F.col("wedge.session").alias("session"),
+        F.timestamp_micros("wedge.us").alias("ts"),
+        F.timestamp_micros("us").alias("first_failure_ts"),
+        ((F.col("wedge.us") - F.col("us")) / F.lit(1e6)).alias("stuck_for_s"),
     )
 
 

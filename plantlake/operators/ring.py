@@ -19,13 +19,14 @@ columns:
   number, expected generation and status (committed / torn / overwritten);
 * ``loss_report``       per-snapshot lost / torn counts.
 
-Only the narrow header rows are shuffled for the cursor; the blob itself is
-shuffled once, to meet its drain plan, and is cut to the visited slots in the
-same projection.
+Only narrow header rows are shuffled for the cursor.  The blobs stay where they
+are read: their drain plans are sent to them, and only visited slots move on.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ CAPACITY_FALLBACK = {"metric": 2048, "log": 128}
 LOG_LOSS_CAPACITY = 128
 # snapshots per cursor window partition (bounds the largest window partition)
 CURSOR_CHUNK = 1 << 16
+# drain plans broadcast at once, at about a hundred bytes each
+PLAN_ROWS = 1 << 19
 
 RING_KEY = ["net_id", "symbol", "epoch"]
 SNAP_KEY = ["net_id", "symbol", "epoch", "snap_seq"]
@@ -173,19 +176,27 @@ def slot_trailers(raw: Column, ring: Column) -> Column:
     return F.when(slots > 0, F.transform(F.sequence(F.lit(0), slots - 1), trailer))
 
 
-def _dedup_blobs(snaps: DataFrame, content: Column) -> DataFrame:
-    """``content`` of one row per snapshot key; copies are byte-identical, any one will do.
+def _read_in_place(snaps: DataFrame, plan: DataFrame, content: Column) -> DataFrame:
+    """Rows of ``plan`` with the ``content`` of their snapshot, without moving a blob.
 
-    row_number over the snapshot key shares its hash partitioning and sort
-    with the join that follows, so the blob is shuffled and sorted once.
+    Plan rows are about a thousandth of their blobs' size, so they go to the
+    blobs: in time slices of about ``PLAN_ROWS`` rows, each broadcast to the
+    snapshots of its own period (a range that the file statistics can prune).
     """
-    w = Window.partitionBy(*SNAP_KEY).orderBy("observed_ts")
-    return (
-        snaps.select(*SNAP_KEY, "observed_ts", content.alias("content"))
-        .withColumn("_copy", F.row_number().over(w))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy", "observed_ts")
-    )
+    plan = plan.checkpoint()
+    us = F.unix_micros("observed_ts")
+    rows, first, last = plan.agg(F.count(F.lit(1)), F.min("observed_ts"), F.max("observed_ts")).first()
+    blobs = snaps.select(*SNAP_KEY, F.col("observed_ts").alias("_read_ts"), content.alias("content"))
+    if not rows:
+        return plan.join(blobs.limit(0), SNAP_KEY).drop("_read_ts")
+    inner = [k * PLAN_ROWS / rows for k in range(1, -(-rows // PLAN_ROWS))]
+    cuts = plan.agg(F.transform(F.percentile_approx(us, inner), F.timestamp_micros)).first()[0] if inner else []
+    starts = sorted({first, *cuts})
+    slices = []
+    for start, end in zip(starts, [*starts[1:], None], strict=True):
+        within = lambda ts: (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end) if end else F.col(ts) <= F.lit(last))
+        slices.append(blobs.filter(within("_read_ts")).join(F.broadcast(plan.filter(within("observed_ts"))), SNAP_KEY))
+    return reduce(DataFrame.union, slices).drop("_read_ts")
 
 
 def slot_positions(plan: DataFrame) -> DataFrame:
@@ -205,15 +216,14 @@ def slot_positions(plan: DataFrame) -> DataFrame:
 def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) -> DataFrame:
     """One row per visited slot with its bytes, sequence number, expected generation and status.
 
-    ``plan`` is the output of :func:`with_read_plan`.  The blob is joined to
-    its plan and cut to the visited slots in one projection (so the blob is
-    never repeated per slot), then exploded.  ``slot`` holds the slot's bytes
-    when ``with_bytes``; otherwise the scan keeps only the slots' sequence
-    numbers, and no blob is shuffled.
+    ``plan`` is the output of :func:`with_read_plan`.  Each blob meets its plan
+    where it is read and is cut to the visited slots in one projection, then
+    exploded; only these slots are shuffled, to drop those of redelivered
+    snapshots, which are byte-identical.  ``slot`` holds the slot's bytes when
+    ``with_bytes``; otherwise only the slots' sequence numbers are kept.
     """
     todo = plan.filter(F.col("n_visit") > 0).select(*SNAP_KEY, "ring", "observed_ts", "cap", "start_index", "n_visit", "slot_size")
-    blobs = _dedup_blobs(snaps, F.col("raw") if with_bytes else slot_trailers(F.col("raw"), F.col("ring")))
-    joined = todo.join(blobs, SNAP_KEY, "inner")
+    joined = _read_in_place(snaps, todo, F.col("raw") if with_bytes else slot_trailers(F.col("raw"), F.col("ring")))
     slot_size = F.col("slot_size")
 
     def one(i):
@@ -231,7 +241,7 @@ def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) ->
     arr = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n_visit") - 1), one)
     exploded = joined.select(*SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", F.explode(arr).alias("v")).select(
         *SNAP_KEY, "ring", "observed_ts", "cap", "slot_size", "v.*"
-    )
+    ).distinct()
     seq_hex = F.hex(F.substring(F.col("slot"), (slot_size - 3).cast("int"), 4) if with_bytes else F.col("slot"))
     sequence = F.conv(
         F.concat(F.substring(seq_hex, 7, 2), F.substring(seq_hex, 5, 2), F.substring(seq_hex, 3, 2), F.substring(seq_hex, 1, 2)), 16, 10

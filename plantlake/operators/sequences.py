@@ -15,6 +15,7 @@ the last row of a chunk is found by ``max(struct(order...))``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,3 +74,21 @@ def with_forward_fill(
     carry = summary.select(*ck, F.last("_last", ignorenulls=True).over(cw).alias("_carry"))
     d = d.join(carry, ck, "left")
     return d.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop("_chunk", "_within", "_carry")
+
+
+def followed(starts: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row that a chain of ``steps`` from one of ``starts`` passes, the starts included.
+
+    ``steps`` has the columns ``keys`` and ``to``, a struct of the same columns:
+    where the chain goes on.  Chains must not meet or close.  Each round doubles
+    the length of a step, so a chain of a million rows takes twenty rounds and
+    is never held in one place.
+    """
+    keys = list(keys)
+    reached, steps = starts.select(*keys).checkpoint(), steps.select(*keys, "to").checkpoint()
+    while not steps.isEmpty():
+        reached = reached.unionByName(reached.join(steps, keys).select("to.*")).checkpoint()
+        onward = steps.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("to").alias("_to"))
+        meets = reduce(lambda a, b: a & b, [F.col("to")[k] == F.col(f"_{k}") for k in keys])
+        steps = steps.join(onward, meets).select(*keys, F.col("_to").alias("to")).checkpoint()
+    return reached
