@@ -256,6 +256,19 @@ def visited_slots(snaps: DataFrame, plan: DataFrame, with_bytes: bool = True) ->
     return out if with_bytes else out.drop("slot")
 
 
+def first_deliveries(slots: DataFrame) -> DataFrame:
+    """Committed slots without those that an earlier drain of the same ring delivered already.
+
+    After a reconnect the ring is read from its start, so entries that are
+    still in it come again: same index, same bytes.  The first delivery, by
+    epoch and snap_seq, stays.  An index that a rebooted controller uses again
+    for other content is a new entry.
+    """
+    delivery = F.struct("epoch", "snap_seq", *[c for c in slots.columns if c not in (*SNAP_KEY, "ring", "abs_index", "slot")])
+    first = slots.filter(F.col("status") == "committed").groupBy("net_id", "symbol", "ring", "abs_index", "slot").agg(F.min(delivery).alias("_first"))
+    return first.select("net_id", "symbol", "ring", "abs_index", "slot", "_first.*").select(*slots.columns)
+
+
 def loss_report(plan: DataFrame, slots: DataFrame) -> DataFrame:
     """Lost and torn counts of every 'drain' snapshot that lost entries.
 

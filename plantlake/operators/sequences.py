@@ -76,6 +76,17 @@ def with_forward_fill(
     return d.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop("_chunk", "_within", "_carry")
 
 
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the number of earlier rows of the same key, from 0."""
+    keys = list(keys)
+    d = df.withColumn("_chunk", chunk)
+    ck = keys + ["_chunk"]
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*ck).agg(F.count(F.lit(1)).alias("_n")).select(*ck, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    d = d.withColumn(out, F.row_number().over(Window.partitionBy(*ck).orderBy(*order)) - 1).join(carry, ck)
+    return d.withColumn(out, F.col(out) + F.col("_carry")).drop("_chunk", "_carry")
+
+
 def followed(starts: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row that a chain of ``steps`` from one of ``starts`` passes, the starts included.
 

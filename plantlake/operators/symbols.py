@@ -13,6 +13,8 @@ computed side by side, so a table is scanned once whatever is searched.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,22 @@ ROLE_ATTRIBUTE = "otelcol_role"
 RING_MARKERS = {"log": ("log_ring", "otellogappender"), "metric": ("metric_ring", "otelmetriccore")}
 
 
+@cache
+def _fold_pairs() -> tuple[str, str]:
+    """Characters that simple case folding maps to another one than lower-casing does, and what it maps them to."""
+    chars = [c for c in map(chr, range(0x80, 0x20000)) if len(c.casefold()) == 1 and c.casefold() != c.lower()]
+    return "".join(chars), "".join(c.casefold() for c in chars)
+
+
+def case_folded(text: Column) -> Column:
+    """``text`` so that strings which differ in case only become equal (simple Unicode case folding)."""
+    return F.translate(F.lower(text), *_fold_pairs())
+
+
 def has_attribute(attr_name: str, attr_value: str) -> Column:
     """Does the symbol carry attribute ``attr_name`` (exact) with a value equal to ``attr_value`` ignoring case."""
-    want = attr_value.lower()
-    return F.exists(
-        F.col("attributes"), lambda a: (a["name"] == F.lit(attr_name)) & a["value"].isNotNull() & (F.lower(a["value"]) == F.lit(want))
-    )
+    want = case_folded(F.lit(attr_value))
+    return F.exists(F.col("attributes"), lambda a: (a["name"] == F.lit(attr_name)) & a["value"].isNotNull() & (case_folded(a["value"]) == want))
 
 
 def first_where(cond: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlake import sources
 from plantlake.operators import heartbeat as HB
@@ -28,6 +29,13 @@ def heartbeat_stalls(spark: SparkSession, root: str, min_readings: int = 3) -> D
     return HB.stalls(sources.heartbeats(spark, root), min_readings)
 
 
+def heartbeat_clock_drift(spark: SparkSession, root: str, step_s: float = 30.0, min_readings: int = 10) -> DataFrame:
+    """Drift of each controller's clock between two settings, from the live readings and from the history."""
+    tables = ["heartbeats", "heartbeat_history"]
+    drifts = [HB.clock_drift(sources.read_table(spark, root, t), step_s, min_readings).select(F.lit(t).alias("source"), "*") for t in tables]
+    return drifts[0].unionByName(drifts[1])
+
+
 # Reference SQL (DuckDB) of the queries above, used by the tests.
 
 _VALID = """v AS (SELECT DISTINCT net_id, ring, symbol, ts, heartbeat_ns FROM heartbeats

@@ -53,6 +53,12 @@ def log_ring_ingest(spark: SparkSession, root: str, service: str = SERVICE) -> D
     return _ring_job(spark, root, "log", "log_ring_ingest", O.ring_log_records, LOG_RING_COLUMNS, service)
 
 
+def log_ring_once(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
+    """Log records of the log rings, each entry once although every reconnect reads its ring from the start."""
+    once = lambda slots, name: O.ring_log_records(R.first_deliveries(slots), name)
+    return _ring_job(spark, root, "log", "log_ring_once", once, LOG_RING_COLUMNS, service)
+
+
 def metric_ring_ingest(spark: SparkSession, root: str, service: str = SERVICE) -> DataFrame:
     """Drain metric-ring snapshots into push data points and ring-loss rows."""
     return _ring_job(spark, root, "metric", "metric_ring_ingest", O.ring_metric_points, METRIC_RING_COLUMNS, service)
