@@ -117,8 +117,8 @@ def _tightened(levels: np.ndarray, bad: np.ndarray, good: np.ndarray) -> list[tu
             path.append(now)
 
 
-def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = 0.01, error: float = 0.05) -> dict[str | None, dict[str, float]]:
-    """Cutoff of each rule per stratum, infinite where it does not apply; None has those for all other strata.
+def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = 0.01, error: float = 0.05) -> dict[str | None, tuple[dict[str, float], bool]]:
+    """Cutoff of each rule per stratum, infinite where it does not apply, and whether it is pooled; None has those for all other strata.
 
     ``labelled`` has ``doc_id``, the measured shares and the boolean column
     ``good``.  Bad documents and a fifth of the good ones, by a hash of the id,
@@ -127,8 +127,9 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_re
     error probability.  With probability 1 - ``error`` for all at once, the
     rules together reject at most ``max_false_rejection`` of the good
     documents of each stratum that certified its cutoffs itself, and of those
-    of all strata for the pooled cutoffs.  A stratum uses pooled cutoffs where
-    they go further than its own and its own good labels do not speak against them.
+    of all strata for the pooled cutoffs.  Only a stratum with so few good labels
+    that no test of its own could pass uses pooled cutoffs, as far as its labels
+    do not speak against them.
     """
     level = [sum((F.col(m) > c).cast("int") for c in cuts).alias(f"_{m}") for m, cuts in CUTOFFS.items()]
     ordering = F.pmod(F.xxhash64(F.lit("order"), F.col("doc_id")), F.lit(ORDERING)) == 0
@@ -137,7 +138,7 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_re
     rows = keys.groupBy(*keys.columns).count().collect()
     none = dict.fromkeys(CUTOFFS, math.inf)
     if not rows:
-        return {None: none}
+        return {None: (none, True)}
     names, use, n = np.array([r[0] for r in rows], object), np.array([r[1] for r in rows]), np.array([r["count"] for r in rows])
     levels = np.array([r[2:-1] for r in rows])
     path = _tightened(levels, n * (use == 0), n * (use == 1) * ORDERING)
@@ -150,36 +151,43 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_re
     passed = {(r["s"], r["k"]) for r in frame.filter(tail <= error / len(strata)).collect()}
     until = lambda holds: next((k for k in range(len(path)) if not holds(k)), len(path))
     pooled = until(lambda k: (None, k) in passed)
+    decisive = math.log(error / len(strata)) / math.log1p(-max_false_rejection)
     out = {}
     for s in strata:
-        own = until(lambda k, s=s: (s, k) in passed)
-        steps = max(own, min(pooled, until(lambda k, s=s: wrong[s][k] <= size[s] * max_false_rejection)))
-        out[s] = {m: (*map(float, cuts), math.inf)[i] for (m, cuts), i in zip(CUTOFFS.items(), path[steps - 1], strict=True)} if steps else none
+        is_pooled = s is None or size[s] < decisive
+        if is_pooled:
+            steps = min(pooled, until(lambda k, s=s: wrong[s][k] <= size[s] * max_false_rejection))
+        else:
+            steps = until(lambda k, s=s: (s, k) in passed)
+        cutoffs = {m: (*map(float, cuts), math.inf)[i] for (m, cuts), i in zip(CUTOFFS.items(), path[steps - 1], strict=True)} if steps else none
+        out[s] = cutoffs, is_pooled
     return out
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01) -> DataFrame:
-    """``docs`` without their texts, with counts, ``base_failed`` and ``kept``.
+    """``docs`` without their texts, with counts, ``base_failed``, ``kept`` and ``pooled_cutoffs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is
     ignored).  The language is the stratum, null languages form their own.
     An empty labels table certifies nothing: then only base rules reject.
+    ``pooled_cutoffs`` says that the language had too few labels for its own.
     """
     m = measured(docs).drop("text").checkpoint()
     known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("_is_good"))
     cuts = certified_cutoffs(m.filter(~F.col("base_failed")).join(known, "doc_id"), "lang", "_is_good", max_false_rejection)
-    others = cuts.pop(None)
+    others, _ = cuts.pop(None)
     # one row per labelled language, as the driver already held them
-    table = F.broadcast(docs.sparkSession.createDataFrame([(s, *c.values()) for s, c in cuts.items()], ", ".join(["_stratum string", *[f"_cut_{c} double" for c in CUTOFFS]])))
+    table = F.broadcast(docs.sparkSession.createDataFrame([(s, pooled, *c.values()) for s, (c, pooled) in cuts.items()], ", ".join(["_stratum string", "_pooled boolean", *[f"_cut_{c} double" for c in CUTOFFS]])))
     exceeds = F.lit(False)
     for c in CUTOFFS:
         exceeds = exceeds | (F.col(c) > F.coalesce(F.col(f"_cut_{c}"), F.lit(others[c])))
     out = m.join(table, F.coalesce(F.col("lang"), F.lit("")) == F.col("_stratum"), "left")
-    return out.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop("_stratum", *[f"_cut_{c}" for c in CUTOFFS])
+    verdict = {"kept": ~F.col("base_failed") & ~exceeds, "pooled_cutoffs": F.coalesce("_pooled", F.lit(True))}
+    return out.withColumns(verdict).drop("_stratum", "_pooled", *[f"_cut_{c}" for c in CUTOFFS])
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "lang", "text")
     out = quality_verdicts(docs, spark.read.parquet(table_path(root, "labels")))
-    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *CUTOFFS)
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "pooled_cutoffs", *CUTOFFS)
