@@ -4,6 +4,7 @@ No piece of the model crosses from a letter into a space, so a text's count is
 the sum over its space-delimited pre-tokens.  Each task counts the pieces of
 every distinct pre-token it meets once and joins these counts to the
 pre-token frequencies of its documents; neither ids nor texts are shuffled.
+Only texts that hold the model's own mark for a space are counted as a whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlake.llm.words import from_lists, slices
 from plantlake.sources import table_path
 
+#: Stands for a space inside the model's pieces; next to real spaces it would join pre-tokens.
+SPACE_MARK = "\u2581"
+
 
 def _pretoken_counts(texts: pa.Array, pieces) -> np.ndarray:
     """Tokens per text.  ``pieces`` maps a list of strings to their piece counts."""
@@ -39,7 +43,10 @@ def _pretoken_counts(texts: pa.Array, pieces) -> np.ndarray:
     counts[blank[at] & (spaces == 0)] = 1
     counts[blank[at] & (spaces == 0) & first] = 0
     text = np.searchsorted(w.starts, at, side="right") - 1
-    return np.bincount(text, weights=counts, minlength=len(texts)).astype("i8")
+    total = np.bincount(text, weights=counts, minlength=len(texts)).astype("i8")
+    marked = np.flatnonzero(pc.fill_null(pc.match_substring(texts, SPACE_MARK), False).to_numpy(zero_copy_only=False))
+    total[marked] = pieces(texts.take(pa.array(marked)).to_pylist())
+    return total
 
 
 def with_token_counts(docs: DataFrame, model_file: str, keep: list[str], text: str = "text") -> DataFrame:
