@@ -82,8 +82,12 @@ def training_rows(docs: DataFrame, per_language: int, most: int) -> tuple[np.nda
     At most ``per_language`` documents of each language and ``most`` in all;
     texts stay in their tasks, only bounded feature counts are collected.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = docs.filter("doc_id is not null").select("doc_id", "lang").withColumn("_turn", turn).filter(F.col("_turn") <= per_language)
+    order = F.xxhash64("doc_id")
+    turn = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(order, "doc_id"))
+    # first within 64 parts of each language, so that no task sees all candidates of a common one
+    ids = docs.filter("doc_id is not null").select("doc_id", "lang", F.pmod(order, F.lit(64)).alias("_part"))
+    ids = ids.withColumn("_turn", turn("lang", "_part")).filter(F.col("_turn") <= per_language)
+    ids = ids.withColumn("_turn", turn("lang")).filter(F.col("_turn") <= per_language)
     chosen = ids.orderBy("_turn", "lang").limit(most).select(F.col("doc_id").alias("_id"), "_turn")
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
