@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.llm import backoff, decontaminate, jaccard, licences, mixing, quality, sharding, token_counts, token_files, toxicity
 from plantlake.llm.order import with_running_totals
@@ -106,19 +107,38 @@ def test_quality_rules_apply_with_few_labels(spark):
     assert sorted(r.doc_id for r in kept) == [i for i in range(1800) if i % 11]
 
 
+def test_a_failed_test_is_not_overruled_by_pooled_labels(spark):
+    # made up: 3,223 good French texts, 29 of them full of symbols (too many to exclude a rate over 1%), and many English ones
+    plain, noise = " ".join(f"w{i}" for i in range(20)), " ".join(f"#{k}*" for k in range(20))
+    french = [(i, noise if i < 29 else f"{plain} t{i}", "fr") for i in range(3223)]
+    english = [(i, noise if i % 11 == 0 else f"{plain} t{i}", "en") for i in range(10_000, 20_000)]
+    few = [(i, noise if i % 4 == 0 else f"{plain} t{i}", "de") for i in range(30_000, 30_100)]
+    many = spark.createDataFrame(french + english + few, "doc_id bigint, text string, lang string")
+    known = many.selectExpr("doc_id", "int(lang = 'fr' or text not like '#%') as quality")
+    got = {(r.lang, r.noisy): (r.kept, r.pooled) for r in quality.quality_verdicts(many, known).groupBy("lang", (F.col("n_symbols") > 0).alias("noisy")).agg(F.every("kept").alias("kept"), F.every("pooled_cutoffs").alias("pooled")).collect()}
+    assert got == {("fr", True): (True, False), ("fr", False): (True, False), ("en", True): (False, False), ("en", False): (True, False), ("de", True): (False, True), ("de", False): (True, True)}
+
+
+def test_quality_counts_match_plain_python(docs, labels):
+    for r in quality.quality_verdicts(docs, labels).collect():
+        text = TEXTS[r.doc_id] or ""
+        words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        often = collections.Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+
+
 def test_binomial_tail(spark):
     from math import comb
 
-    from pyspark.sql import functions as F
-
     got = spark.range(6).select(quality.binomial_tail(F.col("id").cast("int"), F.lit(40), 0.1)).collect()
     want = [sum(comb(40, i) * 0.1**i * 0.9 ** (40 - i) for i in range(k + 1)) for k in range(6)]
     assert np.allclose([r[0] for r in got], want)
 
 
 def test_toxicity_finds_the_sentence(spark, docs, empty, labels):
-    from pyspark.sql import functions as F
-
     # made up: "grunk" stands for an insult
     rows = [(i, f"{sentence(i, 9)}. {'you grunk ' if i % 2 else ''}{sentence(i + 999, 5)}. {sentence(i + 5000, 9)}.") for i in range(400)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -131,8 +151,6 @@ def test_toxicity_finds_the_sentence(spark, docs, empty, labels):
 
 
 def test_long_clean_text_is_not_toxic(spark):
-    from pyspark.sql import functions as F
-
     # made up: "grunk" stands for an insult
     rows = [(i, f"{sentence(i, 9)}. {'you grunk ' if i % 2 else ''}{sentence(i + 999, 5)}.") for i in range(300)]
     made = spark.createDataFrame([*rows, (1000, "plain words here. " * 20_000), (1001, "plain words here. " * 20_000 + "you grunk.")], "doc_id bigint, text string")
@@ -212,6 +230,17 @@ def test_token_counts(docs, empty):
     assert token_counts.with_token_counts(empty, file, ["doc_id"]).count() == 0
 
 
+def test_token_counts_of_random_texts():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(6)
+    parts = ["\u2581", " ", " ", "  ", "a", "word", "é", "\n", "\t", "漢", "<s>", "</s>", "\x00", "#", "7", "\u00a0", "ﬁ"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 9))) for _ in range(60_000)]
+    got = token_counts._pretoken_counts(pa.array(texts), lambda strings: [len(x) for x in model.encode(strings, num_threads=1)])
+    assert got.tolist() == [len(x) for x in model.encode(texts, num_threads=1)]
+
+
 def test_shards(spark, docs, empty):
     rows = spark.createDataFrame([(i, sentence(i // 2, 20 + i % 9)) for i in range(2000)], "doc_id bigint, text string")
     got = sharding.sharded_documents(rows, 8).toPandas()
