@@ -3,8 +3,9 @@
 Each slice of the documents sends its distinct words, word pairs and triples with
 their counts to parts of the hash space.  There the corpus counts are summed, and
 each slice gets back those of its own n-grams, to be joined to the words of its
-documents.  A document is scored by the counts of all other documents, so
-repeating itself does not make it likely.
+documents.  Slices send n-grams in the order of their hashes, as gaps, and get
+bare counts back in the same order.  A document is scored by the counts of all
+other documents, so repeating itself does not make it likely.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.words import from_low48, from_planes, hash_part, low48, mixed, planes, slices, split_words, window_hashes
+from plantlake.llm.words import from_planes, hash_part, mixed, planes, slices, split_words, window_hashes
 from plantlake.sources import table_path
 
 BACKOFF = 0.4
@@ -27,9 +29,13 @@ TOKENS_PER_PART = 1_000_000
 TOTAL = np.uint64(0x5A5A_0000_1234_5678)
 NO_ID = -(1 << 63)
 
-COUNTS = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
-TOTALS = pa.schema([("slice", pa.int64()), ("grams", pa.binary()), ("totals", pa.binary())])
+#: Bits of a hash that tell the n-grams of one part apart.
+LOW = np.uint64((1 << 48) - 1)
+
+COUNTS = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary())])
+TOTALS = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("totals", pa.binary())])
 TEXTS = pa.schema([("slice", pa.int64()), ("words", pa.binary()), ("codes", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())])
+SECOND_READ = "the documents were read differently the second time; store them as a table first"
 SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, log_score double"
 
 
@@ -59,47 +65,64 @@ def _slices(batches: Iterator[pa.RecordBatch]):
             k += 1
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(planes(values), 1)
+
+
+def _unpacked(blobs: list[bytes], dtype: str) -> np.ndarray:
+    return from_planes([zstandard.decompress(b) for b in blobs], dtype)
+
+
+def _grams(hashes: np.ndarray, codes: np.ndarray, text: np.ndarray, parts: int):
+    """Distinct n-grams of a slice, their counts, their parts and the order they are sent in; also where pairs and triples occur.
+
+    N-grams are numbered: the words first, then pairs and triples, last the
+    total.  ``places`` has, for pairs and triples, the positions where they
+    begin and their numbers.
+    """
+    grams, counts, places = [hashes], [np.bincount(codes, minlength=len(hashes))], []
+    for width in (2, 3):
+        at, runs = _runs(hashes[codes], text, width)
+        distinct, which, n = np.unique(runs, return_inverse=True, return_counts=True)
+        places.append((at, which + sum(map(len, grams))))
+        grams.append(distinct)
+        counts.append(n)
+    grams, counts = np.concatenate([*grams, [TOTAL]]).astype("u8"), np.concatenate([*counts, [len(codes)]])
+    part = hash_part(grams, parts)
+    return grams, counts, part, np.lexsort((grams & LOW, part)), places
+
+
 def _counted(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, piece in _slices(batches):
             w = split_words(piece.column("text"), lower=True)
-            hashes = w.hashes()
-            words, text = hashes[w.codes], w.text_of_word()
-            (pairs, n_pairs), (triples, n_triples) = (np.unique(_runs(words, text, k)[1], return_counts=True) for k in (2, 3))
-            grams = np.concatenate([hashes, pairs, triples, [TOTAL]]).astype("u8")
-            counts = np.concatenate([np.bincount(w.codes, minlength=len(hashes)), n_pairs, n_triples, [len(w.codes)]]).astype("u4")
-            part = hash_part(grams, parts)
-            order = np.argsort(part, kind="stable")
+            grams, counts, part, order, _ = _grams(w.hashes(), w.codes, w.text_of_word(), parts)
+            low, counts = (grams & LOW)[order], counts[order].astype("u4")
             ends = np.cumsum(np.bincount(part, minlength=parts))
-            yield _batch([(p, at, low48(grams[order[a:b]]), planes(counts[order[a:b]])) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
+            yield _batch([(p, at, _packed(np.diff(low[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a], COUNTS)
 
     return run
 
 
 def _summed(table: pa.Table) -> pa.Table:
-    """Per slice, those of its n-grams that occur outside it or more than once, with their corpus counts."""
-    blobs = table.column("grams").to_pylist()
-    part = table.column("part")[0].as_py()
-    grams, counts = from_low48(b"".join(blobs), part), from_planes(table.column("counts").to_pylist(), "u4")
+    """The corpus counts of each slice's n-grams in one part, in the order the slice sent them."""
+    low = [np.cumsum(_unpacked([b], "u8")) for b in table.column("gaps").to_pylist()]
+    ends = np.cumsum([len(x) for x in low])
+    grams, counts = np.concatenate(low), _unpacked(table.column("counts").to_pylist(), "u4")
     order = np.argsort(grams)
     ordered = grams[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     total = np.empty(len(grams), "u8")
     total[order] = np.repeat(np.add.reduceat(counts[order].astype("u8"), first), np.diff([*first, len(ordered)]))
-    out, a = [], 0
-    for at, blob in zip(table.column("slice").to_pylist(), blobs, strict=True):
-        b = a + len(blob) // 6
-        keep = np.flatnonzero((total[a:b] > 1) | (grams[a:b] == from_low48(low48(np.array([TOTAL])), part)[0])) + a
-        out.append((at, planes(grams[keep]), planes(total[keep])))
-        a = b
-    return pa.Table.from_batches([_batch(out, TOTALS)])
+    part = table.column("part")[0].as_py()
+    return pa.Table.from_batches([_batch([(at, part, _packed(x)) for at, x in zip(table.column("slice").to_pylist(), np.split(total, ends[:-1]), strict=True)], TOTALS)])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for at, piece in _slices(batches):
         w = split_words(piece.column("text"), lower=True)
         ids = piece.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("i8")
-        yield _batch([(at, planes(w.hashes()), planes(w.codes.astype("u4")), planes(np.diff(w.starts).astype("u4")), planes(ids))], TEXTS)
+        yield _batch([(at, _packed(w.hashes()), _packed(w.codes.astype("u4")), _packed(np.diff(w.starts).astype("u4")), _packed(ids))], TEXTS)
 
 
 def _own(text: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
@@ -112,38 +135,25 @@ def _scorer(parts: int):
     return lambda known, texts: _scored(known, texts, parts)
 
 
-def _short(grams: np.ndarray, parts: int) -> np.ndarray:
-    """The hashes as they come back from their parts."""
-    return (grams & np.uint64((1 << 48) - 1)) | ((hash_part(grams, parts).astype("u8") & np.uint64(0xFFFF)) << np.uint64(48))
-
-
 def _scored(known: pa.Table, texts: pa.Table, parts: int) -> pa.Table:
-    grams = from_planes(known.column("grams").to_pylist(), "u8")
-    totals = from_planes(known.column("totals").to_pylist(), "u8").astype("i8")
-    if texts.num_rows != 1 or _short(np.array([TOTAL]), parts)[0] not in grams:
-        raise ValueError("the documents were read differently the second time; store them as a table first")
-    order = np.argsort(grams)
-    grams, totals = grams[order], totals[order]
-
-    def corpus(keys: np.ndarray) -> np.ndarray:
-        keys = _short(keys, parts)
-        at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-        return np.where(grams[at] == keys, totals[at], 1)
-
+    if texts.num_rows != 1:
+        raise ValueError(SECOND_READ)
     head = texts.to_pylist()[0]
-    hashes, codes, sizes, ids = (from_planes([head[c]], t) for c, t in (("words", "u8"), ("codes", "u4"), ("sizes", "u4"), ("ids", "i8")))
+    hashes, codes, sizes, ids = (_unpacked([head[c]], t) for c, t in (("words", "u8"), ("codes", "u4"), ("sizes", "u4"), ("ids", "i8")))
     text = np.repeat(np.arange(len(sizes)), sizes)
-    n_total = corpus(np.array([TOTAL]))[0] - sizes[text].astype("i8")
-    single = corpus(hashes)[codes] - _own(text, codes, max(1, len(hashes))) if len(codes) else np.empty(0, "i8")
+    _, _, _, order, places = _grams(hashes, codes, text, parts)
+    totals = _unpacked(known.sort_by("part").column("totals").to_pylist(), "u8").astype("i8")
+    if len(totals) != len(order):
+        raise ValueError(SECOND_READ)
+    corpus = np.empty(len(order), "i8")
+    corpus[order] = totals
+    n_total = corpus[-1] - sizes[text].astype("i8")
+    single = corpus[codes] - _own(text, codes, max(1, len(hashes)))
     log = np.log(np.maximum(single, 1)) - np.log(np.maximum(n_total, 1))
     backed = np.zeros(len(codes), bool)  # a first word has nothing to back off from
     context = single
-    for width in (2, 3):
-        at, runs = _runs(hashes[codes], text, width)
-        if not len(at):
-            break
-        distinct, which = np.unique(runs, return_inverse=True)
-        seen = corpus(distinct)[which] - _own(text[at], which, len(distinct))
+    for width, (at, which) in zip((2, 3), places, strict=True):
+        seen = corpus[which] - _own(text[at], which, len(corpus))
         last = at + width - 1
         log[last] = np.where(seen > 0, np.log(np.maximum(seen, 1)) - np.log(np.maximum(context[at], 1)), math.log(BACKOFF) + log[last])
         backed[last] = seen <= 0
