@@ -13,7 +13,8 @@ from plantlake.operators import pull as P
 from plantlake.operators import symbols as SY
 from plantlake.operators.selection import lower_median
 from plantlake.operators.sequences import time_chunk, with_forward_fill, with_previous
-from plantlake.plans import event_queries, pull_queries, symbol_queries
+from plantlake.plans import event_queries, pull_queries, symbol_queries, syslog_queries
+from plantlake.sinks import read_back, table_location, write_table
 
 RING = ["net_id", "symbol"]
 
@@ -46,6 +47,31 @@ def subscription_cycle_drift(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fault_metric_context(spark: SparkSession, root: str, max_age_s: float = 300) -> DataFrame:
+    """For every error in a controller's system log, what each of its metrics read last, at most ``max_age_s`` before.
+
+    A fault asks only for series that have a point in the same or the previous
+    period of ``max_age_s``.  These questions are sorted among the points of
+    their series, so each finds its point in one pass over both.
+    """
+    age = int(round(max_age_s * 1_000_000))
+    period = F.floor(F.unix_micros("ts") / age)
+    faults = syslog_queries.syslog_severity(spark, root).filter("severity_text = 'ERROR'").groupBy("net_id", "ts", "message").agg(F.count(F.lit(1)).alias("equal"))
+    points = P.binding(sources.symbol_samples(spark, root), sources.subscriptions(spark, root)).select(*P.SERIES, "ts", "value").checkpoint()
+    active = points.select(*P.SERIES, period.alias("period")).distinct()
+    asked = faults.withColumn("period", F.explode(F.array(period, period - 1))).join(active, ["net_id", "period"]).drop("period").distinct()
+    rows = points.withColumns({"is_fault": F.lit(False), "point": F.struct("ts", "value")}).unionByName(asked.withColumn("is_fault", F.lit(True)), allowMissingColumns=True)
+    found = with_forward_fill(rows, P.SERIES, ["ts", "is_fault", "value"], "point", time_chunk("ts", MICROS_PER_DAY), "last").filter("is_fault")
+    found = found.filter(F.unix_micros("ts") - F.unix_micros("last.ts") <= age)
+    path = table_location(spark, "fault_metric_context", "context")
+    context = found.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("equal")))).select(
+        "net_id", F.col("ts").alias("fault_ts"), "message", "symbol", "name", F.col("last.ts").alias("point_ts"), F.col("last.value").alias("value"),
+        seconds_between(F.col("ts"), F.col("last.ts")).alias("age_s"),
+    )
+    write_table(context, path)
+    return read_back(spark, path, context.columns)
+
+
 def heartbeat_restart_detection(spark: SparkSession, root: str) -> DataFrame:
     """Controller restarts seen as a heartbeat set back, with the reconnect of the same outage if a poll noticed it.
 
@@ -212,3 +238,12 @@ SELECT net_id, ring, symbol, d.net_id IS NOT NULL AS discovered, coalesce(snapsh
   CASE WHEN d.net_id IS NULL THEN 'undiscovered' WHEN snapshots > 0 THEN 'captured' ELSE 'silent' END AS status
 FROM k LEFT JOIN d USING (net_id, ring, symbol) LEFT JOIN s USING (net_id, ring, symbol) LEFT JOIN h USING (net_id, ring, symbol)
 """
+
+FAULT_METRIC_CONTEXT_SQL = f"""
+WITH points AS ({pull_queries.SUBSCRIPTION_BINDING_SQL}),
+faults AS (SELECT row_number() OVER () AS id, net_id, ts, message FROM ({syslog_queries.SYSLOG_SEVERITY_SQL}) WHERE severity_text = 'ERROR'),
+pairs AS (SELECT f.id, f.net_id, f.ts AS fault_ts, message, symbol, name, p.ts AS point_ts, value,
+    row_number() OVER (PARTITION BY f.id, symbol, name ORDER BY p.ts DESC, value DESC) AS nth
+  FROM faults f JOIN points p ON f.net_id = p.net_id AND p.ts <= f.ts AND epoch_us(p.ts) >= epoch_us(f.ts) - 300000000)
+SELECT net_id, fault_ts, message, symbol, name, point_ts, value, (epoch_us(fault_ts) - epoch_us(point_ts)) / 1e6 AS age_s FROM pairs WHERE nth = 1
+"""

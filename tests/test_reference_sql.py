@@ -63,6 +63,7 @@ CASES = {
     "metrics_by_plc_state": (cap.metrics_by_plc_state, cap.METRICS_BY_PLC_STATE_SQL),
     "ring_read_latency": (cap.ring_read_latency, cap.RING_READ_LATENCY_SQL),
     "ring_capture_coverage": (cap.ring_capture_coverage, cap.RING_CAPTURE_COVERAGE_SQL),
+    "fault_metric_context": (cap.fault_metric_context, cap.FAULT_METRIC_CONTEXT_SQL),
     "snapshot_gaps": (ring.snapshot_gaps, ring.SNAPSHOT_GAPS_SQL),
 }
 
