@@ -76,6 +76,8 @@ RULES = [
 ATTR_PREFIX = "tclogger_"
 
 _NAMED_GROUP = re.compile(r"\(\?P<([A-Za-z0-9_]+)>")
+_ESCAPE = re.compile(r"\\.", re.DOTALL)
+_SPACES = {r"\S": r"[^\t\n\f\r ]", r"\s": r"[\t\n\f\r ]"}
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,9 @@ def catalogue(rules=RULES) -> list[Rule]:
 
 def java_regex(rx: str) -> str:
     """RE2 expression -> equivalent Java expression for Spark's rlike/regexp_extract."""
-    out = _NAMED_GROUP.sub("(", rx)
-    out = out.replace(r"\S", r"[^\t\n\f\r ]").replace(r"\s", r"[\t\n\f\r ]")
-    if out.endswith("$") and not out.endswith(r"\$"):
+    # whole escapes at a time: in an escaped backslash before an s, the s is literal
+    out = _ESCAPE.sub(lambda e: _SPACES.get(e[0], e[0]), _NAMED_GROUP.sub("(", rx))
+    if out.endswith("$") and not _ESCAPE.sub("", out[:-1]).endswith("\\"):
         out = out[:-1] + r"\z"
     return "(?d)" + out
 
