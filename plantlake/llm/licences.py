@@ -1,75 +1,88 @@
-"""Licence notices found by comparing passages of a text with licence templates.
+"""Licence notices found by comparing runs of words with licence templates.
 
-A passage is a line, or a paragraph of several lines between blank lines.
-Passages and templates are normalised to lower-case words; they match when the
-Dice coefficient of their word-bigram sets is high enough.  As that needs sets
-of similar size, a passage is compared only with templates in its size bounds.
+Texts and templates are normalised to lower-case words.  A run of about a
+template's size matches it when the Dice coefficient of their word-bigram sets
+is high enough.  That needs a share of the template's bigrams close together:
+only where a text has them is a run compared, wherever lines break and however
+long the text is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.llm.licence_texts import TEMPLATES
 from plantlake.sources import table_path
 
-# notices as their licences word them, by licence identifier
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-)
-
-
-def bigrams(text: Column) -> Column:
-    """Distinct word bigrams of the normalised text; a single word stands alone."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) == 1, words).otherwise(F.array_distinct(F.filter(pairs, lambda x: x.isNotNull())))
+RUN = "array<struct<start:int,apart:double,size:int,licence:string,stop:int>>"
+
+# Adds the current run of a fold over runs to the best ones, one per licence.
+CLOSE = """concat(
+    filter(acc.best, b -> b.licence <> acc.at.licence OR b.apart <= acc.at.apart),
+    filter(array(acc.at), a -> NOT exists(acc.best, b -> b.licence = a.licence AND b.apart <= a.apart)))"""
+# Runs that start in the first half of another are about the same notice, which names its closest licence.
+BEST = f"""aggregate(
+    slice(runs, 2, size(runs)),
+    named_struct('best', CAST(array() AS {RUN}), 'at', runs[0]),
+    (acc, r) -> CASE
+        WHEN r.start > (acc.at.start + acc.at.stop) / 2 THEN named_struct('best', {CLOSE}, 'at', r)
+        WHEN r.apart < acc.at.apart THEN named_struct('best', acc.best, 'at', r)
+        ELSE acc END,
+    acc -> {CLOSE})"""
+
+
+def template_bigrams(text: str) -> list[str]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _one_of(grams: list[str]) -> str:
+    return "(" + ", ".join(f"'{g}'" for g in sorted(set(grams))) + ")"  # letters, digits and spaces only
+
+
+def matching_runs(licence: str, template: str, min_dice: float) -> str:
+    """SQL for the runs of a text that match the template, from its bigrams ``grams`` and the known ones, ``hits``.
+
+    A run starts at a bigram of the template and ends at the last one within
+    the template's length.  ``apart`` is one minus the Dice coefficient;
+    ``size`` is negative, so that the longer of equal matches sorts first.
+    """
+    grams = template_bigrams(template)
+    n, width = len(set(grams)), len(grams)
+    need = math.ceil(min_dice * n / (2 - min_dice) - 1e-9)  # fewer shared bigrams cannot reach min_dice
+    shared = "size(array_distinct(transform(run, y -> y.g)))"
+    inside = "size(array_distinct(slice(grams, run[0].p + 1, run[size(run) - 1].p - run[0].p + 1)))"
+    found = f"named_struct('start', run[0].p, 'apart', 1 - 2D * {shared} / ({n} + {inside}), 'size', -{shared}, 'licence', '{licence}', 'stop', run[size(run) - 1].p)"
+    dense = f"filter(sequence(0, size(m) - {need}), i -> m[i + {need - 1}].p - m[i].p < {width})"
+    runs = f"transform({dense}, i -> filter(slice(m, i + 1, {width}), y -> y.p < m[i].p + {width}))"
+    matches = f"filter(transform({runs}, run -> {found}), r -> r.apart <= {1 - min_dice + 1e-9}D)"
+    # the array of one element names the template's own hits, so that they are looked up once
+    own = f"filter(hits, x -> x.g IN {_one_of(grams)})"
+    return f"flatten(transform(array({own}), m -> CASE WHEN size(m) >= {need} THEN {matches} ELSE CAST(array() AS {RUN}) END))"
 
 
 def licence_notices(docs: DataFrame, templates=TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """Best matching passage per document and licence: (doc_id, licence, dice, notice).
+    """Best matching run of words per document and licence: (doc_id, licence, dice, notice).
 
-    Among equal scores the first passage in string order is shown.  Documents
-    without a match, null and empty texts have no row.  A null id is a group
-    of its own.
+    ``notice`` is the run in normalised words; among equal scores the first in
+    the text counts.  A notice names one licence, the closest.  Documents without
+    a match, null and empty texts have no row.  A null id is a group of its own,
+    and rows that repeat an id share theirs.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates), "licence string, template string").select("licence", bigrams(F.col("template")).alias("grams")).distinct()
-    known = [(r["licence"], r["grams"]) for r in known.collect()]  # the constant above
-    shortest, longest = min(len(g) for _, g in known), max(len(g) for _, g in known)
-    spread = (2 - min_dice) / min_dice
-    lit = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, grams)).alias("grams")) for name, grams in known])
-    any_gram = F.array(*map(F.lit, sorted({g for _, grams in known for g in grams})))
-    most_chars = int(max(len(t) for _, t in templates) * spread * 2)
-
-    body = F.col("text")
-    paragraphs = F.when(F.regexp_like(body, F.lit(r"\n[\x20\t\r]*\n")), F.split(body, r"\n[\x20\t\r]*\n")).otherwise(F.array().cast("array<string>"))
-    passages = docs.filter(body.isNotNull()).select("doc_id", F.explode(F.concat(F.split(body, "\n"), paragraphs)).alias("notice"))
-    # a normalised notice has letters and single spaces; longer passages can only match if mostly punctuation
-    short = F.length(F.regexp_replace("notice", r"[^\p{L}\p{N}]+", " ")) <= most_chars
-    sized = passages.filter((F.length("notice") <= most_chars) | short).withColumn("_grams", bigrams(F.col("notice")))
-    near = sized.filter((F.size("_grams") * spread >= shortest) & (F.size("_grams") <= longest * spread) & F.arrays_overlap("_grams", any_gram))
-    in_bounds = F.filter(lit, lambda t: (F.size(t["grams"]) <= F.size("_grams") * spread) & (F.size("_grams") <= F.size(t["grams"]) * spread))
-    # a notice names one licence: its closest template, the first by name among equals
-    dice = lambda t: 2 * F.size(F.array_intersect("_grams", t["grams"])) / (F.size("_grams") + F.size(t["grams"]))
-    closest = F.array_min(F.transform(in_bounds, lambda t: F.struct((-dice(t)).alias("d"), t["licence"].alias("licence"))))
-    compared = near.withColumn("_best", closest)
-    scored = compared.select("doc_id", F.col("_best.licence").alias("licence"), (-F.col("_best.d")).alias("dice"), "notice").filter(F.col("dice") >= min_dice)
-    best = F.min(F.struct((-F.col("dice")).alias("d"), "notice"))
-    return scored.groupBy("doc_id", "licence").agg(best.alias("b")).select("doc_id", "licence", (-F.col("b.d")).alias("dice"), F.col("b.notice").alias("notice"))
+    known = _one_of([g for _, text in templates for g in template_bigrams(text)])
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    worded = docs.filter("text is not null").select("doc_id", words.alias("words"))
+    paired = worded.withColumn("grams", F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> a || ' ' || b)"))
+    hits = paired.withColumn("hits", F.expr(f"filter(transform(grams, (g, i) -> CASE WHEN g IN {known} THEN named_struct('p', i, 'g', g) END), x -> x IS NOT NULL)"))
+    runs = hits.withColumn("runs", F.array_sort(F.concat(*[F.expr(matching_runs(name, text, min_dice)).cast(RUN) for name, text in templates])))
+    found = runs.filter("size(runs) > 0").select("doc_id", "words", F.explode(F.expr(BEST)).alias("f"))
+    notice = F.expr("array_join(slice(words, f.start + 1, f.stop - f.start + 2), ' ')")
+    rows = found.select("doc_id", F.col("f.licence").alias("licence"), F.struct(F.col("f.apart").alias("apart"), notice.alias("notice")).alias("b"))
+    return rows.groupBy("doc_id", "licence").agg(F.min("b").alias("b")).select("doc_id", "licence", (1 - F.col("b.apart")).alias("dice"), F.col("b.notice").alias("notice"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
