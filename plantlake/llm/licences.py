@@ -79,7 +79,8 @@ def licence_notices(docs: DataFrame, templates=TEMPLATES, min_dice: float = 0.8)
     paired = worded.withColumn("grams", F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> a || ' ' || b)"))
     hits = paired.withColumn("hits", F.expr(f"filter(transform(grams, (g, i) -> CASE WHEN g IN {known} THEN named_struct('p', i, 'g', g) END), x -> x IS NOT NULL)"))
     runs = hits.withColumn("runs", F.array_sort(F.concat(*[F.expr(matching_runs(name, text, min_dice)).cast(RUN) for name, text in templates])))
-    found = runs.filter("size(runs) > 0").select("doc_id", "words", F.explode(F.expr(BEST)).alias("f"))
+    # the outer form, as the plain one would have all of the above computed a second time, in a filter on its input
+    found = runs.select("doc_id", "words", F.explode_outer(F.expr(f"CASE WHEN size(runs) > 0 THEN {BEST} END")).alias("f")).filter("f IS NOT NULL")
     notice = F.expr("array_join(slice(words, f.start + 1, f.stop - f.start + 2), ' ')")
     rows = found.select("doc_id", F.col("f.licence").alias("licence"), F.struct(F.col("f.apart").alias("apart"), notice.alias("notice")).alias("b"))
     return rows.groupBy("doc_id", "licence").agg(F.min("b").alias("b")).select("doc_id", "licence", (1 - F.col("b.apart")).alias("dice"), F.col("b.notice").alias("notice"))
