@@ -23,6 +23,8 @@ from plantlake.sources import table_path
 
 BITS = 18
 PREFIXES = (4, 5, 6)
+# log-odds up to which a sentence is taken as clean (5%), so that doubts about many sentences never add up
+DOUBT = -3.0
 
 
 def features(w: Words) -> np.ndarray:
@@ -48,11 +50,28 @@ def sentence_scores(w: Words, starts: np.ndarray, feats: np.ndarray, weights: np
     return np.where(np.logical_or.reduceat(telling[feats].any(axis=1)[w.codes], starts), z, -np.inf)
 
 
+def distinct_evidence(w: Words, starts: np.ndarray, feats: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """One sentence per text and set of telling words: saying the same again is no new evidence."""
+    if not len(starts):
+        return starts
+    mark = np.where(telling[feats].any(axis=1), pd.util.hash_array(feats[:, 0].astype("u8")), np.uint64(0))
+    doc = np.searchsorted(w.starts, starts, side="right") - 1
+    found = pd.DataFrame({"doc": doc, "evidence": np.add.reduceat(mark[w.codes], starts)})
+    return np.flatnonzero(~found.duplicated().to_numpy())
+
+
+def text_evidence(w: Words, starts: np.ndarray, feats: np.ndarray, telling: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Noisy-or of each text's sentences, as minus the logarithm of the chance that none is toxic."""
+    doc = np.searchsorted(w.starts, starts, side="right") - 1
+    new = distinct_evidence(w, starts, feats, telling)
+    return np.bincount(doc[new], weights=_softplus(np.where(z > DOUBT, z, -np.inf))[new], minlength=len(w.starts) - 1)
+
+
 def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, z)
 
 
-def telling_features(w: Words, feats: np.ndarray, toxic: np.ndarray, least: float = 6.0) -> np.ndarray:
+def telling_features(w: Words, feats: np.ndarray, toxic: np.ndarray, least: float = 4.5) -> np.ndarray:
     """Which features occur in toxic documents more often than chance allows (``least`` standard errors)."""
     pairs = np.unique(w.text_of_word() * max(1, len(w.vocab)) + w.codes)
     text, word = pairs // max(1, len(w.vocab)), pairs % max(1, len(w.vocab))
@@ -108,7 +127,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, allowed: Column, per_cla
 
     The model is fitted on a sample of ``per_class`` labelled documents per
     label, for which the condition ``allowed`` on ``labels`` holds; the scores
-    cover every document.  Without labels of both kinds every score is 0.  Empty and null texts score 0 and have
+    cover every document.  Sentences that are probably clean, and those that only
+    repeat the telling words of another, add nothing to a text's score.  Without
+    labels of both kinds every score is 0.  Empty and null texts score 0 and have
     no sentence.
     """
     texts, toxic = training_sample(docs, labels, allowed, per_class)
@@ -121,9 +142,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, allowed: Column, per_cla
             for part in slices(batch):
                 w = split_words(part.column("text"))
                 starts = sentences(w)
-                z = sentence_scores(w, starts, features(w), weights, bias, weights != 0)
-                doc = np.searchsorted(w.starts, starts, side="right") - 1
-                total = np.bincount(doc, weights=_softplus(z), minlength=part.num_rows)
+                feats, doc = features(w), np.searchsorted(w.starts, starts, side="right") - 1
+                z = sentence_scores(w, starts, feats, weights, bias, weights != 0)
+                total = text_evidence(w, starts, feats, weights != 0, z)
                 order = np.lexsort((z, doc))
                 worst = order[np.flatnonzero(np.diff([*doc[order], -1]))] if len(order) else order
                 text, p = [None] * part.num_rows, np.full(part.num_rows, np.nan)
