@@ -44,11 +44,12 @@ def shared_targets(sizes: list[int], weights: list[float], total: float, most: f
 def mixed_blocks(sized: DataFrame, share: float = 1.5, block_words: int = 256, shard_blocks: int = 4096, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """The mix of documents given as (doc_id, source, size).
 
-    Returns the pieces (``doc_id``, ``source``, ``block``, ``words`` and, per
-    piece, how often the mix ``takes`` its block, with the output ``shards``)
-    and the sources with ``source_size`` and ``target``.  The driver handles
-    one row per source.  Documents without words have no piece.  The result
-    depends on the data, the parameters and the seed only.
+    Returns the pieces (``doc_id``, ``source``, ``size``, the ``start`` of the
+    document in its source, ``block``, ``words`` and, per piece, how often the
+    mix ``takes`` its block, with the output ``shards``) and the sources with
+    ``source_size`` and ``target``.  The driver handles one row per source and
+    output shard.  Documents without words have no piece.  The result depends
+    on the data, the parameters and the seed only.
     """
     spark = sized.sparkSession
     placed = with_running_totals(sized, ["doc_id", "size"], {"start": "size"}, ["source"])
@@ -65,7 +66,7 @@ def mixed_blocks(sized: DataFrame, share: float = 1.5, block_words: int = 256, s
         blocks = max(1, math.ceil(n / block_words))
         steps = []
         for _ in range(2):  # one permutation j -> step * j + first for each pass over the source
-            step = int(rng.integers(1, blocks + 1))
+            step = int(rng.integers(1, min(blocks, 2**62 // blocks) + 1))  # step * j stays a 64-bit number
             while math.gcd(step, blocks) != 1:
                 step = step % blocks + 1
             steps += [step, int(rng.integers(0, blocks))]
@@ -84,21 +85,22 @@ def mixed_blocks(sized: DataFrame, share: float = 1.5, block_words: int = 256, s
     end = F.col("start") + F.col("size")
     spans = placed.filter("size > 0").select("doc_id", "source", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block"))
     words = F.least(end, (F.col("block") + 1) * length) - F.greatest(F.col("start"), F.col("block") * length)
-    pieces = spans.select("doc_id", "source", "block", words.alias("words"))
+    pieces = spans.select("doc_id", "source", "size", "start", "block", words.alias("words"))
     # the slots come from a tiny table, but are as many as the blocks: never a side to broadcast
     joined = pieces.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
-    return joined.select("doc_id", "source", "block", "words", F.coalesce("takes", F.lit(0)).alias("takes"), "shards"), spark.createDataFrame(table, "source string, source_size long, target double")
+    return joined.select("doc_id", "source", "size", "start", "block", "words", F.coalesce("takes", F.lit(0)).alias("takes"), "shards"), spark.createDataFrame(table, "source string, source_size long, target double")
 
 
 def taken_words(sized: DataFrame, **options) -> DataFrame:
     """(doc_id, source, size) with ``source_size``, ``target`` and ``taken``, the words the mix takes of each document.
 
-    Ids are taken as unique; rows that repeat an id share its total.
+    One row per input row: rows with a null or repeated id are mixed on their own.
     """
     sized = sized.select("doc_id", "source", "size").checkpoint()
     pieces, sources = mixed_blocks(sized, **options)
-    per_doc = pieces.groupBy(F.col("doc_id").alias("_id")).agg(F.sum(F.col("words") * F.col("takes")).alias("_taken"))
-    out = sized.join(per_doc, F.col("doc_id") == F.col("_id"), "left")
+    # a document with words is known by its start in its source
+    taken = pieces.groupBy("doc_id", "source", "size", "start").agg(F.sum(F.col("words") * F.col("takes")).alias("_taken")).drop("start")
+    out = taken.union(sized.filter("size = 0").withColumn("_taken", F.lit(0)))
     # one row per source, as the driver already held them
     out = out.join(F.broadcast(sources.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
     return out.select("doc_id", "source", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("bigint").alias("taken"))
@@ -108,12 +110,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` repeated or left out as the mix takes them: 0, 1 or 2 rows each, whole texts.
 
     A document of which the mix takes a fraction is kept with that
-    probability, by a hash of its id.  Documents without words are left out.
+    probability, by a hash of its id, source and text.  Rows equal in all three
+    share what is taken of them; null ids need no care.  Documents without
+    words are left out.
     """
-    counts = taken_words(docs.select("doc_id", "source", word_count().alias("size")).filter("doc_id is not null"), **options)
-    chance = F.pmod(F.xxhash64(F.lit("copies"), F.col("doc_id")), F.lit(1 << 20)) / float(1 << 20)
-    copies = counts.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies")).filter("_copies > 0").dropDuplicates(["_id"])
-    return docs.join(copies, F.col("doc_id") == F.col("_id")).withColumn("_n", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    row = F.xxhash64("doc_id", "source", "text")
+    counts = taken_words(docs.select(row.alias("doc_id"), "source", word_count().alias("size")), **options)
+    share = counts.filter("size > 0").groupBy(F.col("doc_id").alias("_row")).agg((F.sum("taken") / F.sum("size")).alias("_share"))
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "_row"), F.lit(1 << 20)) / float(1 << 20)
+    counted = share.select("_row", F.floor(F.col("_share") + chance).cast("int").alias("n")).filter("n > 0")
+    copies = counted.select("_row", F.explode(F.sequence(F.lit(1), "n")).alias("n"))
+    return docs.join(copies, row == copies["_row"]).select(*[docs[c] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
