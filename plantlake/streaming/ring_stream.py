@@ -66,7 +66,7 @@ def drain_batch(spark: SparkSession, snaps: DataFrame, cursors: DataFrame, max_s
     tagged = tagged.withColumn("late_reason", F.when(late_ts, F.lit("late")).when(behind, F.lit("behind_cursor")))
     late = tagged.filter(F.col("late_reason").isNotNull()).select(*RING_SNAPSHOTS.fieldNames(), "late_reason")
     fresh = tagged.filter(F.col("late_reason").isNull()).select(*RING_SNAPSHOTS.fieldNames())
-    headers = R.snapshot_headers(fresh).withColumn("_carried", F.lit(False))
+    headers = R.snapshot_headers(fresh).checkpoint().withColumn("_carried", F.lit(False))
     carried = cursors.join(fresh.select(*R.RING_KEY, "ring").distinct(), R.RING_KEY).select(
         *[
             (F.col("last_seq").alias("snap_seq") if c == "snap_seq" else
@@ -99,18 +99,16 @@ def _reread(spark: SparkSession, root: str, ring: str, refs: DataFrame) -> DataF
 
 def _release(spark, root, ring, build, service, released, cursors, write):
     """Drain the released references in snap_seq order per ring; ``write(rows, table)`` the records and loss; return new cursors."""
-    snaps = _reread(spark, root, ring, released).persist(StorageLevel.MEMORY_AND_DISK)
+    # blobs are read again for each use: kept, they would fill the executors
+    plan, slots, _, new_cursors = drain_batch(spark, _reread(spark, root, ring, released), cursors, None, 0)
+    slots = slots.persist(StorageLevel.DISK_ONLY)
     try:
-        plan, slots, _, new_cursors = drain_batch(spark, snaps, cursors, None, 0)
-        slots = slots.persist(StorageLevel.DISK_ONLY)
         write(build(slots, service), "records")
         write(R.loss_report(plan, slots).select(*LOSS_COLUMNS), "ring_loss")
         kept = cursors.join(new_cursors.select(*R.RING_KEY), R.RING_KEY, "left_anti").unionByName(new_cursors)
-        kept = kept.checkpoint()
-        slots.unpersist()
-        return kept
+        return kept.checkpoint()
     finally:
-        snaps.unpersist()
+        slots.unpersist()
 
 
 def drain_stream(spark: SparkSession, root: str, ring: str, job: str, build, columns: list[str], service: str, lateness_s: float, max_files_per_trigger: int | None) -> DataFrame:
@@ -128,7 +126,7 @@ def drain_stream(spark: SparkSession, root: str, ring: str, job: str, build, col
         too_old = (F.col("observed_ts") < F.lit(max_seen) - lateness) if max_seen is not None else F.lit(False)
         behind = F.col("last_seq").isNotNull() & (F.col("snap_seq") <= F.col("last_seq"))
         refs = refs.withColumn("late_reason", F.when(too_old, F.lit("late")).when(behind, F.lit("behind_cursor"))).persist()
-        late = batch.join(refs.filter(F.col("late_reason").isNotNull()).select(*R.SNAP_KEY, "late_reason").distinct(), R.SNAP_KEY)
+        late = batch.join(broadcast_if_small(refs.filter(F.col("late_reason").isNotNull()).select(*R.SNAP_KEY, "late_reason").distinct()), R.SNAP_KEY)
         C.write_batch(late, out, "late", batch_id)
         batch_max = batch.agg(F.max("observed_ts")).first()[0]
         top = max([t for t in (max_seen, batch_max) if t is not None], default=None)
