@@ -45,10 +45,11 @@ SEEN_STATE = T.StructType([T.StructField("max_us", T.LongType())])
 
 def _use(released: DataFrame, last: DataFrame, details: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
     """(data points, last sent points) of bound samples that fill whole cycles."""
-    points = P.cycle_sampled(released.filter(F.col("value").isNotNull())).join(details, "sub_id").withColumn("_sent", F.lit(False))
+    # points and changes are each computed once for all that follows from them
+    points = P.cycle_sampled(released.filter(F.col("value").isNotNull())).checkpoint().join(details, "sub_id").withColumn("_sent", F.lit(False))
     on_change = points.filter(F.col("on_change"))
     sent = last.join(on_change.select(*P.SERIES).distinct(), P.SERIES).withColumn("_sent", F.lit(True))
-    changed = P.changed_only(on_change.unionByName(sent, allowMissingColumns=True), ["ts"]).filter(~F.col("_sent"))
+    changed = P.changed_only(on_change.unionByName(sent, allowMissingColumns=True), ["ts"]).filter(~F.col("_sent")).checkpoint()
     newest = changed.groupBy(*P.SERIES).agg(F.max(F.struct("ts", "value")).alias("_l")).select(*P.SERIES, "_l.ts", "_l.value")
     kept = changed.unionByName(points.filter(~F.col("on_change")))
     last = last.join(newest.select(*P.SERIES), P.SERIES, "left_anti").unionByName(newest)
