@@ -2,7 +2,8 @@
 
 Documents are encoded in order of their ids and stored as a table of blocks.
 Each block is compressed with a grammar (Re-Pair): the most frequent pairs of
-neighbouring ids are replaced by new symbols, round after round.  The rules
+neighbouring ids are replaced by new symbols, round after round, until no pair
+is frequent.  The rules
 and the length that every symbol expands to are stored, so a reader finds any
 token range without decoding what lies before it.  Pairs inside words are
 counted once per distinct word, weighted by the word's frequency.
@@ -37,24 +38,28 @@ KNOWN_WORDS = 1 << 20
 BLOCK = "part int, block int, doc_ids binary, doc_tokens binary, n_tokens bigint, symbols binary, left binary, right binary, lengths binary"
 
 
-def _frequent_pairs(seq: np.ndarray, joined: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
-    """The most frequent pairs (as left << 32 | right) that cannot overlap: no symbol is the left of one and the right of another."""
-    keys = (seq[:-1].astype("u8") << np.uint64(32) | seq[1:])[joined]
+def _maybe_frequent(keys: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
+    """Whether each pair may be frequent: it shares a hash with enough others."""
+    slot = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63 - len(keys).bit_length())).astype("i8")
+    return (np.bincount(slot, weights=weight) >= LEAST_COUNT)[slot]
+
+
+def _frequent_pairs(keys: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
+    """The most frequent pairs (as left << 32 | right) of which no two can overlap: no symbol is the left of one and the right of another."""
     if weight is None:
-        keys = np.sort(keys)
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, "i8")
-        pairs, counts = keys[first], np.diff([*first, len(keys)])
+        pairs, counts = np.unique(keys, return_counts=True)
     else:
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, "i8")
-        pairs, counts = keys[first], np.add.reduceat(weight[joined][order], first) if len(first) else first
+        pairs = keys[first]
+        counts = np.add.reduceat(weight[order], first) if len(first) else first
     top = np.flatnonzero(counts >= LEAST_COUNT)
     top = top[np.argsort(-counts[top], kind="stable")][:RULES_PER_ROUND]
     lefts, rights, chosen = set(), set(), []
     for pair in pairs[top].tolist():
         a, b = pair >> 32, pair & 0xFFFFFFFF
-        if a != b and a not in rights and b not in lefts:
+        if a not in rights and b not in lefts:
             lefts.add(a)
             rights.add(b)
             chosen.append(pair)
@@ -73,29 +78,44 @@ class Grammar:
         out[rule] = self.lengths[symbols[rule] - FIRST_RULE]
         return out
 
-    def shorten(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """One round: add rules for frequent pairs within a group and use them."""
-        if len(seq) < 2:
-            return seq, group
-        joined = group[:-1] == group[1:]
-        pairs = _frequent_pairs(seq, joined, None if weight is None else weight[group[:-1]])
+    def _round(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add rules for frequent pairs and use them; ``at`` are the places of pairs that may be frequent, before and after."""
+        keys = seq[at].astype("u8") << np.uint64(32) | seq[at + 1]
+        maybe = _maybe_frequent(keys, None if weight is None else weight[group[at]])
+        at, keys = at[maybe], keys[maybe]
+        pairs = _frequent_pairs(keys, None if weight is None else weight[group[at]])
         if not len(pairs):
-            return seq, group
+            return seq, group, at[:0]
         left, right = (pairs >> np.uint64(32)).astype("u4"), (pairs & np.uint64(0xFFFFFFFF)).astype("u4")
-        is_left, is_right = np.zeros((2, FIRST_RULE + len(self.left)), bool)
-        is_left[left], is_right[right] = True, True
-        hit = np.flatnonzero(is_left[seq[:-1]] & is_right[seq[1:]] & joined)
-        keys = seq[hit].astype("u8") << np.uint64(32) | seq[hit + 1]
-        at = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        found = pairs[at] == keys
-        hit, at = hit[found], at[found]
+        rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        found = np.flatnonzero(pairs[rule] == keys)
+        # only a symbol's pair with itself can follow on the same pair; every other one of such a run is used
+        run = np.flatnonzero(np.diff(at[found], prepend=-2) > 1)
+        found = found[(np.arange(len(found)) - np.repeat(run, np.diff([*run, len(found)]))) % 2 == 0]
+        hit, keep = at[found], np.ones(len(seq), bool)
         new = seq.copy()
-        new[hit] = FIRST_RULE + len(self.left) + at
-        keep = np.ones(len(seq), bool)
+        new[hit] = FIRST_RULE + len(self.left) + rule[found]
         keep[hit + 1] = False
         lengths = self.length_of(left) + self.length_of(right)
         self.left, self.right, self.lengths = np.concatenate([self.left, left]), np.concatenate([self.right, right]), np.concatenate([self.lengths, lengths.astype("u4")])
-        return new[keep], group[keep]
+        # a pair without a new symbol never becomes more frequent, so the others need no further look
+        rest, place = np.delete(at, found), np.cumsum(keep) - 1
+        seq, group, hit = new[keep], group[keep], place[hit]
+        live = np.zeros(len(seq) + 1, bool)  # the last place takes what lies before the first
+        live[place[rest[keep[rest]]]] = live[hit] = live[hit - 1] = True
+        at = np.flatnonzero(live[: len(seq) - 1])
+        return seq, group, at[group[at] == group[at + 1]]
+
+    def shorten(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """One round: add rules for frequent pairs within a group and use them."""
+        return self._round(seq, group, weight, np.flatnonzero(group[:-1] == group[1:]))[:2]
+
+    def fold(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Round after round until no pair is frequent."""
+        at = np.flatnonzero(group[:-1] == group[1:])
+        while len(at):
+            seq, group, at = self._round(seq, group, weight, at)
+        return seq, group
 
     def expand(self, seq: np.ndarray) -> np.ndarray:
         while (rule := seq >= FIRST_RULE).any():
@@ -195,11 +215,10 @@ def _encoded(file: str, end_id: int):
                 n_tokens = np.bincount(doc, weights=sizes[codes], minlength=piece.num_rows).astype("i8")
                 grammar, word = Grammar(), np.repeat(np.arange(len(sizes)), sizes)
                 often = np.bincount(codes, minlength=len(sizes))
-                for _ in range(4):
-                    ids, word = grammar.shorten(ids, word, often)
+                ids, word = grammar.fold(ids, word, often)
                 sizes = np.bincount(word, minlength=len(sizes))
                 symbols = _spread(codes, ids, np.cumsum(sizes) - sizes, sizes)
-                symbols, _ = grammar.shorten(symbols, np.zeros(len(symbols), "i1"), None)
+                symbols, _ = grammar.fold(symbols, np.zeros(len(symbols), "i1"), None)
                 doc_ids = piece.column("doc_id").to_numpy(zero_copy_only=False).astype("i8")
                 row = [TaskContext.get().partitionId(), block, doc_ids.tobytes(), n_tokens.tobytes(), int(n_tokens.sum()), symbols.tobytes(), grammar.left.tobytes(), grammar.right.tobytes(), grammar.lengths.tobytes()]
                 types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), *[pa.binary()] * 4]

@@ -205,6 +205,23 @@ def test_token_ranges_decode_alone():
         assert (token_files.token_range(symbols, grammar, a, b) == ids[a:b]).all()
 
 
+def test_repeated_passages_fold_into_few_symbols():
+    # a made-up passage of 400 different tokens, repeated 50 times
+    ids = np.tile(np.random.default_rng(5).permutation(400), 50).astype("u4")
+    grammar, one = token_files.Grammar(), np.zeros(len(ids), "i1")
+    symbols, _ = grammar.fold(ids, one, None)
+    assert len(symbols) < 2 * token_files.LEAST_COUNT and (grammar.expand(symbols) == ids).all()
+
+
+def test_token_files_hold_whole_passages_as_symbols(spark, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    passage = " ".join(f"pump{k} valve{k * 7}" for k in range(150))  # made up for the test
+    rows = spark.createDataFrame([(k, passage) for k in range(64)], "doc_id bigint, text string").coalesce(1)
+    token_files.write_token_files(rows.withColumn("doc_id", F.lit(1)), str(tmp_path / "p"), file, 2)
+    blocks = spark.read.parquet(str(tmp_path / "p")).collect()
+    assert sum(len(b.symbols) // 4 for b in blocks) <= 64 * 8
+
+
 def test_licences(docs, empty):
     assert [(r.doc_id, r.licence) for r in licences.licence_notices(docs).collect()] == [(11, "Apache-2.0")]
     assert licences.licence_notices(empty).count() == 0
