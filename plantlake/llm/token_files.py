@@ -118,13 +118,19 @@ class Grammar:
         return seq, group
 
     def expand(self, seq: np.ndarray) -> np.ndarray:
-        while (rule := seq >= FIRST_RULE).any():
-            out = np.repeat(seq, 1 + rule)
+        """The tokens that ``seq`` stands for; each rule in it is worked out once."""
+        is_rule = seq >= FIRST_RULE
+        used, number = np.unique(seq[is_rule], return_inverse=True)
+        sizes, n, tokens = self.length_of(used), self.length_of(seq), used
+        while (rule := tokens >= FIRST_RULE).any():
+            out = np.repeat(tokens, 1 + rule)
             at = np.cumsum(1 + rule) - (1 + rule)
-            number = seq[rule] - FIRST_RULE
-            out[at[rule]], out[at[rule] + 1] = self.left[number], self.right[number]
-            seq = out
-        return seq
+            inner = tokens[rule] - FIRST_RULE
+            out[at[rule]], out[at[rule] + 1] = self.left[inner], self.right[inner]
+            tokens = out
+        out = np.repeat(seq, n)
+        out[np.repeat(is_rule, n)] = _spread(number, tokens, np.cumsum(sizes) - sizes, sizes)
+        return out
 
 
 def token_range(symbols: np.ndarray, grammar: Grammar, start: int, end: int) -> np.ndarray:
