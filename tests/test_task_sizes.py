@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from plantlake.operators import joins, selection
+from plantlake.operators import joins, ring, selection
+from plantlake.sources import ring_snapshots
 
 
 def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
@@ -24,3 +25,13 @@ def test_small_groups_are_sorted_in_one_pass(spark, monkeypatch):
     monkeypatch.setattr(selection, "_bucket", None)  # bucketing would fail
     rows = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
     assert selection.lower_median(rows, ["k"], "id").count() == 7
+
+
+def test_ring_slots_are_dealt_by_their_number(spark, sf001, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    snaps = ring_snapshots(spark, sf001, "log")
+    whole = ring.visited_slots(snaps, ring.drain_plan(snaps))
+    monkeypatch.setattr(ring, "TASK_SLOTS", 64)
+    slots = ring.visited_slots(snaps, ring.drain_plan(snaps))
+    assert slots.rdd.getNumPartitions() > cores and slots.count() == whole.count()
+    assert slots.exceptAll(whole).isEmpty()
