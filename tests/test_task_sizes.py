@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from plantlake.operators import joins, ring, selection
-from plantlake.sources import ring_snapshots
+from plantlake.operators import joins, pull, ring, selection
+from plantlake.sources import ring_snapshots, symbol_samples
 
 
 def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
@@ -35,3 +35,11 @@ def test_ring_slots_are_dealt_by_their_number(spark, sf001, monkeypatch):
     slots = ring.visited_slots(snaps, ring.drain_plan(snaps))
     assert slots.rdd.getNumPartitions() > cores and slots.count() == whole.count()
     assert slots.exceptAll(whole).isEmpty()
+
+
+def test_samples_are_dealt_by_their_number(spark, sf001, monkeypatch):
+    samples = symbol_samples(spark, sf001).limit(100)
+    whole = pull.distinct_samples(samples).count()
+    monkeypatch.setattr(pull, "dealt", lambda df, rows, keys: joins.dealt(df, rows, keys, 1))
+    dealt = pull.distinct_samples(samples)
+    assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == whole
