@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from plantlake.operators import joins, pull, ring, selection
-from plantlake.sources import ring_snapshots, symbol_samples
+from plantlake.operators import joins, outputs, pull, ring, selection, sequences
+from plantlake.sources import ring_snapshots, subscriptions, symbol_samples
 
 
 def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
@@ -43,3 +43,23 @@ def test_samples_are_dealt_by_their_number(spark, sf001, monkeypatch):
     monkeypatch.setattr(pull, "dealt", lambda df, rows, keys: joins.dealt(df, rows, keys, 1))
     dealt = pull.distinct_samples(samples)
     assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == whole
+
+
+def test_latest_points_are_those_of_bound_samples(spark, odd_dir, monkeypatch):
+    samples, subs = symbol_samples(spark, odd_dir), subscriptions(spark, odd_dir)
+    samples = samples.unionByName(samples.limit(50))
+    catalogue = pull.valid_catalogue(subs)
+    expected = pull.cycle_sampled(pull.bound_samples(samples, catalogue).filter("value is not null")).select("net_id", "ts", "value", "sub_id")
+    expected = sorted(map(repr, expected.collect()))
+    monkeypatch.setattr(pull, "distinct_samples", None)  # dropping copies first would fail
+    points = pull.latest_points(samples, pull.numbered_series(catalogue)).select("net_id", "ts", "value", "sub_id")
+    assert expected and sorted(map(repr, points.collect())) == expected
+    assert not outputs.pull_points(samples, subs).isEmpty()
+
+
+def test_previous_values_in_one_order_need_one_sort(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, 1.0), ("a", 2, None), ("a", 11, 3.0), ("b", 25, 4.0), ("b", 30, 5.0)], "k string, t long, v double")
+    got = sequences.with_previous(rows, ["k"], ["t"], ["v"], F.floor(F.col("t") / 10))
+    assert {(r.k, r.t): r.prev_v for r in got.collect()} == {("a", 1): None, ("a", 2): 1.0, ("a", 11): None, ("b", 25): None, ("b", 30): 4.0}
+    got.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
