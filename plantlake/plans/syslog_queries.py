@@ -9,6 +9,7 @@ from plantlake import sources
 from plantlake.functions.timecols import MICROS_PER_HOUR, seconds_between, ts_nanos, utc_day
 from plantlake.operators import classify as C
 from plantlake.operators import records as REC
+from plantlake.operators.joins import TASK_RECORDS, dealt
 from plantlake.operators.sequences import time_chunk, with_forward_fill, with_previous
 
 ENTRY_COLS = ["net_id", "ts", "observed_ts", "sender", "sender_port", "types", "message"]
@@ -27,7 +28,8 @@ def classified(entries: DataFrame, with_captures: bool = False) -> DataFrame:
     ``matched``, ``pattern`` or ``category`` stay above the aggregate and the
     optimizer cannot copy the 22 regex tests into each later use.
     """
-    e = entries.select(*ENTRY_COLS).groupBy(*ENTRY_COLS).agg(F.first(C.hits(F.col("message"))).alias("hits"))
+    e = dealt(entries.select(*ENTRY_COLS), entries.count(), ENTRY_COLS, TASK_RECORDS)
+    e = e.groupBy(*ENTRY_COLS).agg(F.first(C.hits(F.col("message"))).alias("hits"))
     cols = [
         *ENTRY_COLS,
         REC.logger_severity_number(F.col("types")).alias("severity_number"),

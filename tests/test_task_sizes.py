@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from plantlake.operators import joins, outputs, pull, ring, selection, sequences
-from plantlake.sources import ring_snapshots, subscriptions, symbol_samples
+from plantlake.plans import syslog_queries
+from plantlake.sources import ring_snapshots, subscriptions, symbol_samples, syslog_entries
 
 
 def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
@@ -63,3 +64,12 @@ def test_previous_values_in_one_order_need_one_sort(spark, capsys):
     assert {(r.k, r.t): r.prev_v for r in got.collect()} == {("a", 1): None, ("a", 2): 1.0, ("a", 11): None, ("b", 25): None, ("b", 30): 4.0}
     got.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_logger_entries_are_dealt_by_their_number(spark, sf001, monkeypatch):
+    entries = syslog_entries(spark, sf001)
+    whole = syslog_queries.classified(entries)
+    monkeypatch.setattr(syslog_queries, "TASK_RECORDS", 64)
+    dealt = syslog_queries.classified(entries)
+    assert dealt.rdd.getNumPartitions() == -(-entries.count() // 64)
+    assert dealt.count() == whole.count() and dealt.exceptAll(whole).isEmpty()
