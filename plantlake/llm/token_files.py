@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,10 +41,21 @@ BLOCK = "part int, block int, doc_ids binary, doc_tokens binary, n_tokens bigint
 
 def _maybe_frequent(keys: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
     """Whether each pair may be frequent: it shares a hash with enough others."""
-    slot = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63 - len(keys).bit_length())).astype("i8")
+    slot = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - len(keys).bit_length())).view("i8")
     return (np.bincount(slot, weights=weight) >= LEAST_COUNT)[slot]
 
 
+def _numbered(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``keys`` that hold one of the sorted ``pairs``, and the number of that pair."""
+    short = lambda x: (x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).view("i8")
+    listed = np.zeros(1 << 16, bool)
+    listed[short(pairs)] = True
+    found = np.flatnonzero(listed[short(keys)])
+    number = np.minimum(np.searchsorted(pairs, keys[found]), len(pairs) - 1)
+    same = pairs[number] == keys[found]
+    return found[same], number[same]
+
+
 def _frequent_pairs(keys: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
     """The most frequent pairs (as left << 32 | right) of which no two can overlap: no symbol is the left of one and the right of another."""
     if weight is None:
@@ -78,44 +90,55 @@ class Grammar:
         out[rule] = self.lengths[symbols[rule] - FIRST_RULE]
         return out
 
-    def _round(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Add rules for frequent pairs and use them; ``at`` are the places of pairs that may be frequent, before and after."""
-        keys = seq[at].astype("u8") << np.uint64(32) | seq[at + 1]
-        maybe = _maybe_frequent(keys, None if weight is None else weight[group[at]])
-        at, keys = at[maybe], keys[maybe]
-        pairs = _frequent_pairs(keys, None if weight is None else weight[group[at]])
-        if not len(pairs):
-            return seq, group, at[:0]
+    def _add(self, pairs: np.ndarray) -> int:
+        """Add a rule for each pair; returns the symbol of the first."""
+        first = FIRST_RULE + len(self.left)
         left, right = (pairs >> np.uint64(32)).astype("u4"), (pairs & np.uint64(0xFFFFFFFF)).astype("u4")
-        rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        found = np.flatnonzero(pairs[rule] == keys)
-        # only a symbol's pair with itself can follow on the same pair; every other one of such a run is used
-        run = np.flatnonzero(np.diff(at[found], prepend=-2) > 1)
-        found = found[(np.arange(len(found)) - np.repeat(run, np.diff([*run, len(found)]))) % 2 == 0]
-        hit, keep = at[found], np.ones(len(seq), bool)
-        new = seq.copy()
-        new[hit] = FIRST_RULE + len(self.left) + rule[found]
-        keep[hit + 1] = False
         lengths = self.length_of(left) + self.length_of(right)
         self.left, self.right, self.lengths = np.concatenate([self.left, left]), np.concatenate([self.right, right]), np.concatenate([self.lengths, lengths.astype("u4")])
-        # a pair without a new symbol never becomes more frequent, so the others need no further look
-        rest, place = np.delete(at, found), np.cumsum(keep) - 1
-        seq, group, hit = new[keep], group[keep], place[hit]
-        live = np.zeros(len(seq) + 1, bool)  # the last place takes what lies before the first
-        live[place[rest[keep[rest]]]] = live[hit] = live[hit - 1] = True
-        at = np.flatnonzero(live[: len(seq) - 1])
-        return seq, group, at[group[at] == group[at + 1]]
+        return first
 
     def shorten(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """One round: add rules for frequent pairs within a group and use them."""
-        return self._round(seq, group, weight, np.flatnonzero(group[:-1] == group[1:]))[:2]
-
-    def fold(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Round after round until no pair is frequent."""
-        at = np.flatnonzero(group[:-1] == group[1:])
-        while len(at):
-            seq, group, at = self._round(seq, group, weight, at)
-        return seq, group
+        return self.fold(seq, group, weight, rounds=1)
+
+    def fold(self, seq: np.ndarray, group: np.ndarray, weight: np.ndarray | None, rounds: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Round after round (or ``rounds`` of them) until no pair is frequent.
+
+        Symbols stay in place and know their neighbours, so a round takes time
+        for the pairs that may be frequent only, not for the whole sequence.
+        """
+        n = len(seq)
+        seq, keep = seq.copy(), np.ones(n, bool)
+        at = np.flatnonzero(group[:-1] == group[1:])  # places of pairs that may be frequent
+        after, before = np.full(n + 1, n), np.full(n + 1, n)  # n: no neighbour in the group
+        after[at], before[at + 1] = at + 1, at
+        while len(at) and rounds != 0:
+            rounds = rounds and rounds - 1
+            keys = seq[at].astype("u8") << np.uint64(32) | seq[after[at]]
+            maybe = np.flatnonzero(_maybe_frequent(keys, None if weight is None else weight[group[at]]))
+            at, keys = at[maybe], keys[maybe]
+            pairs = _frequent_pairs(keys, None if weight is None else weight[group[at]])
+            if not len(pairs):
+                break
+            found, rule = _numbered(keys, pairs)
+            # only a symbol's pair with itself can follow on the same pair; every other one of such a run is used
+            hit = at[found]
+            run = np.flatnonzero(np.concatenate([[True], after[hit[:-1]] != hit[1:]]))
+            used = (np.arange(len(hit)) - np.repeat(run, np.diff(run, append=len(hit)))) % 2 == 0
+            hit = hit[used]
+            gone = after[hit]
+            seq[hit] = self._add(pairs) + rule[used]
+            keep[gone] = False
+            after[hit] = after[gone]
+            before[after[gone]] = hit
+            # a pair without a new symbol never becomes more frequent, so the others need no further look
+            live = np.zeros(n + 1, bool)
+            live[at] = live[before[hit]] = True
+            live[gone] = False
+            at = np.flatnonzero(live[:n])
+            at = at[after[at] < n]
+        return seq[keep], group[keep]
 
     def expand(self, seq: np.ndarray) -> np.ndarray:
         """The tokens that ``seq`` stands for; each rule in it is worked out once."""
@@ -147,53 +170,97 @@ def _spread(codes: np.ndarray, items: np.ndarray, starts: np.ndarray, sizes: np.
     return items[np.repeat(starts[codes] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
-def _word_ids(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def _word_ids(words: pa.Array, tokenizer, ends: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and their number for each word.
 
     Many short calls are slow, so words are encoded in lines, with a mark
     between them that is a token of its own; lines with words that hold the
-    mark themselves are encoded word by word.
+    mark themselves are encoded word by word.  Words of letters come with the
+    ids that are ``ends`` of pieces.  Each has one end at least, so a line with
+    as many ends as words has one for each and needs no marks.
     """
     (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
-    parts = [words[a : a + LINE_WORDS] for a in range(0, len(words), LINE_WORDS)]
-    lines = [f" {MARK} ".join(part) for part in parts]
+    starts = np.append(np.arange(0, len(words), LINE_WORDS), len(words))
+    lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words), f" {MARK} " if ends is None else " ").to_pylist()
     all_ids, all_sizes = [np.empty(0, "u4")], [np.empty(0, "i8")]
-    for part, line, e in zip(parts, lines, tokenizer.encode_batch_fast(lines, add_special_tokens=False), strict=True):
-        if line.count(MARK) == len(part) - 1:
-            ids = np.array(e.ids, "u4")
+    for start, n, line, e in zip(starts[:-1], np.diff(starts), lines, tokenizer.encode_batch_fast(lines, add_special_tokens=False), strict=True):
+        ids = np.array(e.ids, "u4")
+        if ends is not None:
+            last = np.flatnonzero(ends[ids])
+            sizes = np.diff(last, prepend=-1)
+            if len(last) != n:
+                ids, sizes = _word_ids(words.slice(start, n), tokenizer)
+        elif line.count(MARK) == n - 1:
             is_mark = ids == mark
-            all_sizes.append(np.diff(np.concatenate([[-1], np.flatnonzero(is_mark), [len(ids)]])) - 1)
-            all_ids.append(ids[~is_mark])
+            sizes = np.diff(np.concatenate([[-1], np.flatnonzero(is_mark), [len(ids)]])) - 1
+            ids = ids[~is_mark]
         else:
-            apart = [x.ids for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            all_sizes.append(np.array([len(x) for x in apart], "i8"))
-            all_ids.append(np.array([i for x in apart for i in x], "u4"))
+            apart = [x.ids for x in tokenizer.encode_batch_fast(words.slice(start, n).to_pylist(), add_special_tokens=False)]
+            sizes = np.array([len(x) for x in apart], "i8")
+            ids = np.array([i for x in apart for i in x], "u4")
+        all_ids.append(ids)
+        all_sizes.append(sizes)
     return np.concatenate(all_ids), np.concatenate(all_sizes)
 
 
+def _without_punctuation(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words made of letters apart from the ASCII punctuation after them: all parts in a row, and the word of each."""
+    stems = pc.ascii_rtrim(words, characters=string.punctuation)
+    ends = np.frombuffer(words.buffers()[1], "i4")[words.offset :][: len(words) + 1]
+    cuts = ends[:-1] + pc.binary_length(stems).to_numpy(zero_copy_only=False)
+    # the last letter is one of A-Z, a-z: one that only newer versions of Unicode know may be none to the tokenizer
+    last = np.frombuffer(words.buffers()[2], "u1")[cuts - 1] | 32
+    lettered = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & (last >= ord("a")) & (last <= ord("z"))
+    offsets = np.append(np.stack([ends[:-1], np.where(lettered, cuts, ends[1:])], axis=1).ravel(), ends[-1]).astype("i4")
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])
+    full = np.diff(offsets) > 0
+    return parts.filter(pa.array(full)), np.flatnonzero(full) // 2
+
+
 class WordEncoder:
     """Ids of words; those of earlier slices are looked up instead of encoded again.
 
-    Above ``KNOWN_WORDS`` words it starts anew with those of the last slice.
+    Where the tokenizer parts letters from the punctuation after them, so does
+    the encoder: there are fewer different words then.  Above ``KNOWN_WORDS``
+    words it starts anew with those of the last slice.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.words, self.ids, self.sizes = pa.array([], pa.string()), np.empty(0, "u4"), np.empty(0, "i8")
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        self.parts_punctuation = all(len(pieces(f"a{c}")) == 2 for c in string.punctuation)
+        suffix, self.ends = getattr(tokenizer.model, "end_of_word_suffix", None), None
+        if suffix:
+            vocab = tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocab.values()) + 1, bool)
+            self.ends[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
 
     def encode(self, vocab: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the distinct words ``vocab`` in a row, and their number for each word."""
         vocab = vocab.cast(pa.string())
-        at = pc.index_in(vocab, value_set=self.words)
-        new = vocab.filter(at.is_null())
-        position = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype("i8")
-        position[position < 0] = len(self.words) + np.arange(len(new))
-        ids, sizes = _word_ids(new.to_pylist(), self.tokenizer)
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        if not self.parts_punctuation or not len(vocab):
+            return self._look_up(vocab)
+        parts, word = _without_punctuation(vocab)
+        coded = parts.dictionary_encode()
+        ids, sizes = self._look_up(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        return _spread(codes, ids, np.cumsum(sizes) - sizes, sizes), np.bincount(word, weights=sizes[codes], minlength=len(vocab)).astype("i8")
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        position = np.full(len(words), -1)
+        known = pc.fill_null(pc.index_in(self.words, value_set=words), -1).to_numpy(zero_copy_only=False)
+        position[known[known >= 0]] = np.flatnonzero(known >= 0)
+        lettered = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (self.ends is not None)
+        for some, ends in ((lettered, self.ends), (~lettered, None)):
+            new = np.flatnonzero((position < 0) & some)
+            position[new] = len(self.words) + np.arange(len(new))
+            ids, sizes = _word_ids(words.take(pa.array(new)), self.tokenizer, ends)
+            self.words = pa.concat_arrays([self.words, words.take(pa.array(new))])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         found = _spread(position, self.ids, np.cumsum(self.sizes) - self.sizes, self.sizes), self.sizes[position]
         if len(self.words) > KNOWN_WORDS:
-            self.words, (self.ids, self.sizes) = vocab, found
+            self.words, (self.ids, self.sizes) = words, found
         return found
 
 

@@ -195,6 +195,18 @@ def test_words_of_earlier_slices_keep_their_ids(monkeypatch):
         assert [list(part) for part in np.split(ids, np.cumsum(sizes))[:-1]] == alone(words)
 
 
+def test_punctuation_after_letters_makes_no_new_words():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = token_files._encoder(file).tokenizer
+    encoder = token_files.WordEncoder(tokenizer)
+    # odd words made up for the test
+    words = ["pump", "pump,", "pump...", "valve,", "it's,", "a\u0301,", "stra\u00dfe!", "x<|endoftext|>", "endoftext|>", "\u212b?", "7,", "a\x01,", "b\x01", "?!"]
+    ids, sizes = encoder.encode(pa.array(words))
+    assert [list(part) for part in np.split(ids, np.cumsum(sizes))[:-1]] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert {"pump", "valve", ",", "..."} <= set(encoder.words.to_pylist())
+    assert not {"pump,", "pump...", "valve,"} & set(encoder.words.to_pylist())
+
+
 def test_token_ranges_decode_alone():
     ids = np.random.default_rng(3).integers(0, 6, 5000).astype("u4")
     grammar, symbols, one = token_files.Grammar(), ids, np.zeros(5000, "i1")
