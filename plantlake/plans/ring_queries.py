log_attribute_map: attributes of each slot are decoded once

Symptom: log_attribute_map took 3589 CPU seconds per GB of captures, far more than cutting and decoding the slots needs.
Evidence: explode() made the planner filter on the size of the attribute list before slots of redelivered snapshots are dropped; that filter decoded every list several times and took 140 of 156 JVM CPU seconds.
Fix: the list is exploded with explode_outer() and the empty rows are dropped afterwards, so no filter needs the list; slots without a key still give no row.
Effect: at 1 GB of input CPU 1750 -> 486 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 136 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 8795 -> 1504 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 260 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 2003 -> 442 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 156 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -91,7 +91,8 @@ def log_slot_decode(spark: SparkSession, root: str) -> DataFrame:
 def log_attribute_map(spark: SparkSession, root: str) -> DataFrame:
     """Keyed attribute set of each committed log slot, one row per resulting key."""
     m = decoded_log_slots(spark, root)
-    e = S.log_attribute_entries(m).select(*S.SLOT_KEY, F.explode("entries").alias("e"))
+    # explode() would first filter on the size of the list, and so decode the attributes of each slot several more times
+    e = S.log_attribute_entries(m).select(*S.SLOT_KEY, F.explode_outer("entries").alias("e")).filter(F.col("e").isNotNull())
     return e.select(*S.SLOT_KEY, "e.key", "e.t", "e.s", "e.b", "e.i", "e.d")
 
 
